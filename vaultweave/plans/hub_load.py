@@ -74,14 +74,24 @@ def _candidate(hub: str, src_stm_id: int, bk: Column, gk: Column) -> Column:
                     bk.alias("bk"), gk.cast("string").alias("gk"))
 
 
-def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None) -> HubLoadPlan:
-    """Resolve the loads of one source and build the DataFrame of new hub rows."""
+def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
+                  keyed_table: str | None = None) -> HubLoadPlan:
+    """Resolve the loads of one source and build the DataFrame of new hub rows.
+
+    The keyed table is found from the source's current mappings; when they
+    name several staging tables the load fails unless ``keyed_table`` says
+    which of them to read.
+    """
     spark = catalog.spark
     mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
     columns_catalog = catalog.table("information_schema.columns")
 
-    keyed = _single(read_keyed_source(mapping, columns_catalog, as_of).collect(),
-                    f"keyed table of source {src_stm_id}")
+    found = read_keyed_source(mapping, columns_catalog, as_of).collect()
+    if keyed_table is not None:
+        found = [r for r in found if r["sdv_table"] == keyed_table]
+        if not found:
+            raise ValueError(f"{keyed_table} is not a keyed table of source {src_stm_id}")
+    keyed = _single(found, f"keyed table of source {src_stm_id}")
     plan = HubLoadPlan(src_stm_id, None if keyed is None else keyed["sdv_table"])
     if keyed is None or not keyed["qualifies"]:
         log.warning("source %s has no current reference or own key; nothing to load", src_stm_id)

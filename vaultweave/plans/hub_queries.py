@@ -29,6 +29,7 @@ from vaultweave.sources.tables import HUB_TABLES, Catalog, read_table
 
 ORDER_TARGET = ("rdv", "s_order")
 ORDER_HUB = "rdv.h_or"
+ORDERS_KEYED_TABLE = "sdv_shop.orders"
 PAYER_COLUMN = "payer_id"
 
 
@@ -162,7 +163,8 @@ def load_order_own_hub(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _source_plan(spark, base_dir, sessions=None):
-    return plan_hub_load(Catalog(spark, base_dir), ORDERS_SOURCE_ID, AS_OF, LOAD_TS, sessions=sessions)
+    return plan_hub_load(Catalog(spark, base_dir), ORDERS_SOURCE_ID, AS_OF, LOAD_TS, sessions=sessions,
+                         keyed_table=ORDERS_KEYED_TABLE)
 
 
 def load_hubs_for_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,3 +204,93 @@ def hub_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return (hubs.select("hub", "src_stm_id", "bk", "gk").distinct()
                 .groupBy("hub", "src_stm_id", "bk").agg(F.count(F.lit(1)).alias("n_gk"))
                 .where(F.col("n_gk") >= 2))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their export names).
+# Each states what its query returns, independently of the DataFrame plan.
+
+_LATEST = "(SELECT max(ssn) FROM sdv_orders)"
+_CUSTOMER_KEYS = "coalesce(CAST(customer_id AS VARCHAR), '-1')"
+_ORDER_KEY = ("CASE WHEN order_no IS NULL AND shop_code IS NULL THEN '-1' "
+              "ELSE coalesce(CAST(order_no AS VARCHAR), '') || '||' || coalesce(shop_code, '') END")
+_ORDER_RULE = "((order_status = 'F' AND total_amount > 2500) OR upper(order_priority) = '1-URGENT')"
+_PAYER_ROUTES = ("(VALUES (1, 'stg_crm.person', 'rdv.h_pa', 1102, 'person'), "
+                 "(1, 'stg_crm.person', 'rdv.h_pa', 1102, 'customer'), "
+                 "(2, 'stg_crm.company', 'rdv.h_pa', 1103, 'company'), "
+                 "(2, 'stg_crm.company', 'rdv.h_pa', 1103, 'customer')) "
+                 "AS r(route_no, tbl_nm, ref_to_hub, src, v)")
+
+
+def _new_keys_sql(keys_sql: str, hub: str) -> str:
+    return (f"SELECT k.* FROM ({keys_sql}) k WHERE NOT EXISTS (SELECT 1 FROM {hub} h "
+            "WHERE h.src_stm_id = k.src_stm_id AND h.bk = k.bk AND h.gk IS NOT DISTINCT FROM k.gk)")
+
+
+def _customer_load_sql(session_filter: str) -> str:
+    keys = (f"SELECT DISTINCT {_CUSTOMER_KEYS} AS bk, gk_customer_id AS gk, CAST(1101 AS BIGINT) AS src_stm_id "
+            f"FROM sdv_orders WHERE {session_filter}")
+    return (f"SELECT bk, gk, src_stm_id, TIMESTAMP '2026-10-01 00:00:00' AS upd_dttm "
+            f"FROM ({_new_keys_sql(keys, 'hub_customer')})")
+
+
+def _party_load_sql(session_filter: str) -> str:
+    keys = (f"SELECT DISTINCT coalesce(CAST(payer_id AS VARCHAR), '-1') AS bk, gk_payer_id AS gk, "
+            f"CAST(r.src AS BIGINT) AS src_stm_id FROM sdv_orders o JOIN {_PAYER_ROUTES} ON o.payer_kind = r.v "
+            f"WHERE {session_filter}")
+    return (f"SELECT 'rdv.h_pa' AS hub, bk, gk, src_stm_id, TIMESTAMP '2026-10-01 00:00:00' AS upd_dttm "
+            f"FROM ({_new_keys_sql(keys, 'hub_party')})")
+
+
+def _order_load_sql(session_filter: str) -> str:
+    keys = (f"SELECT DISTINCT {_ORDER_KEY} AS bk, gk_pk AS gk, CAST(1001 AS BIGINT) AS src_stm_id "
+            f"FROM sdv_orders WHERE {session_filter} AND {_ORDER_RULE}")
+    return (f"SELECT 'rdv.h_or' AS hub, bk, gk, src_stm_id, TIMESTAMP '2026-10-01 00:00:00' AS upd_dttm "
+            f"FROM ({_new_keys_sql(keys, 'hub_order')})")
+
+
+def _source_load_sql(session_filter: str) -> str:
+    return (f"SELECT DISTINCT * FROM (SELECT 'rdv.h_cu' AS hub, * FROM ({_customer_load_sql(session_filter)}) "
+            f"UNION ALL {_party_load_sql(session_filter)} UNION ALL {_order_load_sql(session_filter)})")
+
+
+LATEST_SESSION_ROWS_SQL = f"SELECT * FROM sdv_orders WHERE ssn = {_LATEST}"
+SELECTED_SESSION_ROWS_SQL = "SELECT * FROM sdv_orders WHERE ssn IN (45, 46, 200)"
+CUSTOMER_BUSINESS_KEYS_SQL = f"SELECT ssn, customer_id, {_CUSTOMER_KEYS} AS bk, gk_customer_id AS gk FROM sdv_orders"
+ORDER_COMPOSITE_KEYS_SQL = f"SELECT ssn, order_no, shop_code, {_ORDER_KEY} AS bk, gk_pk FROM sdv_orders"
+NEW_CUSTOMER_KEYS_LATEST_SQL = _customer_load_sql(f"ssn = {_LATEST}")
+NEW_CUSTOMER_KEYS_REPLAY_SQL = _customer_load_sql("ssn IN (45, 46)")
+CUSTOMER_BACKLOG_SQL = (
+    f"SELECT bk, gk, first_ssn FROM (SELECT {_CUSTOMER_KEYS} AS bk, gk_customer_id AS gk, "
+    "CAST(1101 AS BIGINT) AS src_stm_id, min(ssn) AS first_ssn FROM sdv_orders GROUP BY ALL) k "
+    "WHERE NOT EXISTS (SELECT 1 FROM hub_customer h WHERE h.src_stm_id = 1101 AND h.bk = k.bk "
+    "AND h.gk IS NOT DISTINCT FROM k.gk)")
+SESSION_PROFILE_SQL = (
+    f"WITH p AS (SELECT ssn, {_CUSTOMER_KEYS} AS bk, gk_customer_id AS gk FROM sdv_orders), "
+    "r AS (SELECT ssn, count(*) AS n_rows FROM p GROUP BY ssn), "
+    "k AS (SELECT DISTINCT ssn, bk, gk FROM p), "
+    "kk AS (SELECT ssn, count(*) AS n_keys, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM hub_customer h "
+    "WHERE h.src_stm_id = 1101 AND h.bk = k.bk AND h.gk IS NOT DISTINCT FROM k.gk)) AS n_new_keys "
+    "FROM k GROUP BY ssn) "
+    "SELECT r.ssn, r.n_rows, kk.n_keys, kk.n_new_keys FROM r JOIN kk USING (ssn)")
+ROUTED_ORDER_ROWS_SQL = (
+    "SELECT r.route_no, r.tbl_nm, r.ref_to_hub, o.ssn, o.order_no, o.payer_kind, o.payer_id, o.gk_payer_id "
+    f"FROM sdv_orders o JOIN {_PAYER_ROUTES} ON o.payer_kind = r.v")
+NEW_PARTY_KEYS_SQL = _party_load_sql(f"ssn = {_LATEST}")
+RULE_FILTERED_ORDERS_SQL = f"SELECT * FROM sdv_orders WHERE ssn = {_LATEST} AND {_ORDER_RULE}"
+NEW_ORDER_KEYS_SQL = _order_load_sql(f"ssn = {_LATEST}")
+SOURCE_LOAD_LATEST_SQL = _source_load_sql(f"ssn = {_LATEST}")
+SOURCE_LOAD_REPLAY_SQL = _source_load_sql("ssn IN (45, 46)")
+SOURCE_LOAD_REPORT_SQL = (
+    "SELECT t.hub, CAST(t.src_stm_id AS BIGINT) AS src_stm_id, CAST(count(l.bk) AS BIGINT) AS inserted "
+    "FROM (VALUES ('rdv.h_cu', 1101), ('rdv.h_pa', 1102), ('rdv.h_pa', 1103), ('rdv.h_or', 1001)) "
+    f"AS t(hub, src_stm_id) LEFT JOIN ({SOURCE_LOAD_LATEST_SQL}) l "
+    "ON l.hub = t.hub AND l.src_stm_id = t.src_stm_id GROUP BY t.hub, t.src_stm_id")
+_ALL_HUBS = ("(SELECT 'rdv.h_cu' AS hub, * FROM hub_customer UNION ALL SELECT 'rdv.h_pa', * FROM hub_party "
+             "UNION ALL SELECT 'rdv.h_or', * FROM hub_order)")
+HUB_IDENTITY_VIOLATIONS_SQL = (
+    f"SELECT hub, bk, gk, src_stm_id, count(*) AS n_rows FROM {_ALL_HUBS} GROUP BY hub, bk, gk, src_stm_id "
+    "HAVING count(*) >= 2")
+HUB_KEY_COLLISIONS_SQL = (
+    f"SELECT hub, src_stm_id, bk, count(DISTINCT gk) + max(CASE WHEN gk IS NULL THEN 1 ELSE 0 END) AS n_gk "
+    f"FROM {_ALL_HUBS} GROUP BY hub, src_stm_id, bk "
+    "HAVING count(DISTINCT gk) + max(CASE WHEN gk IS NULL THEN 1 ELSE 0 END) >= 2")
