@@ -23,8 +23,24 @@ def _norm(v):
     return v
 
 
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
+def _json_value(v):
+    """Canonical text of a JSON value, so equal values compare equal."""
+    import json
+
+    if not isinstance(v, str):
+        return v
+    try:
+        return json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False, separators=(",", ":"))
+    except ValueError:
+        return v
+
+
+def _row(values, json_positions) -> tuple:
+    return tuple(_json_value(_norm(v)) if i in json_positions else _norm(v) for i, v in enumerate(values))
+
+
+def rows_of_spark(df, json_positions=frozenset()) -> Counter:
+    return Counter(_row(r, json_positions) for r in df.collect())
 
 
 _CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
@@ -40,12 +56,13 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return _CONNECTIONS[base_dir]
 
 
-def rows_of_sql(sql: str, base_dir: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in duck(base_dir).execute(sql).fetchall())
+def rows_of_sql(sql: str, base_dir: str, json_positions=frozenset()) -> Counter:
+    return Counter(_row(r, json_positions) for r in duck(base_dir).execute(sql).fetchall())
 
 
-def assert_same_rows(df, sql: str, base_dir: str) -> None:
-    got, want = rows_of_spark(df), rows_of_sql(sql, base_dir)
+def assert_same_rows(df, sql: str, base_dir: str, json_columns=()) -> None:
+    positions = frozenset(i for i, c in enumerate(df.columns) if c in json_columns)
+    got, want = rows_of_spark(df, positions), rows_of_sql(sql, base_dir, positions)
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
