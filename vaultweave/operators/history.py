@@ -240,19 +240,24 @@ def new_version_sources(classified: DataFrame, registry: DataFrame, source: str)
 
 
 def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as_of,
-                  scope: str | None = None, keys=KEYS, tracked=TRACKED) -> MergeResult:
+                  scope: str | None = None, keys=KEYS, tracked=TRACKED,
+                  materialize: bool = False) -> MergeResult:
     """Merge a staged snapshot into the history on ``as_of``.
 
     Validates the single source, classifies keys, resolves the ids of new
     versions (failing before anything is built when a name does not
     resolve), then composes the next history, the change set, the marked
     snapshot and the report. Only current rows of the scope are shuffled;
-    other rows pass straight through.
+    other rows pass straight through. With ``materialize`` the classified keys
+    are checkpointed once, for jobs that write several of the outputs.
     """
     source = require_single_source(staged)
     parse_scope(scope)
     day = as_date(as_of)
     classified = classify_changes(history, staged, day, source, scope, keys, tracked)
+    if materialize:
+        from vaultweave.session import cut_lineage
+        classified = cut_lineage(classified)
     src_ids = new_version_sources(classified, registry, source)
     spark = history.sparkSession
 

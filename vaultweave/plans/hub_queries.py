@@ -294,3 +294,5 @@ HUB_KEY_COLLISIONS_SQL = (
     f"SELECT hub, src_stm_id, bk, count(DISTINCT gk) + max(CASE WHEN gk IS NULL THEN 1 ELSE 0 END) AS n_gk "
     f"FROM {_ALL_HUBS} GROUP BY hub, src_stm_id, bk "
     "HAVING count(DISTINCT gk) + max(CASE WHEN gk IS NULL THEN 1 ELSE 0 END) >= 2")
+HUB_AFTER_CUSTOMER_APPEND_SQL = (f"SELECT bk, gk, src_stm_id, upd_dttm FROM hub_customer "
+                                 f"UNION ALL {NEW_CUSTOMER_KEYS_LATEST_SQL}")
