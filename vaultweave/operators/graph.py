@@ -2,9 +2,10 @@
 
 Breadth-first, one join per level: the frontier is joined with the edges,
 nodes already reached are removed with an anti join, and the loop ends when
-a level adds nothing, so cycles and self edges terminate. Each level is
-checkpointed to keep the plan short; the first level that reaches a node
-fixes its hop count, which is therefore the least one.
+a level adds nothing, so cycles and self edges terminate. Each level's new
+nodes are checkpointed once and the reached set is the union of those
+checkpoints, so the plan stays one scan per level; the first level that
+reaches a node fixes its hop count, which is therefore the least one.
 """
 
 from __future__ import annotations
@@ -27,20 +28,28 @@ def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst:
     """``(node, hops)`` of every node reachable from the seeds, seeds at 0."""
     spark = edges.sparkSession
     e = cut_lineage(_edges(edges, src, dst))
-    seen = spark.createDataFrame([(int(s), 0) for s in sorted(set(seeds))], "node bigint, hops int")
-    frontier = seen
+    frontier = spark.createDataFrame([(int(s), 0) for s in sorted(set(seeds))], "node bigint, hops int")
+    levels = [frontier]
     level = 0
     while max_levels is None or level < max_levels:
         level += 1
         step = (frontier.join(e, frontier["node"] == e["_src"]).select(F.col("_dst").alias("node")).distinct()
-                .join(seen, on="node", how="left_anti")
+                .join(_union(levels).select("node"), on="node", how="left_anti")
                 .withColumn("hops", F.lit(level)))
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        seen = cut_lineage(seen.unionByName(step))
+        levels.append(step)
         frontier = step
-    return seen
+    return _union(levels)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    """Union of materialised levels; its lineage is one scan per level."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid",
@@ -55,22 +64,21 @@ def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid
     which grow with the data.
     """
     e = cut_lineage(_edges(edges, src, dst))
-    known = cut_lineage(e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"),
-                                 F.lit(1).alias("hops")))
-    frontier = known
+    frontier = e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops"))
+    levels = [frontier]
     level = 1
     while max_levels is None or level < max_levels:
         level += 1
         step = (frontier.join(e, frontier["node"] == e["_src"])
                 .select("start", F.col("_dst").alias("node")).distinct()
-                .join(known, on=["start", "node"], how="left_anti")
+                .join(_union(levels).select("start", "node"), on=["start", "node"], how="left_anti")
                 .withColumn("hops", F.lit(level)))
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        known = cut_lineage(known.unionByName(step))
+        levels.append(step)
         frontier = step
-    return known
+    return _union(levels)
 
 
 def owned_objects(objects: DataFrame, roles: DataFrame, owner: str, role_col: str = "node") -> DataFrame:

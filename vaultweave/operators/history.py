@@ -222,6 +222,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
+def source_tables(registry: DataFrame, source: str) -> DataFrame:
+    """``(table_name_stg, _new_src, _n_src)`` of the registry tables under ``source``'s system.
+
+    ``_n_src`` counts the matches, so a name that is missing (no row) or
+    ambiguous (several) can fail the job where it is used.
+    """
+    from vaultweave.operators.mappings import registry_tables
+
+    system = source[4:] if source.startswith("stg_") else source
+    return (registry_tables(registry).where(F.col("system") == F.lit(system))
+            .groupBy(F.col("table").alias("table_name_stg"))
+            .agg(F.max("src_stm_id").alias("_new_src"), F.count(F.lit(1)).alias("_n_src")))
+
+
 def new_version_sources(classified: DataFrame, registry: DataFrame, source: str) -> dict[str, int]:
     """Registry ids of the tables of new keys; fails on unknown or ambiguous names.
 
@@ -245,8 +259,8 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
     """Merge a staged snapshot into the history on ``as_of``.
 
     Validates the single source, classifies keys, resolves the ids of new
-    versions (failing before anything is built when a name does not
-    resolve), then composes the next history, the change set, the marked
+    versions inside the plan (a table with no or several registry matches
+    fails the job, so nothing is written), then composes the next history, the change set, the marked
     snapshot and the report. Only current rows of the scope are shuffled;
     other rows pass straight through. With ``materialize`` the classified keys
     are checkpointed once, for jobs that write several of the outputs.
@@ -258,8 +272,6 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
     if materialize:
         from vaultweave.session import cut_lineage
         classified = cut_lineage(classified)
-    src_ids = new_version_sources(classified, registry, source)
-    spark = history.sparkSession
 
     touched_rows = valid_at(day) & F.coalesce(F.col("schema_stg") == F.lit(source), F.lit(False)) & in_scope(scope)
     touch = history.where(touched_rows)
@@ -274,10 +286,15 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
                         for n in history.columns], F.col("c.change").alias("_why")))
     kept = matched.where(~closes).select(*[F.col(f"t.{n}") for n in history.columns])
 
-    id_map = spark.createDataFrame(list(src_ids.items()) or [], "table_name_stg string, _new_src bigint")
     fresh = classified.where(F.col("change").isin("new", "changed"))
-    fresh = fresh.join(F.broadcast(id_map), on="table_name_stg", how="left")
-    new_src = F.when(F.col("change") == "new", F.col("_new_src")).otherwise(F.col("_cur_src"))
+    fresh = fresh.join(source_tables(registry, source), on="table_name_stg", how="left")
+    unresolved = F.raise_error(F.concat(F.lit(f"cannot resolve the source id of {source}."),
+                                        F.coalesce(F.col("table_name_stg"), F.lit("NULL")),
+                                        F.lit(": "), F.coalesce(F.col("_n_src"), F.lit(0)).cast("string"),
+                                        F.lit(" registry matches")))
+    new_src = F.when(F.col("change") == "new",
+                     F.when(F.col("_n_src") == 1, F.col("_new_src")).otherwise(unresolved.cast("bigint"))) \
+        .otherwise(F.col("_cur_src"))
     cols = []
     for n in history.columns:
         if n == "src_stm_id":

@@ -30,10 +30,8 @@ from vaultweave.functions.dates import valid_at
 from vaultweave.functions.keys import business_key, composite_key
 from vaultweave.operators.hubs import load_time, new_hub_keys
 from vaultweave.operators.mappings import (
-    current_mappings, expand_routes, key_columns, own_key_targets, read_keyed_source,
-    reference_targets, resolve_source_ids, resolved_id_map,
+    expand_routes, key_columns, own_key_targets, read_keyed_source, reference_targets, resolve_source_ids,
 )
-from vaultweave.operators.routes import routes_from_rows
 from vaultweave.operators.rules import rule_condition, terms_from_json
 from vaultweave.operators.sessions import choose_sessions
 from vaultweave.session import cut_lineage
@@ -74,19 +72,61 @@ def _candidate(hub: str, src_stm_id: int, bk: Column, gk: Column) -> Column:
                     bk.alias("bk"), gk.cast("string").alias("gk"))
 
 
+def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame, registry: DataFrame,
+              as_of) -> DataFrame:
+    """Everything one source's hub load needs, as one small DataFrame.
+
+    Rows of kind ``keyed`` (candidate keyed tables), ``direct`` and ``routed``
+    (references with their resolved source ids) and ``own`` (own-key targets
+    with key columns and current rules). ``mapping`` should already be limited
+    to the source; the result has one row per mapped target, so collecting it
+    is bounded by the source's column count, and it is gathered in one action.
+    """
+    keyed = read_keyed_source(mapping, columns_catalog, as_of).select(
+        F.lit("keyed").alias("kind"), "sdv_table", "qualifies")
+    refs = reference_targets(mapping, as_of)
+    direct = (refs.where(F.col("ref_kind") == "direct")
+              .select(F.lit("direct").alias("kind"), F.col("column_name_stg").alias("column"),
+                      F.col("ref_to_stg").alias("name"), F.col("ref_to_hub").alias("hub")).distinct())
+    routed = (expand_routes(refs.where(F.col("ref_kind") == "routed"))
+              .select(F.lit("routed").alias("kind"), F.col("column_name_stg").alias("column"), "route_no",
+                      F.col("tbl_nm").alias("name"), "fld_nm", "vals", F.col("ref_to_hub").alias("hub")))
+    names = direct.select("name").unionByName(routed.select("name")).where(F.col("name").isNotNull()).distinct()
+    resolved = resolve_source_ids(names, registry).withColumnRenamed("src_stm_id", "target_src")
+    direct = direct.join(resolved, on="name", how="left")
+    routed = routed.join(resolved, on="name", how="left")
+    target = ["src_stm_id", "schema_rdv", "table_name_rdv"]
+    current_rules = (rules.where(valid_at(as_of)).groupBy(*target)
+                     .agg(F.count(F.lit(1)).alias("n_rules"),
+                          F.collect_list(F.struct("where_json")).alias("rules")))
+    own = (own_key_targets(mapping, rules, columns_catalog, as_of)
+           .join(key_columns(mapping, as_of), on=target, how="left")
+           .join(current_rules, on=target, how="left")
+           .select(F.lit("own").alias("kind"), "hub", "table_name_rdv", "key_columns", "n_rules", "rules",
+                   F.col("src_stm_id").alias("target_src")))
+    return (keyed.unionByName(direct, allowMissingColumns=True)
+                 .unionByName(routed, allowMissingColumns=True)
+                 .unionByName(own, allowMissingColumns=True))
+
+
 def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
                   keyed_table: str | None = None) -> HubLoadPlan:
     """Resolve the loads of one source and build the DataFrame of new hub rows.
 
     The keyed table is found from the source's current mappings; when they
     name several staging tables the load fails unless ``keyed_table`` says
-    which of them to read.
+    which of them to read. Every referenced source name must resolve to
+    exactly one registry id before any row is read.
     """
     spark = catalog.spark
     mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
-    columns_catalog = catalog.table("information_schema.columns")
+    spec = load_spec(mapping, catalog.table("prm_s2t_rdv_rule"), catalog.table("information_schema.columns"),
+                     catalog.table("prm_src_stm"), as_of).collect()
+    by_kind: dict[str, list] = {}
+    for row in spec:
+        by_kind.setdefault(row["kind"], []).append(row)
 
-    found = read_keyed_source(mapping, columns_catalog, as_of).collect()
+    found = by_kind.get("keyed", [])
     if keyed_table is not None:
         found = [r for r in found if r["sdv_table"] == keyed_table]
         if not found:
@@ -97,56 +137,38 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
         log.warning("source %s has no current reference or own key; nothing to load", src_stm_id)
         return plan
 
-    src = catalog.table(keyed["sdv_table"])
-    refs = reference_targets(mapping, as_of)
-    direct = refs.where(F.col("ref_kind") == "direct").select(
-        "column_name_stg", "ref_to_stg", "ref_to_hub").distinct().collect()
-    routes_by_column: dict[str, list] = {}
-    for r in expand_routes(refs.where(F.col("ref_kind") == "routed")).collect():
-        routes_by_column.setdefault(r["column_name_stg"], []).append(r)
-    own = own_key_targets(mapping, catalog.table("prm_s2t_rdv_rule"), columns_catalog, as_of) \
-        .where(F.col("src_stm_id") == F.lit(src_stm_id)).collect()
-
-    # Resolve every referenced source name before touching any data.
-    needed = sorted({d["ref_to_stg"] for d in direct}
-                    | {r["tbl_nm"] for rs in routes_by_column.values() for r in rs})
-    ids = resolved_id_map(resolve_source_ids(
-        spark.createDataFrame([(n,) for n in needed], "name string"), catalog.table("prm_src_stm")), needed) \
-        if needed else {}
+    unresolved = sorted(f"{r['name']} ({r['status'] or 'unknown'})"
+                        for r in by_kind.get("direct", []) + by_kind.get("routed", []) if r["status"] != "ok")
+    if unresolved:
+        raise ValueError("cannot resolve source ids: " + ", ".join(unresolved))
 
+    src = catalog.table(keyed["sdv_table"])
     items: list[Column] = []
-    for d in direct:
-        col = d["column_name_stg"]
-        if d["ref_to_hub"] is None:
-            raise ValueError(f"reference {col} -> {d['ref_to_stg']} names no hub")
+    for d in sorted(by_kind.get("direct", []), key=lambda r: (r["column"], r["name"])):
+        col = d["column"]
+        if d["hub"] is None:
+            raise ValueError(f"reference {col} -> {d['name']} names no hub")
         _require_columns(src, [col, f"gk_{col}"])
-        ref_id = ids[d["ref_to_stg"]]
-        plan.targets.append(HubTarget(d["ref_to_hub"], ref_id, "direct", col))
-        items.append(_candidate(d["ref_to_hub"], ref_id, business_key(col, src), F.col(f"gk_{col}")))
-    for col, raw in sorted(routes_by_column.items()):
-        routes = [r.with_source(ids[r.tbl_nm]) for r in routes_from_rows(raw)]
-        _require_columns(src, [col, f"gk_{col}"] + [r.fld_nm for r in routes])
-        for r in routes:
-            if r.ref_to_hub is None:
-                raise ValueError(f"route {r.route_no} of {col} names no hub")
-            plan.targets.append(HubTarget(r.ref_to_hub, r.src_stm_id, "routed", col))
-            items.append(F.when(F.col(r.fld_nm).isin(list(r.vals)),
-                                _candidate(r.ref_to_hub, r.src_stm_id, business_key(col, src), F.col(f"gk_{col}"))))
-    if own:
-        keys_by_target = {(k["schema_rdv"], k["table_name_rdv"]): k["key_columns"]
-                          for k in key_columns(mapping, as_of).collect()}
-        rules = catalog.table("prm_s2t_rdv_rule").where(valid_at(as_of))
-        for t in own:
-            cols = keys_by_target.get((t["schema_rdv"], t["table_name_rdv"]))
-            _require_columns(src, list(cols) + ["gk_pk"])
-            rule_rows = rules.where((F.col("src_stm_id") == F.lit(src_stm_id))
-                                    & (F.col("schema_rdv") == t["schema_rdv"])
-                                    & (F.col("table_name_rdv") == t["table_name_rdv"])).collect()
-            rule_row = _single(rule_rows, f"current rule of {t['table_name_rdv']}")
-            cond = rule_condition(terms_from_json(rule_row["where_json"]), src.columns) if rule_row else None
-            plan.targets.append(HubTarget(t["hub"], src_stm_id, "own"))
-            cand = _candidate(t["hub"], src_stm_id, composite_key(cols, src), F.col("gk_pk"))
-            items.append(cand if cond is None else F.when(cond, cand))
+        plan.targets.append(HubTarget(d["hub"], int(d["target_src"]), "direct", col))
+        items.append(_candidate(d["hub"], int(d["target_src"]), business_key(col, src), F.col(f"gk_{col}")))
+    for r in sorted(by_kind.get("routed", []), key=lambda r: (r["column"], r["route_no"])):
+        col = r["column"]
+        _require_columns(src, [col, f"gk_{col}", r["fld_nm"]])
+        if r["hub"] is None:
+            raise ValueError(f"route {r['route_no']} of {col} names no hub")
+        plan.targets.append(HubTarget(r["hub"], int(r["target_src"]), "routed", col))
+        items.append(F.when(F.col(r["fld_nm"]).isin(list(r["vals"] or [])),
+                            _candidate(r["hub"], int(r["target_src"]), business_key(col, src), F.col(f"gk_{col}"))))
+    for t in sorted(by_kind.get("own", []), key=lambda r: r["table_name_rdv"]):
+        cols = list(t["key_columns"] or [])
+        _require_columns(src, cols + ["gk_pk"])
+        if (t["n_rules"] or 0) > 1:
+            raise ValueError(f"several current rules for {t['table_name_rdv']}")
+        where_json = t["rules"][0]["where_json"] if t["rules"] else None
+        cond = rule_condition(terms_from_json(where_json), src.columns)
+        plan.targets.append(HubTarget(t["hub"], src_stm_id, "own"))
+        cand = _candidate(t["hub"], src_stm_id, composite_key(cols, src), F.col("gk_pk"))
+        items.append(cand if cond is None else F.when(cond, cand))
 
     if not items:
         log.warning("source %s has no hub targets; nothing to load", src_stm_id)

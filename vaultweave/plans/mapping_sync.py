@@ -26,6 +26,7 @@ def run_mapping_sync(spark: SparkSession, store_root: str, registry: DataFrame,
     history = history_store.read_current(spark, store_root, "history", SCHEMAS["s2t_mapping"])
     staged = history_store.read_current(spark, store_root, "staged", SCHEMAS["s2t_staged"])
     result = H.merge_history(history, staged, registry, as_of, scope=scope, materialize=True)
+    H.new_version_sources(result.classified, registry, result.source)
     report = result.report.first().asDict()
     version = history_store.write_version(spark, store_root, {
         "history": result.next_history,
