@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave.operators.joins import exclude_known
 from vaultweave.session import cut_lineage
 
 
@@ -33,9 +34,8 @@ def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst:
     level = 0
     while max_levels is None or level < max_levels:
         level += 1
-        step = (frontier.join(e, frontier["node"] == e["_src"]).select(F.col("_dst").alias("node")).distinct()
-                .join(_union(levels).select("node"), on="node", how="left_anti")
-                .withColumn("hops", F.lit(level)))
+        reached = frontier.join(e, frontier["node"] == e["_src"]).select(F.col("_dst").alias("node")).distinct()
+        step = exclude_known(reached, _union(levels), ["node"]).withColumn("hops", F.lit(level))
         step = cut_lineage(step)
         if step.isEmpty():
             break
@@ -69,10 +69,9 @@ def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid
     level = 1
     while max_levels is None or level < max_levels:
         level += 1
-        step = (frontier.join(e, frontier["node"] == e["_src"])
-                .select("start", F.col("_dst").alias("node")).distinct()
-                .join(_union(levels).select("start", "node"), on=["start", "node"], how="left_anti")
-                .withColumn("hops", F.lit(level)))
+        reached = (frontier.join(e, frontier["node"] == e["_src"])
+                   .select("start", F.col("_dst").alias("node")).distinct())
+        step = exclude_known(reached, _union(levels), ["start", "node"]).withColumn("hops", F.lit(level))
         step = cut_lineage(step)
         if step.isEmpty():
             break

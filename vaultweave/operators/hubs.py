@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vaultweave.functions.keys import (
     business_key, composite_key, null_safe_key_columns, restore_null_safe,
 )
+from vaultweave.operators.joins import exclude_known
 from vaultweave.operators.sessions import choose_sessions
 
 HUB_COLUMNS = ["bk", "gk", "src_stm_id", "upd_dttm"]
@@ -47,7 +48,9 @@ def new_hub_keys(candidates: DataFrame, hub: DataFrame, group: Sequence[str] = (
 
     ``candidates`` holds ``group`` columns, ``bk`` and ``gk``; ``hub`` holds the
     same columns and should already be filtered to the target partitions so
-    the filter prunes the scan. Equality is exact text; ``gk`` is null-safe.
+    the filter prunes the scan. Leave constant columns (a single target
+    source id) out of ``group`` and add them afterwards: a constant in the
+    aggregate's hash keys would stop the join from reusing its partitioning. Equality is exact text; ``gk`` is null-safe.
     Optional ``aggregates`` are computed per distinct key (e.g. first session).
     """
     keys = [*group, "bk", "gk_v", "gk_n"]
@@ -57,7 +60,7 @@ def new_hub_keys(candidates: DataFrame, hub: DataFrame, group: Sequence[str] = (
     else:
         cand = cand.select(*keys).distinct()
     known = null_safe_key_columns(hub.select(*group, "bk", "gk"), "gk")
-    fresh = cand.join(known, on=keys, how="left_anti")
+    fresh = exclude_known(cand, known, keys)
     return restore_null_safe(fresh, "gk")
 
 
@@ -79,9 +82,10 @@ def load_reference_hub(src: DataFrame, hub: DataFrame, column: str, src_stm_id:
     referenced source's id ``src_stm_id``.
     """
     rows = choose_sessions(src, sessions)
-    cand = reference_candidates(rows, column, gk_column).withColumn("src_stm_id", F.lit(src_stm_id).cast("bigint"))
+    cand = reference_candidates(rows, column, gk_column)
     known = hub.where(F.col("src_stm_id") == F.lit(src_stm_id))
-    return _finish(new_hub_keys(cand, known), load_ts, hub_name)
+    fresh = new_hub_keys(cand, known, group=()).withColumn("src_stm_id", F.lit(src_stm_id).cast("bigint"))
+    return _finish(fresh, load_ts, hub_name)
 
 
 def load_own_hub(src: DataFrame, hub: DataFrame, key_columns: Sequence[str], src_stm_id: int,
@@ -96,10 +100,10 @@ def load_own_hub(src: DataFrame, hub: DataFrame, key_columns: Sequence[str], src
     if rule is not None:
         rows = rows.where(rule)
     cand = rows.select(composite_key(key_columns, rows).alias("bk"),
-                       F.col(gk_column).cast("string").alias("gk"),
-                       F.lit(src_stm_id).cast("bigint").alias("src_stm_id"))
+                       F.col(gk_column).cast("string").alias("gk"))
     known = hub.where(F.col("src_stm_id") == F.lit(src_stm_id))
-    return _finish(new_hub_keys(cand, known), load_ts, hub_name)
+    fresh = new_hub_keys(cand, known, group=()).withColumn("src_stm_id", F.lit(src_stm_id).cast("bigint"))
+    return _finish(fresh, load_ts, hub_name)
 
 
 def load_routed_hubs(src: DataFrame, hub: DataFrame, column: str, routes, load_ts,

@@ -1,0 +1,25 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_MARK = "_vw_known"
+
+
+def exclude_known(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` with no equal-keyed row in ``right`` (an anti join).
+
+    Written as a left outer join plus a null-marker filter rather than
+    ``left_anti``: the optimizer pushes an anti join below a preceding
+    ``distinct``/``groupBy``, which would shuffle every raw row (and pile a hot
+    key into one task) instead of the map-side-deduplicated keys. The outer
+    join stays above the aggregate and reuses its hash partitioning. Repeated
+    keys on the right only multiply rows that the filter then drops.
+    """
+    known = right.select(*keys).withColumn(_MARK, F.lit(True))
+    return left.join(known, on=list(keys), how="left").where(F.col(_MARK).isNull()).drop(_MARK) \
+        .select(*left.columns)

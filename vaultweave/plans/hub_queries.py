@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.functions.keys import business_key, composite_key
-from vaultweave.operators.hubs import (
-    identity_violations, key_collisions, load_own_hub, load_reference_hub, load_routed_hubs, new_hub_keys,
-    reference_candidates,
-)
+from vaultweave.operators.hubs import load_own_hub, load_reference_hub, load_routed_hubs, new_hub_keys
 from vaultweave.operators.mappings import (
     key_columns, resolve_source_ids, resolved_id_map, route_definitions,
 )
@@ -76,12 +73,9 @@ def load_customer_hub_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def hub_backlog_customer_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer keys of all sessions the hub lacks, with the first session seen."""
     df = _orders(spark, base_dir)
-    cand = reference_candidates(df.select("customer_id", "gk_customer_id", "ssn"), "customer_id") \
-        .withColumn("src_stm_id", F.lit(CUSTOMER_SOURCE_ID).cast("bigint"))
-    cand = df.select(business_key("customer_id", df).alias("bk"), F.col("gk_customer_id").alias("gk"),
-                     F.lit(CUSTOMER_SOURCE_ID).cast("bigint").alias("src_stm_id"), "ssn")
+    cand = df.select(business_key("customer_id", df).alias("bk"), F.col("gk_customer_id").alias("gk"), "ssn")
     hub = read_table(spark, base_dir, "hub_customer").where(F.col("src_stm_id") == CUSTOMER_SOURCE_ID)
-    fresh = new_hub_keys(cand, hub, aggregates=[F.min("ssn").alias("first_ssn")])
+    fresh = new_hub_keys(cand, hub, group=(), aggregates=[F.min("ssn").alias("first_ssn")])
     return fresh.select("bk", "gk", F.col("first_ssn").cast("int"))
 
 

@@ -36,8 +36,9 @@ def append_batch(batch: DataFrame, batch_id: int, hub_path: str, column: str, sr
                  gk_column: str | None = None) -> int:
     """Append one micro-batch's new keys to the hub; returns the rows appended."""
     spark = batch.sparkSession
-    cand = reference_candidates(batch, column, gk_column).withColumn("src_stm_id", F.lit(src_stm_id).cast("bigint"))
-    fresh = new_hub_keys(cand, _known(spark, hub_path, src_stm_id))
+    cand = reference_candidates(batch, column, gk_column)
+    fresh = new_hub_keys(cand, _known(spark, hub_path, src_stm_id), group=()) \
+        .withColumn("src_stm_id", F.lit(src_stm_id).cast("bigint"))
     loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     rows = fresh.select("bk", "gk", "src_stm_id", F.lit(loaded_at).cast("timestamp_ntz").alias("upd_dttm"))
     n = append_hub(rows, hub_path)
