@@ -8,6 +8,7 @@ CASES = [
     (Q.explode_request_messages, Q.FLATTENED_MESSAGES_SQL),
     (Q.search_answer_values, Q.ANSWER_VALUES_SQL),
     (Q.invalid_request_documents, Q.INVALID_DOCUMENTS_SQL),
+    (Q.invalid_message_values, Q.INVALID_MESSAGES_SQL),
 ]
 JSON_TEXT = ("jvalue", "msg_value", "msg_key", "jkey")
 

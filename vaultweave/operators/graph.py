@@ -2,10 +2,13 @@
 
 Breadth-first, one join per level: the frontier is joined with the edges,
 nodes already reached are removed with an anti join, and the loop ends when
-a level adds nothing, so cycles and self edges terminate. Each level's new
-nodes are checkpointed once and the reached set is the union of those
-checkpoints, so the plan stays one scan per level; the first level that
-reaches a node fixes its hop count, which is therefore the least one.
+a level adds nothing, so cycles and self edges terminate. The new level and
+the reached set are checkpointed every level, so plans stay short and a lost
+executor never forces a replay of earlier levels; the first level that
+reaches a node fixes its hop count, which is therefore the least one. Only
+the new frontier is joined with the edges (semi-naive evaluation), which
+keeps the total work proportional to the result rather than to the number
+of levels times its size.
 """
 
 from __future__ import annotations
@@ -29,27 +32,18 @@ def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst:
     """``(node, hops)`` of every node reachable from the seeds, seeds at 0."""
     spark = edges.sparkSession
     e = cut_lineage(_edges(edges, src, dst))
-    frontier = spark.createDataFrame([(int(s), 0) for s in sorted(set(seeds))], "node bigint, hops int")
-    levels = [frontier]
+    seen = spark.createDataFrame([(int(s), 0) for s in sorted(set(seeds))], "node bigint, hops int")
+    frontier = seen
     level = 0
     while max_levels is None or level < max_levels:
         level += 1
         reached = frontier.join(e, frontier["node"] == e["_src"]).select(F.col("_dst").alias("node")).distinct()
-        step = exclude_known(reached, _union(levels), ["node"]).withColumn("hops", F.lit(level))
-        step = cut_lineage(step)
+        step = cut_lineage(exclude_known(reached, seen, ["node"]).withColumn("hops", F.lit(level)))
         if step.isEmpty():
             break
-        levels.append(step)
+        seen = cut_lineage(seen.unionByName(step))
         frontier = step
-    return _union(levels)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    """Union of materialised levels; its lineage is one scan per level."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return seen
 
 
 def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid",
@@ -64,20 +58,19 @@ def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid
     which grow with the data.
     """
     e = cut_lineage(_edges(edges, src, dst))
-    frontier = e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops"))
-    levels = [frontier]
+    known = cut_lineage(e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
+    frontier = known
     level = 1
     while max_levels is None or level < max_levels:
         level += 1
         reached = (frontier.join(e, frontier["node"] == e["_src"])
                    .select("start", F.col("_dst").alias("node")).distinct())
-        step = exclude_known(reached, _union(levels), ["start", "node"]).withColumn("hops", F.lit(level))
-        step = cut_lineage(step)
+        step = cut_lineage(exclude_known(reached, known, ["start", "node"]).withColumn("hops", F.lit(level)))
         if step.isEmpty():
             break
-        levels.append(step)
+        known = cut_lineage(known.unionByName(step))
         frontier = step
-    return _union(levels)
+    return known
 
 
 def owned_objects(objects: DataFrame, roles: DataFrame, owner: str, role_col: str = "node") -> DataFrame:

@@ -65,3 +65,8 @@ INVALID_DOCUMENTS_SQL = (
     "OR json_type(p, '$.valueList') = 'NULL' THEN 'no_value_list' "
     "WHEN json_type(p, '$.valueList') <> 'ARRAY' THEN 'value_list_not_array' END AS reason "
     f"FROM {_VALID_DOCS}) WHERE reason IS NOT NULL")
+INVALID_MESSAGES_SQL = (
+    "SELECT request_history_gid, reason FROM (SELECT request_history_gid, CASE WHEN jvalue IS NULL THEN 'null' "
+    "WHEN NOT json_valid(jvalue) THEN 'not_json' "
+    "WHEN json_type(CASE WHEN json_valid(jvalue) THEN jvalue END) <> 'ARRAY' THEN 'not_array' END AS reason "
+    f"FROM ({FLATTENED_PROPERTIES_SQL}) WHERE jkey = 'message') WHERE reason IS NOT NULL")

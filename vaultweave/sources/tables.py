@@ -124,15 +124,6 @@ class Catalog:
     def export_name(self, name: str) -> str:
         return self.names.get(name, name)
 
-    def has(self, name: str) -> bool:
-        export = self.export_name(name)
-        if export in self._frames:
-            return True
-        if self.base_dir is None:
-            return False
-        import os
-        return os.path.exists(table_path(self.base_dir, export))
-
     def table(self, name: str) -> DataFrame:
         export = self.export_name(name)
         if export in self._frames:
