@@ -277,41 +277,54 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
     touch = history.where(touched_rows)
     rest = history.where(~touched_rows)
 
-    closing = classified.where(F.col("change").isin("changed", "missing")).select(*keys, "change")
-    t, c = touch.alias("t"), closing.alias("c")
-    matched = t.join(c, _null_safe_on(t, c, keys), "left")
-    closes = F.col("c.change").isNotNull()
-    closed = (matched.where(closes)
-              .select(*[F.lit(close_date(day)).alias(n) if n == "end_dt" else F.col(f"t.{n}")
-                        for n in history.columns], F.col("c.change").alias("_why")))
-    kept = matched.where(~closes).select(*[F.col(f"t.{n}") for n in history.columns])
-
-    fresh = classified.where(F.col("change").isin("new", "changed"))
-    fresh = fresh.join(source_tables(registry, source), on="table_name_stg", how="left")
+    # One keyed join of the classes to the current rows they cover: each
+    # joined row yields its old version (kept, or closed at as_of - 1) and,
+    # for new and changed keys, the new version. Keys are unique in
+    # ``classified`` and a changed key has exactly one current version, so
+    # every version is produced once.
+    fresh_src = source_tables(registry, source)
+    c = classified.join(fresh_src, on="table_name_stg", how="left").alias("c")
+    t = touch.alias("t")
+    joined = c.join(t, _null_safe_on(c, t, keys), "left")
+    has_old = F.col("t.eff_dt").isNotNull()
+    closes = F.col("c.change").isin("changed", "missing")
     unresolved = F.raise_error(F.concat(F.lit(f"cannot resolve the source id of {source}."),
-                                        F.coalesce(F.col("table_name_stg"), F.lit("NULL")),
-                                        F.lit(": "), F.coalesce(F.col("_n_src"), F.lit(0)).cast("string"),
+                                        F.coalesce(F.col("c.table_name_stg"), F.lit("NULL")),
+                                        F.lit(": "), F.coalesce(F.col("c._n_src"), F.lit(0)).cast("string"),
                                         F.lit(" registry matches")))
-    new_src = F.when(F.col("change") == "new",
-                     F.when(F.col("_n_src") == 1, F.col("_new_src")).otherwise(unresolved.cast("bigint"))) \
-        .otherwise(F.col("_cur_src"))
-    cols = []
+    new_src = F.when(F.col("c.change") == "new",
+                     F.when(F.col("c._n_src") == 1, F.col("c._new_src")).otherwise(unresolved.cast("bigint"))) \
+        .otherwise(F.col("c._cur_src"))
+
+    old_cols, new_cols = [], []
     for n in history.columns:
+        old_cols.append((F.when(closes, F.lit(close_date(day))).otherwise(F.col("t.end_dt")) if n == "end_dt"
+                         else F.col(f"t.{n}")).alias(n))
         if n == "src_stm_id":
-            cols.append(new_src.cast("bigint").alias(n))
+            new_cols.append(new_src.cast("bigint").alias(n))
         elif n == "eff_dt":
-            cols.append(F.lit(day).alias(n))
+            new_cols.append(F.lit(day).alias(n))
         elif n == "end_dt":
-            cols.append(F.lit(OPEN_END).alias(n))
+            new_cols.append(F.lit(OPEN_END).alias(n))
         else:
-            cols.append(F.col(f"_staged.{n}").alias(n))
-    inserts = fresh.select(*cols)
-
-    before_purge = rest.unionByName(kept).unionByName(closed.drop("_why")).unionByName(inserts)
-    next_history = purge_inverted(before_purge)
-    delta = (inserts.select(F.lit("insert").alias("action"), *history.columns)
-             .unionByName(closed.select(F.lit("close").alias("action"), *history.columns))
-             .unionByName(before_purge.where(inverted_range()).select(F.lit("purge").alias("action"), *history.columns)))
+            new_cols.append(F.col(f"c._staged.{n}").alias(n))
+    old_version = F.when(has_old, F.struct(F.when(closes, F.lit("close")).otherwise(F.lit("keep")).alias("_action"),
+                                           F.col("c.change").alias("_why"), *old_cols))
+    new_version = F.when(F.col("c.change").isin("new", "changed"),
+                         F.struct(F.lit("insert").alias("_action"), F.col("c.change").alias("_why"), *new_cols))
+    versions = (joined.select(F.explode(F.array_compact(F.array(old_version, new_version))).alias("v"))
+                      .select("v.*"))
+
+    before_purge = rest.select(F.lit("keep").alias("_action"), F.lit(None).cast("string").alias("_why"),
+                               *history.columns).unionByName(versions)
+    next_history = purge_inverted(before_purge).select(*history.columns)
+    # Change set in one pass over the produced versions: each version keeps
+    # its action and, when its range is inverted, is listed again as purged.
+    as_action = lambda a: F.struct(a.alias("action"), *[F.col(n) for n in history.columns])
+    tagged = versions.select(F.explode(F.array_compact(F.array(
+        F.when(F.col("_action") != "keep", as_action(F.col("_action"))),
+        F.when(inverted_range(), as_action(F.lit("purge")))))).alias("d")).select("d.*")
+    delta = tagged.unionByName(rest.where(inverted_range()).select(F.lit("purge").alias("action"), *history.columns))
 
     flagged = (classified.where(F.col("change").isin("new", "changed")).select(*keys)
                .withColumn("_apply", F.lit(True)))
@@ -320,15 +333,14 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
                                .otherwise(F.col("apply_f")).cast("int").alias("apply_f") if n == "apply_f"
                              else F.col(n) for n in staged.columns])
 
-    counts = classified.agg(F.count_if(F.col("change") == "new").alias("inserted"),
-                            F.count_if(F.col("change") == "changed").alias("updated"))
-    deleted = closed.agg(F.count_if(F.col("_why") == "missing").alias("deleted"))
-    report = (counts.unionByName(deleted, allowMissingColumns=True)
-              .agg(F.max("inserted").alias("inserted"), F.max("updated").alias("updated"),
-                   F.max("deleted").alias("deleted"))
-              .select(F.lit(source).alias("schema_stg"),
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
-                        for n in ("inserted", "updated", "deleted")]))
+    # A new key gets one inserted version, a changed key one insert (its
+    # close is an update, not a delete), and a missing key counts its closed
+    # rows; all three come from the same pass over the produced versions.
+    report = versions.agg(
+        F.count_if((F.col("_action") == "insert") & (F.col("_why") == "new")).cast("bigint").alias("inserted"),
+        F.count_if((F.col("_action") == "insert") & (F.col("_why") == "changed")).cast("bigint").alias("updated"),
+        F.count_if((F.col("_action") == "close") & (F.col("_why") == "missing")).cast("bigint").alias("deleted"),
+    ).select(F.lit(source).alias("schema_stg"), "inserted", "updated", "deleted")
     return MergeResult(source, classified, next_history, delta, marked, report)
 
 
