@@ -1,14 +1,23 @@
 """Reachability over membership edges (``member`` inherits ``roleid``).
 
-Breadth-first, one join per level: the frontier is joined with the edges,
-nodes already reached are removed with an anti join, and the loop ends when
-a level adds nothing, so cycles and self edges terminate. The new level and
-the reached set are checkpointed every level, so plans stay short and a lost
-executor never forces a replay of earlier levels; the first level that
-reaches a node fixes its hop count, which is therefore the least one. Only
-the new frontier is joined with the edges (semi-naive evaluation), which
-keeps the total work proportional to the result rather than to the number
-of levels times its size.
+Every path leaves its start by one edge and then only visits nodes that are
+themselves edge targets (roles). So the work splits in two:
+
+1. **Role closure.** Exact least hop counts between roles, on the subgraph of
+   edges that start at a role, by min-plus path doubling: each round joins
+   the known distances with themselves on the middle node and keeps the
+   minimum per pair, doubling the path length covered. It ends when a round
+   changes nothing (cycles and self edges terminate it) after about
+   log2(longest path) rounds, each checkpointed to keep plans short.
+2. **Attach the starts.** One join of the edges with the role closure on the
+   edge target gives every start's reachable set; a grouped ``min`` keeps the
+   least hop count.
+
+The iterative part touches only the role subgraph, which is small next to
+the memberships; the memberships are read and joined once. A hot role
+(many members inheriting it) makes the final join skewed on that role; the
+adaptive skew-join split or, when the role closure is small at runtime, a
+broadcast of it handles that without any size guess in code.
 """
 
 from __future__ import annotations
@@ -18,7 +27,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.operators.joins import exclude_known
 from vaultweave.session import cut_lineage
 
 
@@ -27,50 +35,58 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
         F.col("_src").isNotNull() & F.col("_dst").isNotNull()).distinct()
 
 
-def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst: str = "roleid",
-              max_levels: int | None = None) -> DataFrame:
-    """``(node, hops)`` of every node reachable from the seeds, seeds at 0."""
-    spark = edges.sparkSession
-    e = cut_lineage(_edges(edges, src, dst))
-    seen = spark.createDataFrame([(int(s), 0) for s in sorted(set(seeds))], "node bigint, hops int")
-    frontier = seen
-    level = 0
-    while max_levels is None or level < max_levels:
-        level += 1
-        reached = frontier.join(e, frontier["node"] == e["_src"]).select(F.col("_dst").alias("node")).distinct()
-        step = cut_lineage(exclude_known(reached, seen, ["node"]).withColumn("hops", F.lit(level)))
-        if step.isEmpty():
+def _stats(d: DataFrame) -> tuple:
+    row = d.agg(F.count(F.lit(1)).alias("n"), F.sum("hops").alias("s")).first()
+    return row["n"], row["s"]
+
+
+def role_closure(e: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``(start, node, hops)``: least hops between roles (nodes that are edge targets)."""
+    roles = e.select(F.col("_dst").alias("_src")).distinct()
+    d = cut_lineage(e.join(roles, on="_src", how="left_semi")
+                    .select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
+    before = _stats(d)
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        a, b = d.alias("a"), d.alias("b")
+        longer = a.join(b, F.col("a.node") == F.col("b.start")).select(
+            F.col("a.start").alias("start"), F.col("b.node").alias("node"),
+            (F.col("a.hops") + F.col("b.hops")).alias("hops"))
+        d = cut_lineage(d.unionByName(longer).groupBy("start", "node").agg(F.min("hops").alias("hops")))
+        after = _stats(d)
+        if after == before:
             break
-        seen = cut_lineage(seen.unionByName(step))
-        frontier = step
-    return seen
+        before = after
+    return d
+
 
+def _attach(e: DataFrame, closure: DataFrame) -> DataFrame:
+    """Least hops from each edge source, through its direct targets."""
+    direct = e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops"))
+    via = e.join(closure, e["_dst"] == closure["start"]).select(
+        F.col("_src").alias("start"), F.col("node"), (F.col("hops") + 1).alias("hops"))
+    return direct.unionByName(via).groupBy("start", "node").agg(F.min("hops").cast("int").alias("hops"))
 
-def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid",
-                       max_levels: int | None = None) -> DataFrame:
+
+def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid") -> DataFrame:
     """``(start, node, hops)`` for every start node and every node it reaches.
 
-    Semi-naive evaluation: each level extends only the pairs found in the
-    previous level by one edge, keyed on the reached node, and drops pairs
-    already known. A start reaches itself only through a cycle or self edge.
-    Hot roles (many members inheriting one role) make that join skewed; the
-    adaptive skew-join split handles it without a broadcast of the edges,
-    which grow with the data.
+    A start reaches itself only through a cycle or a self edge; repeated
+    edges count once.
     """
     e = cut_lineage(_edges(edges, src, dst))
-    known = cut_lineage(e.select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
-    frontier = known
-    level = 1
-    while max_levels is None or level < max_levels:
-        level += 1
-        reached = (frontier.join(e, frontier["node"] == e["_src"])
-                   .select("start", F.col("_dst").alias("node")).distinct())
-        step = cut_lineage(exclude_known(reached, known, ["start", "node"]).withColumn("hops", F.lit(level)))
-        if step.isEmpty():
-            break
-        known = cut_lineage(known.unionByName(step))
-        frontier = step
-    return known
+    return _attach(e, role_closure(e))
+
+
+def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst: str = "roleid") -> DataFrame:
+    """``(node, hops)`` of every node reachable from the seeds, seeds at 0."""
+    spark = edges.sparkSession
+    seed_ids = sorted({int(s) for s in seeds})
+    e = cut_lineage(_edges(edges, src, dst))
+    from_seeds = _attach(e.where(F.col("_src").isin(seed_ids)), role_closure(e)).select("node", "hops")
+    zero = spark.createDataFrame([(s, 0) for s in seed_ids], "node bigint, hops int")
+    return zero.unionByName(from_seeds).groupBy("node").agg(F.min("hops").cast("int").alias("hops"))
 
 
 def owned_objects(objects: DataFrame, roles: DataFrame, owner: str, role_col: str = "node") -> DataFrame:
