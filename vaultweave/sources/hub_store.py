@@ -25,7 +25,7 @@ def append_hub(rows: DataFrame, target: str, table: str | None = None, analyze:
     counted = rows.select(*HUB_COLUMNS).observe(obs, F.count(F.lit(1)).alias("rows"))
     spark = rows.sparkSession
     if table is not None:
-        counted.write.insertInto(table)
+        counted.select("bk", "gk", "upd_dttm", "src_stm_id").write.insertInto(table)
         if analyze:
             spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
     else:
@@ -46,3 +46,14 @@ def create_hub_store(rows: DataFrame, target: str) -> None:
     """Create a hub store from existing hub rows (e.g. an export), as stored."""
     (rows.select(*HUB_COLUMNS).write.mode("errorifexists").partitionBy("src_stm_id")
          .option("compression", "zstd").parquet(target))
+
+
+def register_hub_table(spark: SparkSession, name: str, path: str) -> None:
+    """Expose a hub store as a catalog table partitioned by ``src_stm_id``.
+
+    Appends through the table keep its partition list current, and
+    ``ANALYZE TABLE`` gives the optimizer row counts and sizes.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (bk STRING, gk STRING, upd_dttm TIMESTAMP_NTZ, "
+              f"src_stm_id BIGINT) USING parquet PARTITIONED BY (src_stm_id) LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
