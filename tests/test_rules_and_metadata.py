@@ -53,3 +53,24 @@ def test_resolve_source_ids(spark):
     got = {r.name: (r.src_stm_id, r.status) for r in resolve_source_ids(names, reg).collect()}
     assert got == {"stg_shop.orders": (1001, "ok"), "stg_crm.visitor": (None, "ambiguous"),
                    "stg_web.x": (None, "unknown"), "nodot": (None, "unknown")}
+
+
+def test_rule_filter_and_constraints(spark):
+    from vaultweave.operators.constraints import ColumnSpec, constraint_violations
+    from vaultweave.operators.rules import rule_filter
+
+    df = spark.createDataFrame([("F", 20, "x"), ("O", 5, "1-URGENT"), ("O", 5, "y")], "s string, a int, p string")
+    assert rule_filter(df, RULE).count() == 2
+    assert rule_filter(df, None).count() == 3 and rule_filter(df, "[]").count() == 3
+
+    reg = spark.createDataFrame([(1, "a", 1, 10), (1, "b", None, 10), (None, "a", 1, 10), (4, "abcdef", 1, 10)],
+                                "id int, nm string, mode int, prn int")
+    spec = [ColumnSpec("id", "int", not_null=True), ColumnSpec("nm", "string", max_length=5),
+            ColumnSpec("mode", "int", not_null=True), ColumnSpec("prn", "int")]
+    key = lambda t: (t[0], -1 if t[1] is None else t[1])
+    got = sorted(((r.constraint_name, r.id) for r in
+                  constraint_violations(reg, spec, "id", primary_key=["id"], unique=[["nm", "prn"]]).collect()),
+                 key=key)
+    assert got == sorted([("pk_null", None), ("pk_duplicate", 1), ("pk_duplicate", 1), ("not_null:id", None),
+                          ("not_null:mode", 1), ("unique_nm_prn", 1), ("unique_nm_prn", None),
+                          ("length:nm", 4)], key=key)

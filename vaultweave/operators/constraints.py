@@ -74,3 +74,37 @@ def length_violations(df: DataFrame, limits: dict[str, int], keep: Sequence[str]
         F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.length(c).cast("int").alias("length")))
         for c, n in limits.items()]))
     return df.select(*keep, F.explode(items).alias("_v")).select(*keep, "_v.column_name", "_v.length")
+
+
+def constraint_violations(df: DataFrame, spec: Sequence[ColumnSpec], row_id: str,
+                          primary_key: Sequence[str] = (), unique: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """All breaches of a declared layout: ``(constraint_name, row_id)`` rows.
+
+    ``pk_null`` and ``pk_duplicate`` for the primary key, ``not_null:<c>`` for
+    NOT NULL columns, ``unique_<a>_<b>`` for UNIQUE keys (a null part never
+    conflicts) and ``length:<c>`` for values longer than ``max_length``.
+    """
+    parts = []
+    if primary_key:
+        parts.append(df.where(any_null(primary_key)).select(F.lit("pk_null").alias("constraint_name"), row_id))
+        parts.append(key_violations(df, primary_key, "pk_duplicate", row_id))
+    not_null = [c.name for c in spec if c.not_null and c.name in df.columns]
+    if not_null:
+        parts.append(not_null_violations(df, not_null, row_id))
+    for key in unique:
+        parts.append(key_violations(df, key, "unique_" + "_".join(key), row_id))
+    limits = {c.name: c.max_length for c in spec if c.max_length and c.name in df.columns}
+    if limits:
+        lengths = length_violations(df, limits, [row_id])
+        parts.append(lengths.select(F.concat(F.lit("length:"), "column_name").alias("constraint_name"), row_id))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def any_null(columns: Sequence[str]):
+    cond = F.lit(False)
+    for c in columns:
+        cond = cond | F.col(c).isNull()
+    return cond

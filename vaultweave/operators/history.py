@@ -326,12 +326,7 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
         F.when(inverted_range(), as_action(F.lit("purge")))))).alias("d")).select("d.*")
     delta = tagged.unionByName(rest.where(inverted_range()).select(F.lit("purge").alias("action"), *history.columns))
 
-    flagged = (classified.where(F.col("change").isin("new", "changed")).select(*keys)
-               .withColumn("_apply", F.lit(True)))
-    marked = staged.join(flagged, on=list(keys), how="left")
-    marked = marked.select(*[F.when((F.col("apply_f") == 0) & F.col("_apply").isNotNull(), F.lit(1))
-                               .otherwise(F.col("apply_f")).cast("int").alias("apply_f") if n == "apply_f"
-                             else F.col(n) for n in staged.columns])
+    marked = mark_applied(staged, classified, keys)
 
     # A new key gets one inserted version, a changed key one insert (its
     # close is an update, not a delete), and a missing key counts its closed
@@ -344,6 +339,19 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
     return MergeResult(source, classified, next_history, delta, marked, report)
 
 
+def mark_applied(staged: DataFrame, classified: DataFrame, keys=KEYS) -> DataFrame:
+    """Set ``apply_f = 1`` on pending rows of keys classed new or changed.
+
+    Other rows keep their flag; rows with a null key part never match.
+    """
+    flagged = (classified.where(F.col("change").isin("new", "changed")).select(*keys)
+               .withColumn("_apply", F.lit(True)))
+    marked = staged.join(flagged, on=list(keys), how="left")
+    return marked.select(*[F.when((F.col("apply_f") == 0) & F.col("_apply").isNotNull(), F.lit(1))
+                             .otherwise(F.col("apply_f")).cast("int").alias("apply_f") if n == "apply_f"
+                           else F.col(n) for n in staged.columns])
+
+
 def close_missing(history: DataFrame, staged: DataFrame, as_of, scope: str | None = None,
                   keys=KEYS) -> DataFrame:
     """Current in-scope rows whose key has no staged row at all, closed at ``as_of - 1``.

@@ -113,3 +113,13 @@ def rule_condition(terms: list[RuleTerm], columns=None) -> Column | None:
     """A rule as a Spark predicate (None for an empty rule)."""
     text = rule_sql(terms, columns)
     return None if text is None else F.expr(text)
+
+
+def rule_filter(df: DataFrame, where_json: str | None) -> DataFrame:
+    """Rows of ``df`` kept by a stored rule (an empty or null rule keeps all).
+
+    Apply it to rows already limited to the load's sessions: the rule is
+    ANDed with whatever filter precedes it, so no OR group can widen it.
+    """
+    cond = rule_condition(terms_from_json(where_json), df.columns)
+    return df if cond is None else df.where(cond)
