@@ -1,5 +1,7 @@
 """Physical-plan checks: filters reach the scan, hub loads shuffle once per side."""
 
+import re
+
 import pytest
 
 from vaultweave.plans import history_queries, hub_queries, json_queries
@@ -19,23 +21,46 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_hub_load_prunes_and_dedups_before_one_shuffle(spark, data_root, no_broadcast):
+def test_hub_load_prunes_and_dedups_before_shuffling(spark, data_root, no_broadcast):
     base = f"{data_root}/sf0.001"
     plan = plan_of(hub_queries.load_customer_hub(spark, base))
     assert "PushedFilters: [IsNotNull(ssn), EqualTo(ssn," in plan
     assert "EqualTo(src_stm_id,1101)" in plan
     assert "ReadSchema: struct<ssn:int,customer_id:bigint,gk_customer_id:string>" in plan
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "LeftAnti" not in plan and "LeftOuter" in plan
-    # the dedup sits below the join, so partial aggregation runs before the shuffle
-    join_at = plan.index("SortMergeJoin")
-    assert plan.index("HashAggregate", join_at) < plan.index("Exchange", join_at)
+    # batch: dedup shuffle + move to the bk partitioning; hub: one shuffle by bk
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "LeftAnti" not in plan and "SortMergeJoin [bk" in plan
+    # a partial aggregate runs between the scan and the dedup shuffle (map-side combine)
+    dedup = re.search(r"Exchange hashpartitioning\(bk#\d+, gk_v", plan).start()
+    assert plan.index("HashAggregate", dedup) < plan.index("FileScan", dedup)
+
+
+def test_bucketed_hub_is_not_shuffled(spark, data_root, scratch_dir, no_broadcast):
+    from vaultweave.operators.hubs import load_reference_hub
+    from vaultweave.sources.hub_store import create_hub_store
+    from vaultweave.sources.tables import read_table
+
+    base = f"{data_root}/sf0.001"
+    create_hub_store(read_table(spark, base, "hub_customer"), f"{scratch_dir}/hub", table="hub_bucketed_test",
+                     buckets=8)
+    try:
+        hub = spark.table("hub_bucketed_test")
+        rows = load_reference_hub(read_table(spark, base, "sdv_orders"), hub, "customer_id", 1101, "2026-10-01")
+        plan = plan_of(rows)
+        assert "Bucketed: true" in plan
+        assert plan.count("Exchange hashpartitioning") == 2
+        plain = load_reference_hub(read_table(spark, base, "sdv_orders"), read_table(spark, base, "hub_customer"),
+                                   "customer_id", 1101, "2026-10-01")
+        assert sorted(map(str, rows.collect())) == sorted(map(str, plain.collect()))
+    finally:
+        spark.sql("DROP TABLE IF EXISTS hub_bucketed_test")
 
 
-def test_source_load_scans_keyed_table_once(spark, data_root, no_broadcast):
+def test_source_load_reads_batch_once_per_hub(spark, data_root, no_broadcast):
     plan = plan_of(hub_queries.load_hubs_for_source(spark, f"{data_root}/sf0.001"))
-    assert plan.count("sdv_orders.parquet") == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+    # one pruned read of the batch and one bk-keyed match per target hub
+    assert plan.count("sdv_orders.parquet") == 3
+    assert plan.count("SortMergeJoin [bk") == 3
 
 
 @pytest.mark.parametrize("query", [hub_queries.load_hubs_for_source, history_queries.sync_mappings,

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from vaultweave.functions.keys import (
     business_key, composite_key, null_safe_key_columns, restore_null_safe,
 )
-from vaultweave.operators.joins import exclude_known
 from vaultweave.operators.sessions import choose_sessions
 
 HUB_COLUMNS = ["bk", "gk", "src_stm_id", "upd_dttm"]
@@ -42,26 +41,52 @@ def distinct_keys(candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame
     return restore_null_safe(keyed.distinct(), "gk")
 
 
+def dedup_keys(candidates: DataFrame, group: Sequence[str] = (), aggregates: Sequence[Column] = ()) -> DataFrame:
+    """Distinct ``(group..., bk, gk)`` candidates in null-safe key form.
+
+    A map-side partial aggregate runs before the shuffle, so a hot key of a
+    skewed batch collapses where it is read. Optional ``aggregates`` are
+    computed per key (e.g. the first session a key appeared in).
+    """
+    keys = [*group, "bk", "gk_v", "gk_n"]
+    cand = null_safe_key_columns(candidates, "gk")
+    if aggregates:
+        return cand.groupBy(*keys).agg(*aggregates)
+    return cand.select(*keys).distinct()
+
+
+def drop_known(deduped: DataFrame, hub: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated candidates with no hub row equal on ``group``, ``bk`` and ``gk``.
+
+    The join is keyed on ``bk`` alone; group columns and the surrogate
+    (null-safe) are compared after it, within the same ``bk`` partitioning,
+    so a hub stored bucketed by ``bk`` is read in place and only the
+    deduplicated candidates are shuffled. Returns rows with ``gk`` restored.
+    """
+    keys = [*group, "bk", "gk_v", "gk_n"]
+    carried = [c for c in deduped.columns if c not in keys]
+    known = null_safe_key_columns(hub.select(*group, "bk", "gk"), "gk")
+    known = known.select("bk", *[F.col(c).alias(f"_hub_{c}") for c in [*group, "gk_v", "gk_n"]])
+    same = F.lit(True)
+    for c in [*group, "gk_v", "gk_n"]:
+        same = same & (F.col(c) == F.col(f"_hub_{c}"))
+    checked = (deduped.join(known, on="bk", how="left")
+               .groupBy(*keys, *carried).agg(F.max(F.coalesce(same, F.lit(False))).alias("_known")))
+    return restore_null_safe(checked.where(~F.col("_known")).drop("_known"), "gk")
+
+
 def new_hub_keys(candidates: DataFrame, hub: DataFrame, group: Sequence[str] = ("src_stm_id",),
                  aggregates: Sequence[Column] = ()) -> DataFrame:
     """Distinct candidate keys with no hub row equal on ``group``, ``bk`` and ``gk``.
 
     ``candidates`` holds ``group`` columns, ``bk`` and ``gk``; ``hub`` holds the
     same columns and should already be filtered to the target partitions so
-    the filter prunes the scan. Leave constant columns (a single target
-    source id) out of ``group`` and add them afterwards: a constant in the
-    aggregate's hash keys would stop the join from reusing its partitioning. Equality is exact text; ``gk`` is null-safe.
-    Optional ``aggregates`` are computed per distinct key (e.g. first session).
+    the filter prunes the scan. Equality is exact text; ``gk`` is null-safe.
+    See :func:`dedup_keys` and :func:`drop_known` for the plan. Leave
+    constant columns (a single target source id) out of ``group`` and add
+    them afterwards.
     """
-    keys = [*group, "bk", "gk_v", "gk_n"]
-    cand = null_safe_key_columns(candidates, "gk")
-    if aggregates:
-        cand = cand.groupBy(*keys).agg(*aggregates)
-    else:
-        cand = cand.select(*keys).distinct()
-    known = null_safe_key_columns(hub.select(*group, "bk", "gk"), "gk")
-    fresh = exclude_known(cand, known, keys)
-    return restore_null_safe(fresh, "gk")
+    return drop_known(dedup_keys(candidates, group, aggregates), hub, group)
 
 
 def _finish(rows: DataFrame, load_ts, hub_name: str | None = None) -> DataFrame:

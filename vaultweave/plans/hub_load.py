@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vaultweave.functions.dates import valid_at
 from vaultweave.functions.keys import business_key, composite_key
-from vaultweave.operators.hubs import load_time, new_hub_keys
+from vaultweave.operators.hubs import dedup_keys, drop_known, load_time
 from vaultweave.operators.mappings import (
     expand_routes, key_columns, own_key_targets, read_keyed_source, reference_targets, resolve_source_ids,
 )
@@ -176,13 +176,18 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
     rows = choose_sessions(src, sessions)
     candidates = rows.select(F.explode(F.array_compact(F.array(*items))).alias("c")).select("c.*")
 
-    known = None
+    # Deduplicate once, then match each hub table on its own: a union of the
+    # hubs would hide a hub's bucketing from the join. The dedup shuffle is
+    # shared by all branches.
+    deduped = dedup_keys(candidates, group=("hub", "src_stm_id"))
+    fresh = None
     for hub in sorted({t.hub for t in plan.targets}):
         hub_ids = sorted({t.src_stm_id for t in plan.targets if t.hub == hub})
-        part = (catalog.table(hub).where(F.col("src_stm_id").isin(hub_ids))
-                .select(F.lit(hub).alias("hub"), "bk", "gk", F.col("src_stm_id").cast("bigint")))
-        known = part if known is None else known.unionByName(part)
-    fresh = new_hub_keys(candidates, known, group=("hub", "src_stm_id"))
+        known = catalog.table(hub).where(F.col("src_stm_id").isin(hub_ids)).select(
+            "bk", "gk", F.col("src_stm_id").cast("bigint"))
+        part = drop_known(deduped.where(F.col("hub") == hub).drop("hub"), known, group=("src_stm_id",)) \
+            .withColumn("hub", F.lit(hub))
+        fresh = part if fresh is None else fresh.unionByName(part)
     plan.rows = fresh.select("hub", "bk", "gk", "src_stm_id", load_time(load_ts).alias("upd_dttm"))
     return plan
 
