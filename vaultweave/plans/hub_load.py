@@ -91,10 +91,10 @@ def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame,
     routed = (expand_routes(refs.where(F.col("ref_kind") == "routed"))
               .select(F.lit("routed").alias("kind"), F.col("column_name_stg").alias("column"), "route_no",
                       F.col("tbl_nm").alias("name"), "fld_nm", "vals", F.col("ref_to_hub").alias("hub")))
-    names = direct.select("name").unionByName(routed.select("name")).where(F.col("name").isNotNull()).distinct()
+    references = direct.unionByName(routed, allowMissingColumns=True)
+    names = references.select("name").where(F.col("name").isNotNull()).distinct()
     resolved = resolve_source_ids(names, registry).withColumnRenamed("src_stm_id", "target_src")
-    direct = direct.join(resolved, on="name", how="left")
-    routed = routed.join(resolved, on="name", how="left")
+    references = references.join(resolved, on="name", how="left")
     target = ["src_stm_id", "schema_rdv", "table_name_rdv"]
     current_rules = (rules.where(valid_at(as_of)).groupBy(*target)
                      .agg(F.count(F.lit(1)).alias("n_rules"),
@@ -104,8 +104,7 @@ def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame,
            .join(current_rules, on=target, how="left")
            .select(F.lit("own").alias("kind"), "hub", "table_name_rdv", "key_columns", "n_rules", "rules",
                    F.col("src_stm_id").alias("target_src")))
-    return (keyed.unionByName(direct, allowMissingColumns=True)
-                 .unionByName(routed, allowMissingColumns=True)
+    return (keyed.unionByName(references, allowMissingColumns=True)
                  .unionByName(own, allowMissingColumns=True))
 
 
