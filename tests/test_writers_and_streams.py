@@ -91,3 +91,28 @@ def test_kv_stream_once_per_row(spark, scratch_dir):
     write_batch(docs.where("request_history_gid < 3"), 0, sink, bad)
     assert read_sink(spark, sink, schema).count() == 2
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["not_json"]
+
+
+def test_source_load_into_bucketed_tables(spark, base_dir, scratch_dir):
+    if not base_dir.endswith("sf0.001"):
+        return
+    tables = {}
+    for hub, table in (("rdv.h_cu", "hub_customer"), ("rdv.h_pa", "hub_party"), ("rdv.h_or", "hub_order")):
+        name = f"{table}_bucketed_job"
+        create_hub_store(read_table(spark, base_dir, table), f"{scratch_dir}/{table}", table=name, buckets=4)
+        tables[hub] = name
+    try:
+        def plan(ts):
+            c = Catalog(spark, base_dir)
+            for hub, name in tables.items():
+                c.register(hub, spark.table(name).select("bk", "gk", "src_stm_id", "upd_dttm"))
+            return plan_hub_load(c, 1001, dt.date(2026, 10, 1), ts, keyed_table="sdv_shop.orders")
+
+        expected = plan(TS).rows.count()
+        report = run_hub_load(plan(TS), spark, hub_tables=tables, analyze=True)
+        assert sum(r.inserted for r in report.collect()) == expected
+        spark.catalog.refreshTable(tables["rdv.h_cu"])
+        assert plan(TS).rows.count() == 0
+    finally:
+        for name in tables.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -214,24 +214,31 @@ def load_report(plan: HubLoadPlan, spark, rows: DataFrame | None = None) -> Data
                    .select("hub", "src_stm_id", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted")))
 
 
-def run_hub_load(plan: HubLoadPlan, spark, hub_paths: dict[str, str]) -> DataFrame:
-    """Append the planned rows to each hub store and return the load report.
-
-    The new rows are checkpointed first so that every hub's append and the
-    report see one consistent result even though the appends change the
-    hubs the plan reads.
+def run_hub_load(plan: HubLoadPlan, spark, hub_paths: dict[str, str] | None = None,
+                 hub_tables: dict[str, str] | None = None, analyze: bool = False) -> DataFrame:
+    """Append the planned rows to each hub and return the load report.
+
+    Each hub is given either as a storage path (``hub_paths``) or as a
+    catalog table (``hub_tables``, e.g. one bucketed by ``bk``); with
+    ``analyze`` a table's statistics are refreshed after its append. The new
+    rows are checkpointed first so that every append and the report see one
+    consistent result even though the appends change the hubs the plan
+    reads. A stopped run can simply be run again: keys already appended are
+    skipped by the next plan.
     """
     from vaultweave.sources.hub_store import append_hub
 
+    hub_paths, hub_tables = hub_paths or {}, hub_tables or {}
     if plan.rows is None:
         return load_report(plan, spark)
+    missing = sorted({h for h, _ in plan.target_pairs()} - set(hub_paths) - set(hub_tables))
+    if missing:
+        raise KeyError(f"no storage given for hubs {missing}")
     fixed = cut_lineage(plan.rows)
     counts = []
-    for hub, src_id in plan.target_pairs():
-        if hub not in hub_paths:
-            raise KeyError(f"no storage path for hub {hub}")
     for hub in sorted({h for h, _ in plan.target_pairs()}):
-        n = append_hub(fixed.where(F.col("hub") == hub).drop("hub"), hub_paths[hub])
+        rows = fixed.where(F.col("hub") == hub).drop("hub")
+        n = append_hub(rows, hub_paths.get(hub), table=hub_tables.get(hub), analyze=analyze)
         counts.append((hub, n))
     log.info("hub load of source %s: %s", plan.src_stm_id, counts)
     return load_report(plan, spark, fixed)
