@@ -59,6 +59,17 @@ def test_stream_batch_replay_appends_nothing(spark, scratch_dir):
     assert append_batch(batch, 0, path, "customer_id", 11) == 0
 
 
+def test_stream_batch_into_bucketed_table(spark, scratch_dir):
+    create_hub_store(spark.createDataFrame([("5", "g5", 11, TS)], HUB), f"{scratch_dir}/hub", table="hub_stream_t",
+                     buckets=4)
+    try:
+        batch = spark.createDataFrame([(1, 5, "g5"), (1, 7, "g7")], ORDERS)
+        assert append_batch(batch, 0, None, "customer_id", 11, hub_table="hub_stream_t") == 1
+        assert append_batch(batch, 0, None, "customer_id", 11, hub_table="hub_stream_t") == 0
+    finally:
+        spark.sql("DROP TABLE IF EXISTS hub_stream_t")
+
+
 def test_hub_stream_restarts_from_checkpoint(spark, scratch_dir):
     incoming, hub, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/hub", f"{scratch_dir}/ckpt"
     create_hub_store(spark.createDataFrame([("1", "g1", 11, TS)], HUB), hub)
