@@ -127,3 +127,21 @@ def test_source_load_into_bucketed_tables(spark, base_dir, scratch_dir):
     finally:
         for name in tables.values():
             spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_read_source_and_load_hubs(spark, base_dir, scratch_dir):
+    from vaultweave.plans.hub_load import load_hubs, read_source
+
+    if not base_dir.endswith("sf0.001"):
+        return
+    catalog = Catalog(spark, base_dir)
+    assert "gk_pk" in read_source(catalog, 1001, dt.date(2026, 10, 1)).columns
+    rows = load_hubs(catalog, 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders")
+    assert set(rows.columns) == {"hub", "bk", "gk", "src_stm_id", "upd_dttm"}
+    paths = {}
+    for hub, table in (("rdv.h_cu", "hub_customer"), ("rdv.h_pa", "hub_party"), ("rdv.h_or", "hub_order")):
+        paths[hub] = f"{scratch_dir}/{table}"
+        create_hub_store(read_table(spark, base_dir, table), paths[hub])
+        catalog.register(hub, read_hub(spark, paths[hub]))
+    report = load_hubs(catalog, 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders", hub_paths=paths)
+    assert sum(r.inserted for r in report.collect()) == rows.count()

@@ -242,3 +242,35 @@ def run_hub_load(plan: HubLoadPlan, spark, hub_paths: dict[str, str] | None = No
         counts.append((hub, n))
     log.info("hub load of source %s: %s", plan.src_stm_id, counts)
     return load_report(plan, spark, fixed)
+
+
+def read_source(catalog: Catalog, src_stm_id: int, as_of, keyed_table: str | None = None) -> DataFrame:
+    """The keyed staging table of a source, read with its declared schema.
+
+    It is found from the source's current mappings (schema ``stg_*`` becomes
+    ``sdv_*``); the source must qualify (a current reference or a ``gk_pk``
+    column) and name one table unless ``keyed_table`` picks one.
+    """
+    mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
+    found = read_keyed_source(mapping, catalog.table("information_schema.columns"), as_of).collect()
+    if keyed_table is not None:
+        found = [r for r in found if r["sdv_table"] == keyed_table]
+    keyed = _single(found, f"keyed table of source {src_stm_id}")
+    if keyed is None or not keyed["qualifies"]:
+        raise ValueError(f"source {src_stm_id} has no qualifying keyed table on {as_of}")
+    return catalog.table(keyed["sdv_table"])
+
+
+def load_hubs(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None, keyed_table: str | None = None,
+              hub_paths: dict[str, str] | None = None, hub_tables: dict[str, str] | None = None,
+              analyze: bool = False) -> DataFrame:
+    """Full hub load of one source.
+
+    Without storage it returns the planned new rows ``(hub, bk, gk,
+    src_stm_id, upd_dttm)``; with ``hub_paths`` or ``hub_tables`` it appends
+    them and returns the report of inserted rows per hub partition.
+    """
+    plan = plan_hub_load(catalog, src_stm_id, as_of, load_ts, sessions=sessions, keyed_table=keyed_table)
+    if hub_paths is None and hub_tables is None:
+        return load_rows(plan, catalog.spark)
+    return run_hub_load(plan, catalog.spark, hub_paths, hub_tables, analyze=analyze)
