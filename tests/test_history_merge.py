@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from vaultweave.operators import history as H
 from vaultweave.sources.tables import SCHEMAS

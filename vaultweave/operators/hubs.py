@@ -157,18 +157,18 @@ def load_routed_hubs(src: DataFrame, hub: DataFrame, column: str, routes, load_t
     return _finish(new_hub_keys(cand, known, group=("hub", "src_stm_id")), load_ts)
 
 
-def identity_violations(hub: DataFrame) -> DataFrame:
-    """Hub identities ``(bk, gk, src_stm_id)`` stored more than once."""
-    return (hub.groupBy("bk", "gk", "src_stm_id").agg(F.count(F.lit(1)).alias("n_rows"))
+def identity_violations(hub: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Hub identities ``(bk, gk, src_stm_id)`` stored more than once (null ``gk`` equal)."""
+    return (hub.groupBy(*by, "bk", "gk", "src_stm_id").agg(F.count(F.lit(1)).alias("n_rows"))
                .where(F.col("n_rows") >= 2))
 
 
-def key_collisions(hub: DataFrame) -> DataFrame:
+def key_collisions(hub: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Business keys with more than one surrogate within one source partition.
 
     A null surrogate counts as one value; deduplicating first makes the count
     null-aware without a separate null flag.
     """
-    return (hub.select("src_stm_id", "bk", "gk").distinct()
-               .groupBy("src_stm_id", "bk").agg(F.count(F.lit(1)).alias("n_gk"))
+    return (hub.select(*by, "src_stm_id", "bk", "gk").distinct()
+               .groupBy(*by, "src_stm_id", "bk").agg(F.count(F.lit(1)).alias("n_gk"))
                .where(F.col("n_gk") >= 2))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +65,3 @@ def choose_sessions(df: DataFrame, sessions=None, column: str = "ssn") -> DataFr
     if sessions is None:
         return latest_session(df, column)
     return select_sessions(df, sessions, column)
-
-
-def session_ids(sessions: Iterable) -> list[int]:
-    return parse_session_list(list(sessions))

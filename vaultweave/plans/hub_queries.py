@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.functions.keys import business_key, composite_key
-from vaultweave.operators.hubs import load_own_hub, load_reference_hub, load_routed_hubs, new_hub_keys
+from vaultweave.operators.hubs import (
+    identity_violations, key_collisions, load_own_hub, load_reference_hub, load_routed_hubs, new_hub_keys,
+)
 from vaultweave.operators.mappings import (
     key_columns, resolve_source_ids, resolved_id_map, route_definitions,
 )
@@ -186,18 +188,13 @@ def _all_hubs(spark, base_dir) -> DataFrame:
 
 def hub_identity_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hub identities stored more than once, per hub."""
-    hubs = _all_hubs(spark, base_dir)
-    return (hubs.groupBy("hub", "bk", "gk", "src_stm_id").agg(F.count(F.lit(1)).alias("n_rows"))
-                .where(F.col("n_rows") >= 2)
-                .select("hub", "bk", "gk", "src_stm_id", "n_rows"))
+    return identity_violations(_all_hubs(spark, base_dir), by=("hub",)).select(
+        "hub", "bk", "gk", "src_stm_id", "n_rows")
 
 
 def hub_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Business keys with several surrogates within one hub partition."""
-    hubs = _all_hubs(spark, base_dir)
-    return (hubs.select("hub", "src_stm_id", "bk", "gk").distinct()
-                .groupBy("hub", "src_stm_id", "bk").agg(F.count(F.lit(1)).alias("n_gk"))
-                .where(F.col("n_gk") >= 2))
+    return key_collisions(_all_hubs(spark, base_dir), by=("hub",))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their export names).
