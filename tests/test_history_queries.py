@@ -13,6 +13,7 @@ CASES = [
     (Q.check_single_source, Q.SINGLE_SOURCE_SQL),
     (Q.pending_staged_in_scope, Q.PENDING_FIRST_TABLE_SQL),
     (Q.staged_key_violations, Q.STAGED_VIOLATIONS_SQL),
+    (Q.quarantined_staged_rows, Q.QUARANTINED_STAGED_SQL),
     (Q.classify_mapping_changes, Q.MAPPING_CLASSES_SQL),
     (Q.sync_mappings, Q.NEXT_HISTORY_SQL),
     (Q.sync_mappings_scoped, Q.NEXT_HISTORY_SCOPED_SQL),

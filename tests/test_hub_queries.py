@@ -19,6 +19,7 @@ CASES = [
     (Q.load_hubs_for_source, Q.SOURCE_LOAD_LATEST_SQL),
     (Q.load_hubs_for_source_sessions, Q.SOURCE_LOAD_REPLAY_SQL),
     (Q.hub_load_report, Q.SOURCE_LOAD_REPORT_SQL),
+    (Q.hub_load_report_sessions, Q.REPLAY_LOAD_REPORT_SQL),
     (Q.hub_identity_violations, Q.HUB_IDENTITY_VIOLATIONS_SQL),
     (Q.hub_key_collisions, Q.HUB_KEY_COLLISIONS_SQL),
 ]

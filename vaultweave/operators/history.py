@@ -121,6 +121,21 @@ def staged_key_violations(staged: DataFrame, keys=KEYS) -> DataFrame:
     return nulls.select(*cols).unionByName(dup.select(*cols))
 
 
+def quarantined_rows(staged: DataFrame, keys=KEYS) -> DataFrame:
+    """Staged rows a merge sets aside, each with its reason.
+
+    ``null_key_part`` for rows with a null key column; ``conflicting_duplicate``
+    for the pending rows of complete keys that have two or more distinct
+    pending rows. Repeats are kept.
+    """
+    nulls = staged.where(any_null(keys)).withColumn("reason", F.lit("null_key_part"))
+    pending = staged.where(~any_null(keys) & (F.col("apply_f") == 0))
+    conflicted = (pending.select(*staged.columns).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") >= 2).select(*keys))
+    dup = pending.join(conflicted, on=list(keys), how="left_semi").withColumn("reason", F.lit("conflicting_duplicate"))
+    return nulls.unionByName(dup.select(*staged.columns, "reason"))
+
+
 # ---------------------------------------------------------- history checks
 
 def current_version_counts(history: DataFrame, as_of, keys=KEYS) -> DataFrame:

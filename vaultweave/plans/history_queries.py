@@ -80,6 +80,11 @@ def staged_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.staged_key_violations(_staged(spark, base_dir))
 
 
+def quarantined_staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged mapping rows a merge sets aside, with the reason."""
+    return H.quarantined_rows(_staged(spark, base_dir))
+
+
 def classify_mapping_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of every key of the staged source against the current history."""
     staged = _staged(spark, base_dir)
@@ -246,6 +251,12 @@ STAGED_VIOLATIONS_SQL = (
     "GROUP BY ALL HAVING count(*) >= 2) x JOIN "
     f"(SELECT {_K}, count(*) AS n_rows FROM s2t_staged WHERE apply_f = 0 AND {_NO_NULL_KEY} GROUP BY ALL) p "
     f"ON {_same_key('x', 'p', False)}")
+QUARANTINED_STAGED_SQL = (
+    f"SELECT *, 'null_key_part' AS reason FROM s2t_staged WHERE {_ANY_NULL_KEY} UNION ALL "
+    f"SELECT s.*, 'conflicting_duplicate' FROM s2t_staged s WHERE s.apply_f = 0 AND "
+    f"{_NO_NULL_KEY.replace('schema_stg', 's.schema_stg').replace('table_name_stg', 's.table_name_stg')} "
+    f"AND EXISTS (SELECT 1 FROM (SELECT {_K} FROM (SELECT DISTINCT * FROM s2t_staged WHERE apply_f = 0 "
+    f"AND {_NO_NULL_KEY}) GROUP BY ALL HAVING count(*) >= 2) x WHERE {_same_key('x', 's', False)})")
 MAPPING_CLASSES_SQL = f"WITH {_classes_ctes()} SELECT {_K}, change FROM cls"
 NEXT_HISTORY_SQL = _next_history_sql(False)
 NEXT_HISTORY_SCOPED_SQL = _next_history_sql(True)

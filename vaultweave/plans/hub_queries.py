@@ -178,6 +178,11 @@ def hub_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_report(_source_plan(spark, base_dir), spark)
 
 
+def hub_load_report_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserted row counts per targeted hub partition of the replayed-session load."""
+    return load_report(_source_plan(spark, base_dir, REPLAY_SESSIONS), spark)
+
+
 def _all_hubs(spark, base_dir) -> DataFrame:
     out = None
     for hub, table in HUB_TABLES.items():
@@ -271,11 +276,17 @@ RULE_FILTERED_ORDERS_SQL = f"SELECT * FROM sdv_orders WHERE ssn = {_LATEST} AND
 NEW_ORDER_KEYS_SQL = _order_load_sql(f"ssn = {_LATEST}")
 SOURCE_LOAD_LATEST_SQL = _source_load_sql(f"ssn = {_LATEST}")
 SOURCE_LOAD_REPLAY_SQL = _source_load_sql("ssn IN (45, 46)")
-SOURCE_LOAD_REPORT_SQL = (
-    "SELECT t.hub, CAST(t.src_stm_id AS BIGINT) AS src_stm_id, CAST(count(l.bk) AS BIGINT) AS inserted "
-    "FROM (VALUES ('rdv.h_cu', 1101), ('rdv.h_pa', 1102), ('rdv.h_pa', 1103), ('rdv.h_or', 1001)) "
-    f"AS t(hub, src_stm_id) LEFT JOIN ({SOURCE_LOAD_LATEST_SQL}) l "
-    "ON l.hub = t.hub AND l.src_stm_id = t.src_stm_id GROUP BY t.hub, t.src_stm_id")
+
+
+def _load_report_sql(load_sql: str) -> str:
+    return ("SELECT t.hub, CAST(t.src_stm_id AS BIGINT) AS src_stm_id, CAST(count(l.bk) AS BIGINT) AS inserted "
+            "FROM (VALUES ('rdv.h_cu', 1101), ('rdv.h_pa', 1102), ('rdv.h_pa', 1103), ('rdv.h_or', 1001)) "
+            f"AS t(hub, src_stm_id) LEFT JOIN ({load_sql}) l "
+            "ON l.hub = t.hub AND l.src_stm_id = t.src_stm_id GROUP BY t.hub, t.src_stm_id")
+
+
+SOURCE_LOAD_REPORT_SQL = _load_report_sql(SOURCE_LOAD_LATEST_SQL)
+REPLAY_LOAD_REPORT_SQL = _load_report_sql(SOURCE_LOAD_REPLAY_SQL)
 _ALL_HUBS = ("(SELECT 'rdv.h_cu' AS hub, * FROM hub_customer UNION ALL SELECT 'rdv.h_pa', * FROM hub_party "
              "UNION ALL SELECT 'rdv.h_or', * FROM hub_order)")
 HUB_IDENTITY_VIOLATIONS_SQL = (

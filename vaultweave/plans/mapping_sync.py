@@ -31,7 +31,7 @@ def run_mapping_sync(spark: SparkSession, store_root: str, registry: DataFrame,
     version = history_store.write_version(spark, store_root, {
         "history": result.next_history,
         "staged": result.staged,
-        "quarantine": H.staged_key_violations(staged),
+        "quarantine": H.quarantined_rows(staged),
     })
     history_store.publish(spark, store_root, version)
     log.info("mapping sync of %s published version %d: %s", result.source, version, report)
