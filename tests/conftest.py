@@ -24,6 +24,7 @@ def spark():
         builder = builder.config(key, value)
     session = (builder.config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="vaultweave-warehouse-"))
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a local scratch folder is shared by all tasks.
