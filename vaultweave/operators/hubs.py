@@ -2,9 +2,11 @@
 
 A hub row's identity is ``(bk, gk, src_stm_id)``. Candidate keys are
 deduplicated with a partial (map-side) aggregate, so a hot business key of a
-skewed source collapses before the shuffle, and then anti-joined with the
-hub's partitions of the target source ids. ``gk`` matches null-safely: a null
-surrogate equals another null surrogate, so a rerun never re-inserts it.
+skewed source collapses before the shuffle, and then matched with the hub's
+partitions of the target source ids by a join keyed on ``bk``, with the
+source id and ``gk`` compared after it; keys with a match are dropped. ``gk``
+matches null-safely: a null surrogate equals another null surrogate, so a
+rerun never re-inserts it.
 """
 
 from __future__ import annotations

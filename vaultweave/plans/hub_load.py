@@ -11,11 +11,12 @@ The current mappings of the source decide the loads:
   target's current row rule, under the source's own id.
 
 All metadata is resolved (and every referenced name checked) before any row
-is read or written. The keyed table is then scanned once: each row yields an
-array of candidate ``(hub, src_stm_id, bk, gk)`` structs that is exploded,
-deduplicated with a map-side partial aggregate and anti-joined with the
-targeted hub partitions. Writes go hub by hub from a checkpointed result, so
-a stopped run can simply be rerun: the anti join skips what is already there.
+is read or written. Each row of the batch yields an array of candidate
+``(hub, src_stm_id, bk, gk)`` structs that is exploded and deduplicated with
+a map-side partial aggregate; each target hub then drops the keys it already
+holds through a ``bk``-keyed join (see :mod:`vaultweave.operators.hubs`).
+Writes go hub by hub from a checkpointed result, so a stopped run can simply
+be rerun: keys already appended are recognised and skipped.
 """
 
 from __future__ import annotations

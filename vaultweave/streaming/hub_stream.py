@@ -1,8 +1,8 @@
 """Streaming hub load: each micro-batch appends its unseen keys to the hub.
 
 The keyed source is read as a file stream with its declared schema. Every
-micro-batch deduplicates its candidate keys, anti-joins them with the hub as
-it stands (including what earlier batches appended) and appends the rest.
+micro-batch deduplicates its candidate keys, drops those the hub holds as it
+stands (including what earlier batches appended) and appends the rest.
 Progress lives in the query's checkpoint. A batch replayed after a failure
 finds its keys already in the hub and appends nothing, and Spark's commit
 protocol makes each append all-or-nothing, so restarts neither duplicate nor
