@@ -145,3 +145,17 @@ def test_read_source_and_load_hubs(spark, base_dir, scratch_dir):
         catalog.register(hub, read_hub(spark, paths[hub]))
     report = load_hubs(catalog, 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders", hub_paths=paths)
     assert sum(r.inserted for r in report.collect()) == rows.count()
+
+
+def test_two_keyed_tables_need_an_explicit_choice(spark, data_root):
+    import pytest
+
+    from vaultweave.plans.hub_load import load_hubs
+
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        return
+    with pytest.raises(ValueError, match="keyed table of source 1001"):
+        load_hubs(Catalog(spark, odd), 1001, dt.date(2026, 10, 1), TS)
+    rows = load_hubs(Catalog(spark, odd), 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders")
+    assert set(rows.columns) == {"hub", "bk", "gk", "src_stm_id", "upd_dttm"}
