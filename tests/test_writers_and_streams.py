@@ -39,7 +39,7 @@ def test_stopped_source_load_resumes_without_duplicates(spark, base_dir, scratch
         c = Catalog(spark, base_dir)
         for hub, p in paths.items():
             c.register(hub, read_hub(spark, p))
-        return plan_hub_load(c, 1001, dt.date(2026, 10, 1), ts, keyed_table="sdv_shop.orders")
+        return plan_hub_load(c, 1001, dt.date(2026, 10, 1), ts, keyed_table="sdv_shop.orders", materialize=True)
 
     full = {(r.hub, r.src_stm_id, r.bk, r.gk) for r in plan(TS).rows.collect()}
     first = plan(TS)

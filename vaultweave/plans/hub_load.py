@@ -110,13 +110,16 @@ def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame,
 
 
 def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
-                  keyed_table: str | None = None) -> HubLoadPlan:
+                  keyed_table: str | None = None, materialize: bool = False) -> HubLoadPlan:
     """Resolve the loads of one source and build the DataFrame of new hub rows.
 
     The keyed table is found from the source's current mappings; when they
     name several staging tables the load fails unless ``keyed_table`` says
     which of them to read. Every referenced source name must resolve to
-    exactly one registry id before any row is read.
+    exactly one registry id before any row is read. With ``materialize`` the
+    deduplicated candidates are checkpointed once, so a job that writes reads
+    and deduplicates the batch once however many hubs it feeds (the lazy
+    plan re-reads the pruned batch per hub).
     """
     spark = catalog.spark
     mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
@@ -180,6 +183,8 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
     # hubs would hide a hub's bucketing from the join. The dedup shuffle is
     # shared by all branches.
     deduped = dedup_keys(candidates, group=("hub", "src_stm_id"))
+    if materialize:
+        deduped = cut_lineage(deduped)
     fresh = None
     for hub in sorted({t.hub for t in plan.targets}):
         hub_ids = sorted({t.src_stm_id for t in plan.targets if t.hub == hub})
@@ -271,7 +276,9 @@ def load_hubs(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
     src_stm_id, upd_dttm)``; with ``hub_paths`` or ``hub_tables`` it appends
     them and returns the report of inserted rows per hub partition.
     """
-    plan = plan_hub_load(catalog, src_stm_id, as_of, load_ts, sessions=sessions, keyed_table=keyed_table)
-    if hub_paths is None and hub_tables is None:
+    writes = hub_paths is not None or hub_tables is not None
+    plan = plan_hub_load(catalog, src_stm_id, as_of, load_ts, sessions=sessions, keyed_table=keyed_table,
+                         materialize=writes)
+    if not writes:
         return load_rows(plan, catalog.spark)
     return run_hub_load(plan, catalog.spark, hub_paths, hub_tables, analyze=analyze)
