@@ -43,3 +43,22 @@ def test_merge_adds_no_overlap_and_is_a_fixed_point(spark, base_dir):
     key = lambda df: sorted(map(str, df.collect()))
     assert key(again.next_history) == key(result.next_history)
     assert again.report.first().inserted == 0 and again.report.first().updated == 0
+
+
+def test_source_load_does_not_depend_on_session_split(spark, base_dir):
+    from vaultweave.plans.hub_load import load_hubs
+    from vaultweave.sources.tables import HUB_TABLES, Catalog
+
+    def load(sessions, extra=None):
+        catalog = Catalog(spark, base_dir)
+        if extra is not None:
+            for hub, table in HUB_TABLES.items():
+                added = extra.where(F.col("hub") == hub).drop("hub")
+                catalog.register(hub, read_table(spark, base_dir, table).unionByName(added))
+        return load_hubs(catalog, 1001, AS_OF, TS, sessions=sessions, keyed_table="sdv_shop.orders")
+
+    ids = lambda df: {(r.hub, r.src_stm_id, r.bk, r.gk) for r in df.collect()}
+    together = ids(load("[45, 46]"))
+    first = load("[45]")
+    second = load("[46]", extra=first)
+    assert together == ids(first) | ids(second)
