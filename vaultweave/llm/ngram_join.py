@@ -88,7 +88,7 @@ def _links(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         keys, blocks = table.column("key").to_numpy(), table.column("block").to_numpy()
         sets = [s for texts in chunks(table.column("text")) for s in gram_sets(texts)]
-        order = np.argsort(blocks, kind="stable")
+        order = np.lexsort((keys, blocks))
         edges = []
         for own in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
             if len(own) > 1:
@@ -120,7 +120,7 @@ def _compared(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     # Small blocks share a task's call: a call for each would cost more than the comparison.
     groups = max(1, members.count() // (2 * SLICE))
     group = F.when(F.col("cell") == 0, F.pmod(F.xxhash64("block"), F.lit(groups))).otherwise(F.xxhash64("block", "cell"))
-    return (texts.join(members, "key").select("key", "block", "text", group.alias("group"), "cell")
+    return (texts.join(small(members, 1_000_000), "key").select("key", "block", "text", group.alias("group"), "cell")
             .groupBy("group", "cell").applyInArrow(_links(percent), "a long, b long"))
 
 
@@ -146,8 +146,10 @@ def link_similar(docs: DataFrame, percent: int = 75, key: str = "doc_id", column
         F.min("key").alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands")))
     entries = sets.select(F.col("first").alias("key"), F.explode("bands").alias("band"))
     heads = entries.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last").drop("last")
-    near = entries.join(heads, "band").where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b"))
-    blocks = cut_lineage(connected_components(near.distinct()).select(F.col("node").alias("key"), F.col("component").alias("block")))
+    # All heads of a document, at most one a band, are of its block: so link them to the smallest, not to the document.
+    near = entries.join(heads, "band").groupBy("key").agg(F.collect_set("head").alias("heads"))
+    near = near.select(F.array_min("heads").alias("b"), F.explode(F.array_union("heads", F.array("key"))).alias("a")).where("a != b")
+    blocks = cut_lineage(connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("block")))
 
     placed = cut_lineage(_slices(blocks))
     whole = placed.where("slices is null").select("key", "block", F.lit(0).alias("cell"))
