@@ -51,7 +51,10 @@ class ChatTemplate:
 
     def _places(self, between: str) -> str:
         """Pattern for what stands between a control string's first character and its rest."""
-        return "|".join(rf"(?<={re.escape(c[0])}){between}(?=\\*{re.escape(c[1:])})" for c in self.controls())
+        rests: dict[str, list[str]] = {}
+        for control in self.controls():
+            rests.setdefault(control[0], []).append(re.escape(control[1:]))
+        return "|".join(rf"(?<={re.escape(head)}){between}(?=\\*(?:{'|'.join(own)}))" for head, own in rests.items())
 
     def escape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._places(""), r"\\")
