@@ -39,5 +39,5 @@ def test_matches_reference_sql(spark, base_dir, query, sql):
     if query in NEEDS_SINGLE_SOURCE and not _single_source(base_dir):
         with pytest.raises(ValueError, match="too many sources|source is null"):
             query(spark, base_dir).collect()
-        return
+        pytest.skip("this data has nothing for it")
     assert_same_rows(query(spark, base_dir), sql, base_dir)

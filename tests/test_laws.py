@@ -1,5 +1,6 @@
 """Laws of the loaders, checked on the exported tables."""
 
+import pytest
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def test_sessions_together_equal_sessions_one_by_one(spark, base_dir):
 def test_merge_adds_no_overlap_and_is_a_fixed_point(spark, base_dir):
     staged = read_table(spark, base_dir, "s2t_staged")
     if H.check_single_source(staged).first().status != "ok":
-        return
+        pytest.skip("this data has nothing for it")
     history = read_table(spark, base_dir, "s2t_mapping")
     registry = read_table(spark, base_dir, "src_registry")
     result = H.merge_history(history, staged, registry, AS_OF)

@@ -27,8 +27,8 @@ def test_hub_load_prunes_and_dedups_before_shuffling(spark, data_root, no_broadc
     assert "PushedFilters: [IsNotNull(ssn), EqualTo(ssn," in plan
     assert "EqualTo(src_stm_id,1101)" in plan
     assert "ReadSchema: struct<ssn:int,customer_id:bigint,gk_customer_id:string>" in plan
-    # batch: dedup shuffle + move to the bk partitioning; hub: one shuffle by bk
-    assert plan.count("Exchange hashpartitioning") == 3
+    # Keys: deduplicated, moved to the hub's (bk, gk), then to bk for its rows without a surrogate. Hub: each part once.
+    assert plan.count("Exchange hashpartitioning") == 5
     assert "LeftAnti" not in plan and "SortMergeJoin [bk" in plan
     # a partial aggregate runs between the scan and the dedup shuffle (map-side combine)
     dedup = re.search(r"Exchange hashpartitioning\(bk#\d+, gk_v", plan).start()
@@ -48,7 +48,8 @@ def test_bucketed_hub_is_not_shuffled(spark, data_root, scratch_dir, no_broadcas
         rows = load_reference_hub(read_table(spark, base, "sdv_orders"), hub, "customer_id", 1101, "2026-10-01")
         plan = plan_of(rows)
         assert "Bucketed: true" in plan
-        assert plan.count("Exchange hashpartitioning") == 2
+        # One fewer than for a plain hub: its rows stay where they are.
+        assert plan.count("Exchange hashpartitioning") == 4
         plain = load_reference_hub(read_table(spark, base, "sdv_orders"), read_table(spark, base, "hub_customer"),
                                    "customer_id", 1101, "2026-10-01")
         assert sorted(map(str, rows.collect())) == sorted(map(str, plain.collect()))
@@ -56,11 +57,11 @@ def test_bucketed_hub_is_not_shuffled(spark, data_root, scratch_dir, no_broadcas
         spark.sql("DROP TABLE IF EXISTS hub_bucketed_test")
 
 
-def test_source_load_reads_batch_once_per_hub(spark, data_root, no_broadcast):
+def test_source_load_matches_stored_keys(spark, data_root, no_broadcast):
     plan = plan_of(hub_queries.load_hubs_for_source(spark, f"{data_root}/sf0.001"))
-    # one pruned read of the batch and one bk-keyed match per target hub
-    assert plan.count("sdv_orders.parquet") == 3
-    assert plan.count("SortMergeJoin [bk") == 3
+    # The batch has been read and its keys stored before the three hubs are matched.
+    assert "sdv_orders.parquet" not in plan
+    assert plan.count("SortMergeJoin [bk") == 6
 
 
 @pytest.mark.parametrize("query", [hub_queries.load_hubs_for_source, history_queries.sync_mappings,

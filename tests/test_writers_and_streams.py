@@ -1,3 +1,4 @@
+import pytest
 import datetime as dt
 import os
 
@@ -29,7 +30,7 @@ def test_append_partitions_and_rerun(spark, scratch_dir):
 
 def test_stopped_source_load_resumes_without_duplicates(spark, base_dir, scratch_dir):
     if not base_dir.endswith("sf0.001"):
-        return
+        pytest.skip("this data has nothing for it")
     paths = {}
     for hub, table in (("rdv.h_cu", "hub_customer"), ("rdv.h_pa", "hub_party"), ("rdv.h_or", "hub_order")):
         paths[hub] = f"{scratch_dir}/{table}"
@@ -39,7 +40,7 @@ def test_stopped_source_load_resumes_without_duplicates(spark, base_dir, scratch
         c = Catalog(spark, base_dir)
         for hub, p in paths.items():
             c.register(hub, read_hub(spark, p))
-        return plan_hub_load(c, 1001, dt.date(2026, 10, 1), ts, keyed_table="sdv_shop.orders", materialize=True)
+        return plan_hub_load(c, 1001, dt.date(2026, 10, 1), ts, keyed_table="sdv_shop.orders")
 
     full = {(r.hub, r.src_stm_id, r.bk, r.gk) for r in plan(TS).rows.collect()}
     first = plan(TS)
@@ -99,14 +100,15 @@ def test_kv_stream_once_per_row(spark, scratch_dir):
     schema = "request_history_gid BIGINT, object_ref_id BIGINT, properties STRING, jkey STRING, jvalue STRING"
     assert sorted((r.jkey, r.jvalue) for r in read_sink(spark, sink, schema).collect()) == [("a", "x"), ("b", None)]
     # A replayed batch rewrites its own folder instead of adding rows.
-    write_batch(docs.where("request_history_gid < 3"), 0, sink, bad)
+    [query_id] = {r.query_id for r in spark.read.parquet(sink).select("query_id").collect()}
+    write_batch(docs.where("request_history_gid < 3"), 0, sink, bad, query_id=query_id)
     assert read_sink(spark, sink, schema).count() == 2
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["not_json"]
 
 
 def test_source_load_into_bucketed_tables(spark, base_dir, scratch_dir):
     if not base_dir.endswith("sf0.001"):
-        return
+        pytest.skip("this data has nothing for it")
     tables = {}
     for hub, table in (("rdv.h_cu", "hub_customer"), ("rdv.h_pa", "hub_party"), ("rdv.h_or", "hub_order")):
         name = f"{table}_bucketed_job"
@@ -133,7 +135,7 @@ def test_read_source_and_load_hubs(spark, base_dir, scratch_dir):
     from vaultweave.plans.hub_load import load_hubs, read_source
 
     if not base_dir.endswith("sf0.001"):
-        return
+        pytest.skip("this data has nothing for it")
     catalog = Catalog(spark, base_dir)
     assert "gk_pk" in read_source(catalog, 1001, dt.date(2026, 10, 1)).columns
     rows = load_hubs(catalog, 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders")
@@ -154,7 +156,7 @@ def test_two_keyed_tables_need_an_explicit_choice(spark, data_root):
 
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
-        return
+        pytest.skip("this data has nothing for it")
     with pytest.raises(ValueError, match="keyed table of source 1001"):
         load_hubs(Catalog(spark, odd), 1001, dt.date(2026, 10, 1), TS)
     rows = load_hubs(Catalog(spark, odd), 1001, dt.date(2026, 10, 1), TS, keyed_table="sdv_shop.orders")

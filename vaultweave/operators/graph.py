@@ -35,30 +35,27 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
         F.col("_src").isNotNull() & F.col("_dst").isNotNull()).distinct()
 
 
-def _stats(d: DataFrame) -> tuple:
-    row = d.agg(F.count(F.lit(1)).alias("n"), F.sum("hops").alias("s")).first()
-    return row["n"], row["s"]
-
-
-def role_closure(e: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def role_closure(e: DataFrame) -> DataFrame:
     """``(start, node, hops)``: least hops between roles (nodes that are edge targets)."""
     roles = e.select(F.col("_dst").alias("_src")).distinct()
-    d = cut_lineage(e.join(roles, on="_src", how="left_semi")
-                    .select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
-    before = _stats(d)
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        a, b = d.alias("a"), d.alias("b")
-        longer = a.join(b, F.col("a.node") == F.col("b.start")).select(
-            F.col("a.start").alias("start"), F.col("b.node").alias("node"),
-            (F.col("a.hops") + F.col("b.hops")).alias("hops"))
-        d = cut_lineage(d.unionByName(longer).groupBy("start", "node").agg(F.min("hops").alias("hops")))
-        after = _stats(d)
-        if after == before:
-            break
-        before = after
-    return d
+    known = cut_lineage(e.join(roles, on="_src", how="left_semi")
+                        .select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
+    changed = known
+    while not changed.isEmpty():
+        # Only pairs that the last round found or shortened can lead to something new.
+        longer = _longer(changed, known).unionByName(_longer(known, changed))
+        improved = cut_lineage(known.unionByName(longer).groupBy("start", "node").agg(F.min("hops").alias("hops")))
+        changed = cut_lineage(improved.join(known, on=["start", "node", "hops"], how="left_anti"))
+        known = improved
+    return known
+
+
+def _longer(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Paths of ``a`` continued by paths of ``b``, the shortest for each pair."""
+    a, b = a.alias("a"), b.alias("b")
+    return (a.join(b, F.col("a.node") == F.col("b.start"))
+            .select(F.col("a.start").alias("start"), F.col("b.node").alias("node"), (F.col("a.hops") + F.col("b.hops")).alias("hops"))
+            .groupBy("start", "node").agg(F.min("hops").alias("hops")))
 
 
 def _attach(e: DataFrame, closure: DataFrame) -> DataFrame:
@@ -80,13 +77,22 @@ def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid
 
 
 def reachable(edges: DataFrame, seeds: Iterable[int], src: str = "member", dst: str = "roleid") -> DataFrame:
-    """``(node, hops)`` of every node reachable from the seeds, seeds at 0."""
+    """``(node, hops)`` of every node reachable from the seeds, seeds at 0.
+
+    Walks outward: each step takes the edges of the nodes found last and keeps
+    the nodes not met before, so only what the seeds reach is ever touched.
+    """
     spark = edges.sparkSession
-    seed_ids = sorted({int(s) for s in seeds})
     e = cut_lineage(_edges(edges, src, dst))
-    from_seeds = _attach(e.where(F.col("_src").isin(seed_ids)), role_closure(e)).select("node", "hops")
-    zero = spark.createDataFrame([(s, 0) for s in seed_ids], "node bigint, hops int")
-    return zero.unionByName(from_seeds).groupBy("node").agg(F.min("hops").cast("int").alias("hops"))
+    found = last = spark.createDataFrame([(s, 0) for s in sorted({int(s) for s in seeds})], "node bigint, hops int")
+    hops = 0
+    while not last.isEmpty():
+        hops += 1
+        next_nodes = (e.join(last.select(F.col("node").alias("_src")), on="_src", how="left_semi")
+                      .select(F.col("_dst").cast("bigint").alias("node")).distinct())
+        last = cut_lineage(next_nodes.join(found, on="node", how="left_anti").withColumn("hops", F.lit(hops)))
+        found = found.unionByName(last)
+    return found
 
 
 def owned_objects(objects: DataFrame, roles: DataFrame, owner: str, role_col: str = "node") -> DataFrame:

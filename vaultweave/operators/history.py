@@ -136,6 +136,17 @@ def quarantined_rows(staged: DataFrame, keys=KEYS) -> DataFrame:
     return nulls.unionByName(dup.select(*staged.columns, "reason"))
 
 
+def backdated_conflicts(history: DataFrame, staged: DataFrame, as_of, keys=KEYS) -> DataFrame:
+    """Pending keys whose history already has versions that start after ``as_of``.
+
+    A merge of that date would put its version beneath a later one.
+    """
+    pending = staged.where(~any_null(keys) & (F.col("apply_f") == 0)).select(*keys).distinct()
+    later = history.where(~any_null(keys)).groupBy(*keys).agg(
+        F.max("eff_dt").alias("latest_eff_dt"), F.count_if(F.col("eff_dt") > F.lit(as_date(as_of))).alias("n_later"))
+    return later.where(F.col("n_later") > 0).join(pending, on=list(keys), how="left_semi")
+
+
 # ---------------------------------------------------------- history checks
 
 def current_version_counts(history: DataFrame, as_of, keys=KEYS) -> DataFrame:
@@ -368,14 +379,21 @@ def mark_applied(staged: DataFrame, classified: DataFrame, keys=KEYS) -> DataFra
 
 
 def close_missing(history: DataFrame, staged: DataFrame, as_of, scope: str | None = None,
-                  keys=KEYS) -> DataFrame:
+                  keys=KEYS, source: str | None = None) -> DataFrame:
     """Current in-scope rows whose key has no staged row at all, closed at ``as_of - 1``.
 
+    Only rows of ``source`` can be missing: by default the scope's schema, or
+    else the one source of the snapshot. An empty snapshot is an error, as it
+    would close everything.
+
     A staged row counts whether pending or applied; a null key part matches
     nothing.
     """
     day = as_date(as_of)
-    current = history.where(valid_at(day) & in_scope(scope))
+    if staged.isEmpty():
+        raise ValueError("the staged snapshot is empty")
+    source = source or (parse_scope(scope)[0] if scope else require_single_source(staged))
+    current = history.where(valid_at(day) & in_scope(scope) & (F.col("schema_stg") == source))
     present = staged.where(~any_null(keys)).select(*keys).distinct()
     gone = current.join(present, on=list(keys), how="left_anti")
     return gone.select(*[F.lit(close_date(day)).alias(n) if n == "end_dt" else F.col(n) for n in history.columns])

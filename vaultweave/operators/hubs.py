@@ -3,9 +3,8 @@
 A hub row's identity is ``(bk, gk, src_stm_id)``. Candidate keys are
 deduplicated with a partial (map-side) aggregate, so a hot business key of a
 skewed source collapses before the shuffle, and then matched with the hub's
-partitions of the target source ids by a join keyed on ``bk``, with the
-source id and ``gk`` compared after it; keys with a match are dropped. ``gk``
-matches null-safely: a null surrogate equals another null surrogate, so a
+partitions of the target source ids by a join on ``bk`` and ``gk``; keys with a
+match are dropped. A null surrogate equals another null surrogate, so a
 rerun never re-inserts it.
 """
 
@@ -37,12 +36,6 @@ def reference_candidates(df: DataFrame, column: str, gk_column: str | None = Non
     return df.select(business_key(column, df).alias("bk"), F.col(gk).cast("string").alias("gk"))
 
 
-def distinct_keys(candidates: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """One row per ``(group..., bk, gk)``, null ``gk`` equal to null ``gk``."""
-    keyed = null_safe_key_columns(candidates.select(*group, "bk", "gk"), "gk")
-    return restore_null_safe(keyed.distinct(), "gk")
-
-
 def dedup_keys(candidates: DataFrame, group: Sequence[str] = (), aggregates: Sequence[Column] = ()) -> DataFrame:
     """Distinct ``(group..., bk, gk)`` candidates in null-safe key form.
 
@@ -60,21 +53,26 @@ def dedup_keys(candidates: DataFrame, group: Sequence[str] = (), aggregates: Seq
 def drop_known(deduped: DataFrame, hub: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Deduplicated candidates with no hub row equal on ``group``, ``bk`` and ``gk``.
 
-    The join is keyed on ``bk`` alone; group columns and the surrogate
-    (null-safe) are compared after it, within the same ``bk`` partitioning,
-    so a hub stored bucketed by ``bk`` is read in place and only the
-    deduplicated candidates are shuffled. Returns rows with ``gk`` restored.
+    The join is keyed on ``bk`` and ``gk``, so a business key with many
+    surrogates costs no more than as many business keys, and a hub stored
+    bucketed by both is read in place. Group columns are compared within the
+    join. Hub rows without a surrogate, one per business key at most once
+    deduplicated, are matched on their own. Returns rows with ``gk`` restored.
     """
-    keys = [*group, "bk", "gk_v", "gk_n"]
-    carried = [c for c in deduped.columns if c not in keys]
-    known = null_safe_key_columns(hub.select(*group, "bk", "gk"), "gk")
-    known = known.select("bk", *[F.col(c).alias(f"_hub_{c}") for c in [*group, "gk_v", "gk_n"]])
-    same = F.lit(True)
-    for c in [*group, "gk_v", "gk_n"]:
-        same = same & (F.col(c) == F.col(f"_hub_{c}"))
-    checked = (deduped.join(known, on="bk", how="left")
-               .groupBy(*keys, *carried).agg(F.max(F.coalesce(same, F.lit(False))).alias("_known")))
-    return restore_null_safe(checked.where(~F.col("_known")).drop("_known"), "gk")
+    rows = restore_null_safe(deduped, "gk")
+    known = hub.select(*[F.col(c).alias(f"_hub_{c}") for c in [*group, "bk", "gk"]])
+
+    def unknown(rows: DataFrame, known: DataFrame, match: Column, mark: str) -> DataFrame:
+        for c in group:
+            # Within coalesce, so that the planner takes no further join key from it and the hub's buckets still fit.
+            match = match & F.coalesce(F.col(c) == F.col(f"_hub_{c}"), F.lit(False))
+        joined = rows.join(known.withColumn(mark, F.lit(True)), match, "left")
+        return joined.where(F.col(mark).isNull()).select(*rows.columns)
+
+    same_bk = F.col("bk") == F.col("_hub_bk")
+    rows = unknown(rows, known.where(F.col("_hub_gk").isNotNull()), same_bk & (F.col("gk") == F.col("_hub_gk")), "_known")
+    without = known.where(F.col("_hub_gk").isNull()).drop("_hub_gk").distinct()
+    return unknown(rows, without, same_bk & F.col("gk").isNull(), "_known")
 
 
 def new_hub_keys(candidates: DataFrame, hub: DataFrame, group: Sequence[str] = ("src_stm_id",),
@@ -133,12 +131,13 @@ def load_own_hub(src: DataFrame, hub: DataFrame, key_columns: Sequence[str], src
     return _finish(fresh, load_ts, hub_name)
 
 
-def load_routed_hubs(src: DataFrame, hub: DataFrame, column: str, routes, load_ts,
+def load_routed_hubs(src: DataFrame, hub: DataFrame | dict[str, DataFrame], column: str, routes, load_ts,
                      sessions=None, gk_column: str | None = None) -> DataFrame:
     """New hub rows of a polymorphic reference.
 
     ``routes`` are :class:`vaultweave.operators.routes.Route` objects with a
-    resolved ``src_stm_id``; ``hub`` holds the rows of the routes' hub table. Each row feeds every route whose discriminator
+    resolved ``src_stm_id``; ``hub`` holds the rows of the routes' hub table, or
+    is a dict of such frames by hub name for routes to several. Each row feeds every route whose discriminator
     values contain it (routes may overlap); each route's keys are matched
     against the hub under that route's source id.
     """
@@ -153,7 +152,8 @@ def load_routed_hubs(src: DataFrame, hub: DataFrame, column: str, routes, load_t
     known = None
     for hub_name in sorted({r.ref_to_hub for r in routes}):
         ids = sorted({r.src_stm_id for r in routes if r.ref_to_hub == hub_name})
-        part = hub.where(F.col("src_stm_id").isin(ids)).select(
+        stored = hub[hub_name] if isinstance(hub, dict) else hub
+        part = stored.where(F.col("src_stm_id").isin(ids)).select(
             F.lit(hub_name).alias("hub"), "bk", "gk", "src_stm_id")
         known = part if known is None else known.unionByName(part)
     return _finish(new_hub_keys(cand, known, group=("hub", "src_stm_id")), load_ts)

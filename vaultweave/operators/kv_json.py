@@ -21,8 +21,28 @@ REASON_NO_LIST = "no_value_list"
 REASON_NOT_ARRAY = "value_list_not_array"
 
 
+#: Above this many bytes, text that does not parse may be valid but too large for a VARIANT.
+LARGEST_DOCUMENT = 64 << 20
+
+
 def _parsed(column: str) -> Column:
-    return F.expr(f"try_parse_json(`{column}`)")
+    """The text as ``VARIANT``, or null if it is not one JSON value.
+
+    Strings may have any length. Of repeated field names the last counts. The
+    text is parsed as the first of two elements, so anything after its value
+    shows. A document too large to hold raises an error instead of passing for
+    invalid.
+    """
+    text = F.col(column)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", {"maxStringLen": str(2**31 - 1)})
+    items = F.try_variant_get(pair, "$", "array<variant>")
+    value = F.when(F.size(items) == 2, F.try_variant_get(pair, "$[0]", "variant"))
+    too_large = F.raise_error(F.concat(F.lit("JSON document too large to parse: "), F.octet_length(text).cast("string"), F.lit(" bytes")))
+    return F.coalesce(value, F.when(F.octet_length(text) > LARGEST_DOCUMENT, too_large))
+
+
+def _allow_repeated_fields(df: DataFrame) -> None:
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _field(variant: Column, name: str) -> Column:
@@ -50,6 +70,7 @@ def document_reason(column: str, path: str = LIST_FIELD) -> Column:
 
 def invalid_documents(df: DataFrame, column: str, keep=(), path: str = LIST_FIELD) -> DataFrame:
     """Rows whose document is not a key/value list, with the reason."""
+    _allow_repeated_fields(df)
     return (df.select(*keep, document_reason(column, path).alias("reason"))
               .where(F.col("reason").isNotNull()))
 
@@ -62,6 +83,7 @@ def explode_kv(df: DataFrame, column: str, path: str = LIST_FIELD,
     gives null key and value. Null, invalid or list-less documents and empty
     lists give no rows (see :func:`invalid_documents`).
     """
+    _allow_repeated_fields(df)
     items = _as_array(_field(_parsed(column), path))
     exploded = df.select("*", F.posexplode(items).alias("_pos", "_el"))
     return (exploded.select(*df.columns, _as_text(F.col("_el"), "$.key").alias(key_col),
@@ -77,7 +99,8 @@ def explode_nested_kv(flat: DataFrame, key: str = "message", key_col: str = "jke
     text); each element gives a row. Values of other keys are never parsed.
     """
     chosen = flat.where(F.col(key_col) == F.lit(key))
-    items = _as_array(F.expr(f"try_parse_json(`{value_col}`)"))
+    _allow_repeated_fields(flat)
+    items = _as_array(_parsed(value_col))
     exploded = chosen.select("*", F.posexplode(items).alias("_pos", "_el"))
     return exploded.select(*flat.columns, _as_text(F.col("_el"), "$.key").alias(out_key),
                            _as_text(F.col("_el"), "$.value").alias(out_value))
@@ -87,7 +110,8 @@ def invalid_nested(flat: DataFrame, key: str = "message", keep=("request_history
                    key_col: str = "jkey", value_col: str = "jvalue") -> DataFrame:
     """``key`` entries whose value is null, not JSON or not an array."""
     chosen = flat.where(F.col(key_col) == F.lit(key))
-    parsed = F.expr(f"try_parse_json(`{value_col}`)")
+    _allow_repeated_fields(flat)
+    parsed = _parsed(value_col)
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
                .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
                .when(_as_array(parsed).isNull(), F.lit("not_array")))
@@ -104,16 +128,23 @@ def search_kv(flat: DataFrame, pattern: str = "%ANSWER%", key_col: str = "jkey",
                 .withColumn(length_col, F.length(value_col).cast("int")))
 
 
+def records_or_error(text: Column, schema: str) -> Column:
+    """``from_json``, failing on text that does not parse instead of giving null."""
+    failed = F.raise_error(F.concat(F.lit("malformed JSON list: "), F.substring(text, 1, 200)))
+    return F.coalesce(F.from_json(text, schema), F.when(text.isNotNull(), failed))
+
+
 def json_records(df: DataFrame, column: str, schema: str, keep=()) -> DataFrame:
     """Expand a JSON array of objects into typed rows.
 
     Fields are read as text and cast afterwards, so a quoted number such as
     ``"5"`` converts; missing fields are null and extra fields are ignored.
+    Null text gives no rows; text that is not such an array is an error.
     """
     from pyspark.sql.types import StructType
 
     target = StructType.fromDDL(schema)
     as_text = ", ".join(f"`{f.name}`: string" for f in target.fields)
-    rows = df.select(*keep, F.inline(F.from_json(F.col(column), f"array<struct<{as_text}>>")))
+    rows = df.select(*keep, F.inline(records_or_error(F.col(column), f"array<struct<{as_text}>>")))
     return rows.select(*keep, *[F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
                                 for f in target.fields])

@@ -12,6 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave.operators.kv_json import records_or_error
+
 ROUTE_SCHEMA = "array<struct<tbl_nm:string, fld_nm:string, val:string, ref_to_hub:string>>"
 
 
@@ -37,11 +39,12 @@ def expand_routes(refs: DataFrame, ref_col: str = "ref_to_stg",
                   keys: tuple[str, ...] = ("src_stm_id", "table_name_stg", "column_name_stg")) -> DataFrame:
     """One row per route of each routed reference; ``route_no`` is 1-based.
 
-    Identical references give their routes once. Fields absent from a route
+    Identical references give their routes once; a list that does not parse is
+    an error, as leaving it out would load too little. Fields absent from a route
     are null.
     """
     parsed = (refs.select(*keys, F.trim(F.col(ref_col)).alias("_ref")).distinct()
-                  .select(*keys, F.from_json("_ref", ROUTE_SCHEMA).alias("_routes")))
+                  .select(*keys, records_or_error(F.when(F.col("_ref").startswith("["), F.col("_ref")), ROUTE_SCHEMA).alias("_routes")))
     return (parsed.select(*keys, F.posexplode("_routes").alias("_pos", "_r"))
                   .select(*keys, (F.col("_pos") + 1).cast("int").alias("route_no"),
                           F.col("_r.tbl_nm").alias("tbl_nm"), F.col("_r.fld_nm").alias("fld_nm"),

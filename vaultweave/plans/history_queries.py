@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from vaultweave.functions.dates import valid_at
 from vaultweave.functions.keys import hash_diff
 from vaultweave.operators import history as H
+from vaultweave.plans.mapping_sync import read_results, run_mapping_sync
 from vaultweave.plans.parameters import AS_OF
+from vaultweave.session import work_dir
+from vaultweave.sources import history_store
 from vaultweave.sources.tables import MAPPING_KEYS, MAPPING_TRACKED, read_table
 
 # Earlier business date of the mapping comparison report.
@@ -130,6 +133,26 @@ def close_missing_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.close_missing(_history(spark, base_dir), staged, AS_OF, first_table_scope(staged))
 
 
+def backdated_merge_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged keys that a merge made up one day late would put beneath later versions."""
+    return H.backdated_conflicts(_history(spark, base_dir), _staged(spark, base_dir), AS_OF - dt.timedelta(days=1))
+
+
+def merge_quarantine_scoped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows set aside by a merge of the shop's order lines only."""
+    staged = read_table(spark, base_dir, "s2t_staged_shop")
+    H.require_single_source(staged)
+    return H.quarantined_rows(staged.where(H.in_scope("stg_shop.order_line")))
+
+
+def publish_mapping_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shop's mapping sync as stored: next history, marked snapshot and quarantine."""
+    root = work_dir(spark, "mapping")
+    history_store.initialise(spark, root, {"history": _history(spark, base_dir), "staged": read_table(spark, base_dir, "s2t_staged_shop")})
+    run_mapping_sync(spark, root, read_table(spark, base_dir, "src_registry"), AS_OF)
+    return read_results(spark, root)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their export names).
 # Each states what its query returns, independently of the DataFrame plan.
 

@@ -110,19 +110,22 @@ def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame,
 
 
 def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
-                  keyed_table: str | None = None, materialize: bool = False) -> HubLoadPlan:
+                  keyed_table: str | None = None) -> HubLoadPlan:
     """Resolve the loads of one source and build the DataFrame of new hub rows.
 
     The keyed table is found from the source's current mappings; when they
     name several staging tables the load fails unless ``keyed_table`` says
     which of them to read. Every referenced source name must resolve to
-    exactly one registry id before any row is read. With ``materialize`` the
-    deduplicated candidates are checkpointed once, so a job that writes reads
-    and deduplicates the batch once however many hubs it feeds (the lazy
-    plan re-reads the pruned batch per hub).
+    exactly one registry id before any row is read. The
+    deduplicated candidates are checkpointed, so the batch is read once however
+    many hubs it feeds.
     """
     spark = catalog.spark
     mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
+    if keyed_table is not None:
+        # Mappings of the source's other staged tables are not about this one.
+        schema, _, name = keyed_table.partition(".")
+        mapping = mapping.where((F.col("schema_stg") == "stg_" + schema.removeprefix("sdv_")) & (F.col("table_name_stg") == name))
     spec = load_spec(mapping, catalog.table("prm_s2t_rdv_rule"), catalog.table("information_schema.columns"),
                      catalog.table("prm_src_stm"), as_of).collect()
     by_kind: dict[str, list] = {}
@@ -180,11 +183,8 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
     candidates = rows.select(F.explode(F.array_compact(F.array(*items))).alias("c")).select("c.*")
 
     # Deduplicate once, then match each hub table on its own: a union of the
-    # hubs would hide a hub's bucketing from the join. The dedup shuffle is
-    # shared by all branches.
-    deduped = dedup_keys(candidates, group=("hub", "src_stm_id"))
-    if materialize:
-        deduped = cut_lineage(deduped)
+    # hubs would hide a hub's bucketing from the join.
+    deduped = cut_lineage(dedup_keys(candidates, group=("hub", "src_stm_id")))
     fresh = None
     for hub in sorted({t.hub for t in plan.targets}):
         hub_ids = sorted({t.src_stm_id for t in plan.targets if t.hub == hub})
@@ -277,8 +277,7 @@ def load_hubs(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
     them and returns the report of inserted rows per hub partition.
     """
     writes = hub_paths is not None or hub_tables is not None
-    plan = plan_hub_load(catalog, src_stm_id, as_of, load_ts, sessions=sessions, keyed_table=keyed_table,
-                         materialize=writes)
+    plan = plan_hub_load(catalog, src_stm_id, as_of, load_ts, sessions=sessions, keyed_table=keyed_table)
     if not writes:
         return load_rows(plan, catalog.spark)
     return run_hub_load(plan, catalog.spark, hub_paths, hub_tables, analyze=analyze)

@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultweave.operators import history as H
 from vaultweave.sources import history_store
@@ -22,18 +24,36 @@ log = logging.getLogger("vaultweave")
 
 def run_mapping_sync(spark: SparkSession, store_root: str, registry: DataFrame, as_of,
                      scope: str | None = None) -> dict:
-    """Merge the published staged snapshot into the published history."""
-    history = history_store.read_current(spark, store_root, "history", SCHEMAS["s2t_mapping"])
-    staged = history_store.read_current(spark, store_root, "staged", SCHEMAS["s2t_staged"])
+    """Merge the published staged snapshot into the published history.
+
+    A merge dated before versions that its keys already have is refused.
+    """
+    base = history_store.current_version(spark, store_root)
+    history = history_store.read_version(spark, store_root, base, "history", SCHEMAS["s2t_mapping"])
+    staged = history_store.read_version(spark, store_root, base, "staged", SCHEMAS["s2t_staged"])
+    H.require_single_source(staged)
+    late = H.backdated_conflicts(history, staged.where(H.in_scope(scope)), as_of)
+    if not late.isEmpty():
+        raise ValueError(f"history holds versions after {as_of} for {late.count()} staged keys")
     result = H.merge_history(history, staged, registry, as_of, scope=scope, materialize=True)
     H.new_version_sources(result.classified, registry, result.source)
     report = result.report.first().asDict()
-    version = history_store.write_version(spark, store_root, {
+    version = history_store.publish(spark, store_root, {
         "history": result.next_history,
         "staged": result.staged,
-        "quarantine": H.quarantined_rows(staged),
-    })
-    history_store.publish(spark, store_root, version)
+        "quarantine": H.quarantined_rows(staged.where(H.in_scope(scope))),
+    }, after=base)
     log.info("mapping sync of %s published version %d: %s", result.source, version, report)
     return {**report, "version": version}
 
+
+def read_results(spark: SparkSession, store_root: str) -> DataFrame:
+    """The published history, staged rows and quarantine as one table, told apart by ``part``."""
+    version = history_store.current_version(spark, store_root)
+    columns = StructType.fromDDL(f"part STRING, {SCHEMAS['s2t_mapping']}, apply_f INT, reason STRING")
+    rows = None
+    for part in ("history", "staged", "quarantine"):
+        stored = history_store.read_version(spark, store_root, version, part).withColumn("part", F.lit(part))
+        stored = stored.select(*((F.col(f.name) if f.name in stored.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns))
+        rows = stored if rows is None else rows.union(stored)
+    return rows

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("vaultweave")
-
 # Settings every job relies on: UTC wall time (timestamps are stored without
 # zone), adaptive execution for runtime re-planning (join strategy from real
 # sizes, skew splitting, partition coalescing).
@@ -34,14 +33,16 @@ def build_session(master: str | None = None, app_name: str = "vaultweave",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, or None when unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+    """The shared checkpoint folder the session names, or None when unset.
+
+    On one machine (master ``local``) all tasks share its disk, so there an
+    unset folder becomes a new temporary one for the session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        configured = tempfile.mkdtemp(prefix="vaultweave-")
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -51,28 +52,26 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     write where every executor can read, so the folder comes from the
     cluster's ``spark.checkpoint.dir`` and never from local temp space.
     """
+    return f"{_required_dir(spark).rstrip('/')}/vaultweave/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _required_dir(spark: SparkSession) -> str:
     root = checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, object store or a shared mount) before running jobs that "
             "stage data")
-    return f"{root.rstrip('/')}/vaultweave/{purpose}-{uuid.uuid4().hex[:12]}"
+    return root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and drop its lineage.
 
     Uses ``checkpoint()`` into the cluster's checkpoint folder, which survives
-    executor loss. Without a configured folder the plan is persisted instead
-    (recomputable from lineage) and a warning is logged.
+    executor loss; without such a folder this fails.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    log.warning("spark.checkpoint.dir is unset; persisting instead of checkpointing")
-    persisted = df.persist()
-    persisted.count()
-    return persisted
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_required_dir(spark))
+    return df.checkpoint(eager=True)

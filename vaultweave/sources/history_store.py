@@ -2,52 +2,55 @@
 
 Parquet tables cannot be updated in place, and overwriting a path that the
 same plan reads loses the data. Each merge therefore writes a complete new
-version (history, staged snapshot, quarantine) into its own folder and then
-publishes it by replacing one small pointer file, so readers see either the
-old or the new version, never a mix, and the history and staged snapshot
-change together.
+version (history, staged snapshot, quarantine) into a folder of its own and then
+publishes it by one small marker file for its number. A marker appears at once
+and is never replaced, so a stop at any point leaves the old or the new version
+readable, and of two writers that start from the same version one fails.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultweave.sources import storage
 
-POINTER = "_CURRENT"
+MARKER = "_v"
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    text = storage.read_text(spark, f"{root}/{POINTER}")
-    return None if text is None else int(text.strip())
-
+    """The highest published version."""
+    names = storage.list_names(spark, root)
+    return max((int(n.removeprefix(MARKER)) for n in names if n.removeprefix(MARKER).isdigit()), default=None)
 
-def version_path(root: str, version: int, name: str) -> str:
-    return f"{root}/v{version:06d}/{name}"
 
+def publish(spark: SparkSession, root: str, frames: dict[str, DataFrame], after: int | None) -> int:
+    """Write ``frames`` as the version that follows ``after`` (None for the first) and publish it.
 
-def write_version(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> int:
-    """Write every frame of a new (unpublished) version; returns its number."""
-    version = (current_version(spark, root) or 0) + 1
+    Fails without touching what is published if another writer has followed
+    ``after`` meanwhile.
+    """
+    version = (after or 0) + 1
+    folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
     for name, df in frames.items():
-        df.write.mode("overwrite").option("compression", "zstd").parquet(version_path(root, version, name))
+        df.write.option("compression", "zstd").parquet(f"{root}/{folder}/{name}")
+    storage.write_new_text(spark, f"{root}/{MARKER}{version:06d}", folder)
     return version
 
 
-def publish(spark: SparkSession, root: str, version: int) -> None:
-    storage.write_text_atomic(spark, f"{root}/{POINTER}", str(version))
-
-
-def read_current(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    version = current_version(spark, root)
+def read_version(spark: SparkSession, root: str, version: int | None, name: str, schema: str | None = None) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no published version under {root}")
+    folder = storage.read_text(spark, f"{root}/{MARKER}{version:06d}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, version, name))
+    return reader.parquet(f"{root}/{folder}/{name}")
+
+
+def read_current(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    return read_version(spark, root, current_version(spark, root), name, schema)
 
 
 def initialise(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> int:
     """Publish the first version from existing tables (e.g. an export)."""
-    version = write_version(spark, root, frames)
-    publish(spark, root, version)
-    return version
+    return publish(spark, root, frames, after=None)

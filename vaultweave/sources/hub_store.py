@@ -47,14 +47,14 @@ def create_hub_store(rows: DataFrame, target: str, table: str | None = None,
     """Create a hub store from existing hub rows (e.g. an export), as stored.
 
     With ``table`` and ``buckets`` the store is a catalog table partitioned by
-    ``src_stm_id`` and bucketed (and sorted) by ``bk``: loads then match keys
+    ``src_stm_id`` and bucketed (and sorted) by ``bk`` and ``gk``: loads then match keys
     against it without shuffling the hub. Choose ``buckets`` so one bucket of
     the largest source partition fits a task comfortably.
     """
     writer = (rows.select(*HUB_COLUMNS).write.mode("errorifexists").partitionBy("src_stm_id")
               .option("compression", "zstd"))
     if table is not None and buckets:
-        writer.bucketBy(buckets, "bk").sortBy("bk").option("path", target).saveAsTable(table)
+        writer.bucketBy(buckets, "bk", "gk").sortBy("bk", "gk").option("path", target).saveAsTable(table)
     else:
         writer.parquet(target)
 
@@ -66,7 +66,7 @@ def register_hub_table(spark: SparkSession, name: str, path: str, buckets: int |
     bucketed files when ``buckets`` is set), and ``ANALYZE TABLE`` gives the
     optimizer row counts and sizes.
     """
-    bucketing = f" CLUSTERED BY (bk) SORTED BY (bk) INTO {int(buckets)} BUCKETS" if buckets else ""
+    bucketing = f" CLUSTERED BY (bk, gk) SORTED BY (bk, gk) INTO {int(buckets)} BUCKETS" if buckets else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (bk STRING, gk STRING, upd_dttm TIMESTAMP_NTZ, "
               f"src_stm_id BIGINT) USING parquet PARTITIONED BY (src_stm_id){bucketing} LOCATION '{path}'")
     spark.sql(f"MSCK REPAIR TABLE {name}")

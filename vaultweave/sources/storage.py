@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,16 +32,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it into place."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it is absent."""
     fs, p = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    return [str(s.getPath().getName()) for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist yet; it appears with its whole content or not at all."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs, p = _fs(spark, path)
+    part = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.part").makeQualified(fs.getUri(), fs.getWorkingDirectory())
+    out = fs.create(part, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # Without options, this rename refuses to replace a file.
+    options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(part, p.makeQualified(fs.getUri(), fs.getWorkingDirectory()), options)
+    except Exception as error:
+        fs.delete(part, False)
+        raise FileExistsError(f"{path} was published by another writer") from error

@@ -54,6 +54,7 @@ SCHEMAS: dict[str, str] = {
         "src_jetlag INT"),
     "s2t_mapping": _MAPPING_DDL,
     "s2t_staged": _STAGED_DDL,
+    "s2t_staged_shop": _STAGED_DDL,
     "s2t_rules": (
         "schema_stg STRING, table_name_stg STRING, schema_rdv STRING, "
         "table_name_rdv STRING, where_json STRING, src_stm_id BIGINT, "
@@ -107,7 +108,8 @@ class Catalog:
 
     Accepts both export names (``sdv_orders``) and warehouse names
     (``sdv_shop.orders``); DataFrames registered with :meth:`register` take
-    precedence, which is how a job is pointed at a staged copy of a table.
+    precedence, which is how a job is pointed at a staged copy of a table. Other
+    names are looked up in the session's own catalog first.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str | None = None,
@@ -128,6 +130,8 @@ class Catalog:
         export = self.export_name(name)
         if export in self._frames:
             return self._frames[export]
+        if export not in SCHEMAS and self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
         if self.base_dir is None:
             raise KeyError(f"table {name!r} is not registered")
         return read_table(self.spark, self.base_dir, export)

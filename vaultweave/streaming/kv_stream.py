@@ -1,8 +1,8 @@
 """Streaming flattening of key/value documents with a quarantine.
 
 Each micro-batch writes its flattened rows and its invalid documents into a
-folder named after the batch id, replacing that folder if the batch is ever
-replayed. The file source replays a batch with exactly the same files, so
+folder named after the query and the batch id, replacing that folder if the
+batch is ever replayed. A new checkpoint is a new query and adds to the sink. The file source replays a batch with exactly the same files, so
 every source row is flattened once, whatever the batch split or restarts.
 """
 
@@ -15,14 +15,17 @@ from vaultweave.operators.kv_json import explode_kv, invalid_documents
 from vaultweave.sources.tables import schema_of
 
 BATCH_COLUMN = "batch_id"
+QUERY_COLUMN = "query_id"
 
 
 def write_batch(batch: DataFrame, batch_id: int, sink: str, quarantine: str, column: str = "properties",
-                keep=("request_history_gid", "object_ref_id")) -> None:
+                keep=("request_history_gid", "object_ref_id"), query_id: str | None = None) -> None:
+    run = query_id or batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    folder = f"{QUERY_COLUMN}={run}/{BATCH_COLUMN}={batch_id}"
     flat = explode_kv(batch, column)
     bad = invalid_documents(batch, column, keep=keep)
-    flat.write.mode("overwrite").option("compression", "zstd").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
-    bad.write.mode("overwrite").option("compression", "zstd").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}")
+    flat.write.mode("overwrite").option("compression", "zstd").parquet(f"{sink}/{folder}")
+    bad.write.mode("overwrite").option("compression", "zstd").parquet(f"{quarantine}/{folder}")
 
 
 def start_kv_stream(spark: SparkSession, source_path: str, sink: str, quarantine: str, checkpoint: str,
@@ -40,4 +43,4 @@ def start_kv_stream(spark: SparkSession, source_path: str, sink: str, quarantine
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a batch-partitioned sink without the batch column."""
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT").parquet(path).drop(BATCH_COLUMN)
+    return spark.read.schema(f"{schema}, {QUERY_COLUMN} STRING, {BATCH_COLUMN} BIGINT").parquet(path).drop(QUERY_COLUMN, BATCH_COLUMN)
