@@ -35,7 +35,7 @@ def _distinct(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def text_measures(texts: Texts) -> dict[str, np.ndarray]:
-    """Counts of each text, a signature of its words, and hash, number and words of its lines that have words."""
+    """Counts of each text, and of its lines that have words: hash, number, words, and a signature of the text's other lines."""
     data, bounds = texts.data, texts.bounds
     starts, ends, first = texts.words()
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -64,22 +64,29 @@ def text_measures(texts: Texts) -> dict[str, np.ndarray]:
     plain = texts.span_hashes(starts, ends, "case+digits")
     power, inverse = _power_arrays(len(plain) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(plain * power[:len(plain)], dtype=np.uint64)])
-    signature = np.zeros(len(texts), np.uint64)
-    has = np.diff(first) > 0
-    if has.any():
-        signature[has] = np.minimum.reduceat(plain, first[:-1][has])
+    signatures = np.zeros(0, np.uint64)
+    if len(a):
+        # Lines with words hold all words, one after another. Three words in a row are seldom common to unrelated texts.
+        triples = np.full(len(plain), 2**64 - 1, np.uint64)
+        within = np.flatnonzero(np.arange(len(plain)) + 3 <= np.repeat(b, b - a))
+        triples[within] = window_hashes(plain, 3)[within]
+        of_line, places = np.minimum.reduceat(triples, a), np.flatnonzero(np.diff(line_owner, prepend=-1))
+        lines_each = np.diff(np.append(places, len(a)))
+        least = np.repeat(np.minimum.reduceat(of_line, places), lines_each)
+        others = np.where(of_line == least, np.uint64(2**64 - 1), of_line)
+        signatures = np.where(of_line == least, np.repeat(np.minimum.reduceat(others, places), lines_each), least)
     return {
         "n_words": np.diff(first), "word_chars": _per_text(characters[ends] - characters[starts], first),
         "n_symbols": _per_text(_SYMBOL[data], bounds), "n_dup_lines": n_lines - np.bincount(line_owner[kept], minlength=len(texts)),
-        "n_repeat_words": _per_text(np.cumsum(covered)[:-1] > 0, first), "signature": signature.view(np.int64),
+        "n_repeat_words": _per_text(np.cumsum(covered)[:-1] > 0, first), "line_signatures": signatures.view(np.int64),
         "lines": mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)).view(np.int64), "line_words": b - a,
         "line_numbers": passed[line_starts] - passed[bounds[line_owner]], "n_lines": n_lines,
     }
 
 
 def measure(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str = "source") -> DataFrame:
-    """Per row of ``docs``: ``key``, ``host``, the counts of ``COUNTS``, ``signature`` and the arrays of its lines."""
-    lists = {"lines": pa.int64(), "line_words": pa.int32(), "line_numbers": pa.int32()}
+    """Per row of ``docs``: ``key``, ``host``, the counts of ``COUNTS`` and the arrays of its lines."""
+    lists = {"lines": pa.int64(), "line_signatures": pa.int64(), "line_words": pa.int32(), "line_numbers": pa.int32()}
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,24 +94,25 @@ def measure(docs: DataFrame, key: str = "doc_id", column: str = "text", host: st
                 found = text_measures(texts)
                 offsets = np.concatenate([[0], np.cumsum(found["n_lines"])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[texts.rows], batch.column(1)[texts.rows], *(pa.array(found[c], pa.int64()) for c in [*COUNTS, "signature"]),
+                    [batch.column(0)[texts.rows], batch.column(1)[texts.rows], *(pa.array(found[c], pa.int64()) for c in COUNTS),
                      *(pa.ListArray.from_arrays(offsets, pa.array(found[c], t)) for c, t in lists.items())],
-                    ["key", "host", *COUNTS, "signature", *lists])
+                    ["key", "host", *COUNTS, *lists])
 
-    counts = ", ".join(f"{c} long" for c in [*COUNTS, "signature"])
+    counts = ", ".join(f"{c} long" for c in COUNTS)
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(host).cast("string").alias("host"), column).mapInArrow(
-        of_batch, f"key {kind}, host string, {counts}, lines array<long>, line_words array<int>, line_numbers array<int>")
+        of_batch, f"key {kind}, host string, {counts}, lines array<long>, line_signatures array<long>, line_words array<int>, line_numbers array<int>")
 
 
 def boilerplate_lines(measured: DataFrame, most_documents: int, unrelated: float = 0.5) -> DataFrame:
     """``host`` and ``line`` of each line that over ``most_documents`` documents of a host hold.
 
     Copies of one text hold the same lines without these being boilerplate. So
-    documents are told apart by the signature of their words, and of a line's
-    documents the share ``unrelated`` must differ.
+    documents are told apart by the smallest hash of three words in a row in their
+    other lines, and of a line's documents the share ``unrelated`` must differ.
     """
-    entries = measured.select("host", "signature", F.explode(F.array_distinct("lines")).alias("line"))
+    each = F.explode(F.array_distinct(F.arrays_zip("lines", "line_signatures"))).alias("each")
+    entries = measured.select("host", each).select("host", F.col("each.lines").alias("line"), F.col("each.line_signatures").alias("signature"))
     frequent = cut_lineage(entries.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents))
     same_host = F.col("host").eqNullSafe(F.col("_host"))
     of_frequent = entries.join(small(frequent.select(F.col("host").alias("_host"), F.col("line").alias("_line"))),
