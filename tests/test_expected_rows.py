@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_history_merge import history_rows, staged_rows
 from vaultweave.operators import history as H
@@ -10,6 +11,7 @@ from vaultweave.operators.graph import reachable, transitive_closure
 from vaultweave.operators.hubs import load_routed_hubs, new_hub_keys
 from vaultweave.operators.kv_json import explode_kv, invalid_documents, json_records
 from vaultweave.operators.routes import Route, expand_routes
+from vaultweave.plans.mapping_sync import run_mapping_sync
 from vaultweave.sources import history_store
 
 OPEN = dt.date(9999, 12, 31)
@@ -76,6 +78,34 @@ def test_merge_before_later_versions(spark):
     assert [(r.column_name_stg, r.latest_eff_dt, r.n_later) for r in found] == [("a", dt.date(2024, 3, 2), 1)]
 
 
+def test_exact_comparison_sees_what_the_hash_hides(spark):
+    start = dt.date(2024, 1, 1)
+    history = history_rows(spark, [(k, v, start, OPEN, "stg_x") for k, v in (("a", "ab"), ("b", None), ("c", None), ("d", "w"))])
+    history = history.withColumn("key_type_src", F.when(F.col("column_name_stg") == "a", "c"))
+    staged = staged_rows(spark, [("a", "a", 0), ("b", "-1", 0), ("c", None, 0), ("d", "v", 0)])
+    staged = staged.withColumn("key_type_src", F.when(F.col("column_name_stg") == "a", "bc"))
+    tracked = ["algorithm", "key_type_src"]
+    for exact, changed in ((False, {"d"}), (True, {"a", "b", "d"})):
+        found = H.classify_changes(history, staged, DAY, "stg_x", tracked=tracked, exact=exact).collect()
+        assert {r.column_name_stg for r in found if r.change == "changed"} == changed and len(found) == 4
+
+
+def test_a_merge_writes_only_the_sources_it_changes(spark, scratch_dir):
+    start = dt.date(2024, 1, 1)
+    history = history_rows(spark, [("b", "v1", start, OPEN, "stg_x"), ("o", "v1", start, OPEN, "stg_other"), ("n", "v1", start, OPEN, None),
+                                   ("e", "v1", start, OPEN, ""), ("i", "v1", OPEN, start, "stg_bad"), ("k", "v1", start, OPEN, "stg_bad")])
+    registry = spark.createDataFrame([(100, None, "x"), (101, 100, "t")], "src_stm_id bigint, prn_src_stm_id bigint, nm string")
+    root = f"{scratch_dir}/parts"
+    history_store.initialise(spark, root, {"history": history, "staged": staged_rows(spark, [("b", "v2", 0)])})
+    run_mapping_sync(spark, root, registry, DAY)
+    rows = history_store.read_current(spark, root, "history").select("schema_stg", "column_name_stg", "algorithm", "end_dt").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("stg_x", "b", "v1", dt.date(2024, 2, 29)), ("stg_x", "b", "v2", OPEN), ("stg_other", "o", "v1", OPEN), (None, "n", "v1", OPEN),
+        ("", "e", "v1", OPEN), ("stg_bad", "k", "v1", OPEN)], key=str)
+    files = [f.rpartition("/history/")[0].rpartition("/")[2][:7] for f in history_store.read_current(spark, root, "history").inputFiles()]
+    assert files.count("v000001") == 3 and set(files) == {"v000001", "v000002"}
+
+
 def test_second_writer_fails_and_harms_nothing(spark, scratch_dir):
     root = f"{scratch_dir}/store"
     history_store.initialise(spark, root, {"t": spark.range(1)})

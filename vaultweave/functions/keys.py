@@ -67,6 +67,15 @@ def hash_diff(columns: Sequence[str]) -> Column:
     return F.md5(F.concat(*[F.coalesce(key_text(c), F.lit(HASH_NULL)) for c in columns]))
 
 
+def exact_values(columns: Sequence[str]) -> Column:
+    """The columns' texts as an array, for comparing them one by one.
+
+    Equal only where each column is equal, null with null: unlike ``hash_diff``
+    it tells null from ``'-1'`` and ``('ab', 'c')`` from ``('a', 'bc')``.
+    """
+    return F.array(*[key_text(c) for c in columns])
+
+
 def null_safe_key_columns(df: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
     """Split a nullable key column into a non-null value and a null flag.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.functions.dates import OPEN_END, as_date, close_date, inverted_range, valid_at
-from vaultweave.functions.keys import hash_diff
+from vaultweave.functions.keys import exact_values, hash_diff
 from vaultweave.operators.mappings import resolve_source_ids, resolved_id_map
 from vaultweave.sources.tables import MAPPING_KEYS, MAPPING_TRACKED
 
@@ -191,16 +191,20 @@ def changes_between(history: DataFrame, start, end, keys=KEYS, tracked=TRACKED)
 # ------------------------------------------------------------ classification
 
 def classify_changes(history: DataFrame, staged: DataFrame, as_of, source: str,
-                     scope: str | None = None, keys=KEYS, tracked=TRACKED) -> DataFrame:
+                     scope: str | None = None, keys=KEYS, tracked=TRACKED, exact: bool = False) -> DataFrame:
     """Label each key of the staged source against the history current on ``as_of``.
 
+    A key has changed when the hash of its ``tracked`` columns has, or with
+    ``exact`` when one of these columns has.
+
     Returns the keys, ``change`` and, for use by the merge, ``_staged`` (the
     single pending staged row with its hash), ``_cur_hash``, ``_cur_src`` and
     ``_n_cur``. One keyed full outer join of per-key aggregates replaces a
     per-row lookup; staged rows with a null key part take no part.
     """
+    state = exact_values if exact else hash_diff
     current = history.where(valid_at(as_of) & (F.col("schema_stg") == F.lit(source)) & in_scope(scope))
-    hist = (current.withColumn("_h", hash_diff(tracked)).groupBy(*keys)
+    hist = (current.withColumn("_h", state(tracked)).groupBy(*keys)
                    .agg(F.count(F.lit(1)).alias("_n_cur"), F.max("_h").alias("_cur_hash"),
                         F.max("src_stm_id").alias("_cur_src")))
     values = [c for c in staged.columns if c != "apply_f"]
@@ -208,7 +212,7 @@ def classify_changes(history: DataFrame, staged: DataFrame, as_of, source: str,
     stg = (staged.where(~any_null(keys) & in_scope(scope)).distinct()
                  .groupBy(*keys)
                  .agg(F.count_if(pending).alias("_n_pend"),
-                      F.max(F.when(pending, F.struct(hash_diff(tracked).alias("hash"),
+                      F.max(F.when(pending, F.struct(state(tracked).alias("hash"),
                                                      *[F.col(c) for c in values]))).alias("_staged"),
                       F.lit(True).alias("_in_stage")))
     both = stg.join(hist, on=list(keys), how="full_outer")
@@ -281,7 +285,7 @@ def new_version_sources(classified: DataFrame, registry: DataFrame, source: str)
 
 def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as_of,
                   scope: str | None = None, keys=KEYS, tracked=TRACKED,
-                  materialize: bool = False) -> MergeResult:
+                  materialize: bool = False, exact: bool = False) -> MergeResult:
     """Merge a staged snapshot into the history on ``as_of``.
 
     Validates the single source, classifies keys, resolves the ids of new
@@ -289,12 +293,13 @@ def merge_history(history: DataFrame, staged: DataFrame, registry: DataFrame, as
     fails the job, so nothing is written), then composes the next history, the change set, the marked
     snapshot and the report. Only current rows of the scope are shuffled;
     other rows pass straight through. With ``materialize`` the classified keys
-    are checkpointed once, for jobs that write several of the outputs.
+    are checkpointed once, for jobs that write several of the outputs. ``exact``
+    is that of ``classify_changes``.
     """
     source = require_single_source(staged)
     parse_scope(scope)
     day = as_date(as_of)
-    classified = classify_changes(history, staged, day, source, scope, keys, tracked)
+    classified = classify_changes(history, staged, day, source, scope, keys, tracked, exact)
     if materialize:
         from vaultweave.session import cut_lineage
         classified = cut_lineage(classified)
