@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.test_history_merge import history_rows, staged_rows
 from vaultweave.operators import history as H
 from vaultweave.operators.graph import reachable, transitive_closure
-from vaultweave.operators.hubs import load_routed_hubs, new_hub_keys
+from vaultweave.operators.hubs import half_matches, load_routed_hubs, new_hub_keys
 from vaultweave.operators.kv_json import explode_kv, invalid_documents, json_records
 from vaultweave.operators.routes import Route, expand_routes
+from vaultweave.operators.xml_text import explode_xml, invalid_xml
 from vaultweave.plans.mapping_sync import run_mapping_sync
 from vaultweave.sources import history_store
 
@@ -38,6 +39,22 @@ def test_text_that_is_not_one_json_value(spark, text):
     assert [r.reason for r in invalid_documents(docs, "doc").collect()] == ["not_json"]
 
 
+def test_elements_of_xml(spark):
+    docs = documents(spark, "<r>a<b>c</b>d</r>", '<?xml version="1.0" encoding="utf-16"?><x:R k="v"> &#233;<!-- no --><![CDATA[<b>]]><e/>\n</x:R>',
+                     "<a><b></a>", "", None, "<a/><a/>", "text")
+    assert sorted(map(tuple, explode_xml(docs, "doc").drop("doc").collect())) == [
+        (0, 1, "r", "ad"), (0, 2, "r/b", "c"), (1, 1, "x:R", " é<b>\n"), (1, 2, "x:R/e", "")]
+    assert sorted(r.id for r in invalid_xml(docs, "doc").collect()) == [2, 3, 4, 5, 6]
+
+
+def test_keys_that_match_by_half(spark):
+    keys = "hub string, bk string, gk string"
+    incoming = spark.createDataFrame([("h", "1", "a"), ("h", "1", "a"), ("h", "2", "b"), ("h", "3", None), ("i", "1", "z")], keys)
+    stored = spark.createDataFrame([("h", "1", "a"), ("h", "1", "x"), ("h", "9", "b"), ("h", "3", "c"), ("h", "2", None)], keys)
+    found = half_matches(incoming, stored, ["hub"]).select("new_bk", "new_gk", "bk", "gk").collect()
+    assert sorted(map(tuple, found)) == [("1", "a", "1", "x"), ("2", "b", "9", "b")]
+
+
 def test_malformed_lists_are_errors(spark):
     refs = spark.createDataFrame([(1, "t", "c", '[{"tbl_nm": "x"')], "src_stm_id int, table_name_stg string, column_name_stg string, ref_to_stg string")
     with pytest.raises(Exception, match="malformed JSON list"):

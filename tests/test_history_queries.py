@@ -15,6 +15,7 @@ CASES = [
     (Q.staged_key_violations, Q.STAGED_VIOLATIONS_SQL),
     (Q.quarantined_staged_rows, Q.QUARANTINED_STAGED_SQL),
     (Q.classify_mapping_changes, Q.MAPPING_CLASSES_SQL),
+    (Q.mapping_column_changes, Q.COLUMN_CHANGES_SQL),
     (Q.sync_mappings, Q.NEXT_HISTORY_SQL),
     (Q.sync_mappings_scoped, Q.NEXT_HISTORY_SCOPED_SQL),
     (Q.scd2_merge_delta, Q.MERGE_CHANGE_SET_SQL),
@@ -24,7 +25,7 @@ CASES = [
 ]
 
 
-NEEDS_SINGLE_SOURCE = {Q.classify_mapping_changes, Q.sync_mappings, Q.sync_mappings_scoped,
+NEEDS_SINGLE_SOURCE = {Q.classify_mapping_changes, Q.mapping_column_changes, Q.sync_mappings, Q.sync_mappings_scoped,
                        Q.scd2_merge_delta, Q.mark_staged_applied, Q.merge_load_report}
 
 

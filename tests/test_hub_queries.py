@@ -22,6 +22,7 @@ CASES = [
     (Q.hub_load_report_sessions, Q.REPLAY_LOAD_REPORT_SQL),
     (Q.hub_identity_violations, Q.HUB_IDENTITY_VIOLATIONS_SQL),
     (Q.hub_key_collisions, Q.HUB_KEY_COLLISIONS_SQL),
+    (Q.record_key_collisions, Q.COLLIDING_KEYS_SQL),
 ]
 
 

@@ -232,6 +232,21 @@ def public_classes(classified: DataFrame, keys=KEYS) -> DataFrame:
     return classified.select(*keys, "change")
 
 
+def column_changes(classified: DataFrame, history: DataFrame, as_of, keys=KEYS, tracked=TRACKED) -> DataFrame:
+    """Each tracked column in which a key's staged row differs from its current version.
+
+    ``classified`` comes from :func:`classify_changes` by hash. Values are
+    compared one by one, null equal to null only, so ``seen_by_hash`` is false
+    for differences that the hash hides and a merge leaves out.
+    """
+    both = classified.where(F.col("change").isin("changed", "unchanged")).join(history.where(valid_at(as_of)), list(keys))
+    each = F.array(*[F.struct(F.lit(c).alias("changed_column"), F.col(c).alias("old_value"), F.col(f"_staged.{c}").alias("new_value"))
+                     for c in tracked])
+    differing = F.filter(each, lambda x: ~x.old_value.eqNullSafe(x.new_value))
+    return both.select(*keys, F.inline(differing), (F.col("change") == "changed").alias("seen_by_hash")).select(
+        *keys, "changed_column", "old_value", "new_value", "seen_by_hash")
+
+
 # --------------------------------------------------------------------- merge
 
 @dataclass

@@ -159,6 +159,20 @@ def load_routed_hubs(src: DataFrame, hub: DataFrame | dict[str, DataFrame], colu
     return _finish(new_hub_keys(cand, known, group=("hub", "src_stm_id")), load_ts)
 
 
+def half_matches(incoming: DataFrame, hub: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Incoming keys that share only ``bk`` or only ``gk`` with a stored row of their ``group``.
+
+    Returns the columns of ``incoming``, with its keys as ``new_bk`` and
+    ``new_gk``, and the stored ``bk`` and ``gk``. Keys without a surrogate take
+    no part; repeated rows count once.
+    """
+    new = incoming.where("gk IS NOT NULL").withColumnsRenamed({"bk": "new_bk", "gk": "new_gk"}).distinct()
+    stored = hub.where("gk IS NOT NULL").select(*group, "bk", "gk").distinct()
+    same_bk = new.join(stored.withColumn("new_bk", F.col("bk")), [*group, "new_bk"]).where("new_gk <> gk")
+    same_gk = new.join(stored.withColumn("new_gk", F.col("gk")), [*group, "new_gk"]).where("new_bk <> bk")
+    return same_bk.unionByName(same_gk)
+
+
 def identity_violations(hub: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Hub identities ``(bk, gk, src_stm_id)`` stored more than once (null ``gk`` equal)."""
     return (hub.groupBy(*by, "bk", "gk", "src_stm_id").agg(F.count(F.lit(1)).alias("n_rows"))

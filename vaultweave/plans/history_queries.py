@@ -145,12 +145,24 @@ def merge_quarantine_scoped(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.quarantined_rows(staged.where(H.in_scope("stg_shop.order_line")))
 
 
-def publish_mapping_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The shop's mapping sync as stored: next history, marked snapshot and quarantine."""
+def mapping_column_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged changes column by column, with those that the merge's hash does not see."""
+    history, staged = _history(spark, base_dir), _staged(spark, base_dir)
+    classified = H.classify_changes(history, staged, AS_OF, H.require_single_source(staged))
+    return H.column_changes(classified, history, AS_OF)
+
+
+def publish_shop_mappings(spark: SparkSession, base_dir: str) -> str:
+    """Run the shop's mapping sync in a new store and return the store's folder."""
     root = work_dir(spark, "mapping")
     history_store.initialise(spark, root, {"history": _history(spark, base_dir), "staged": read_table(spark, base_dir, "s2t_staged_shop")})
     run_mapping_sync(spark, root, read_table(spark, base_dir, "src_registry"), AS_OF)
-    return read_results(spark, root)
+    return root
+
+
+def publish_mapping_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shop's mapping sync as stored: next history, marked snapshot and quarantine."""
+    return read_results(spark, publish_shop_mappings(spark, base_dir))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their export names).
@@ -302,3 +314,8 @@ CLOSED_MISSING_SQL = (
     f" FROM s2t_mapping m WHERE {_cur('2026-10-01', 'm')} AND m.schema_stg = 'stg_erp' "
     f"AND m.table_name_stg = {_FIRST_TABLE} AND NOT EXISTS (SELECT 1 FROM s2t_staged s "
     f"WHERE {_same_key('m', 's', False)})")
+COLUMN_CHANGES_SQL = f"WITH {_classes_ctes()} " + " UNION ALL ".join(
+    f"SELECT {', '.join(f'c.{k}' for k in _KEY_NAMES)}, '{column}' AS changed_column, m.{column} AS old_value, s.{column} AS new_value, "
+    f"c.change = 'changed' AS seen_by_hash FROM cls c JOIN s2t_mapping m ON {_same_key('c', 'm')} AND {_cur('2026-10-01', 'm')} "
+    f"JOIN st s ON {_same_key('c', 's')} AND s.apply_f = 0 "
+    f"WHERE c.change IN ('changed', 'unchanged') AND m.{column} IS DISTINCT FROM s.{column}" for column in MAPPING_TRACKED)

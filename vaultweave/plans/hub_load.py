@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.functions.dates import valid_at
 from vaultweave.functions.keys import business_key, composite_key
-from vaultweave.operators.hubs import dedup_keys, drop_known, load_time
+from vaultweave.operators.hubs import dedup_keys, drop_known, half_matches, load_time
 from vaultweave.operators.mappings import (
     expand_routes, key_columns, own_key_targets, read_keyed_source, reference_targets, resolve_source_ids,
 )
@@ -68,8 +69,8 @@ def _single(rows, what: str):
     return rows[0] if rows else None
 
 
-def _candidate(hub: str, src_stm_id: int, bk: Column, gk: Column) -> Column:
-    return F.struct(F.lit(hub).alias("hub"), F.lit(src_stm_id).cast("bigint").alias("src_stm_id"),
+def _candidate(hub: str, src_stm_id: int, column: str, bk: Column, gk: Column) -> Column:
+    return F.struct(F.lit(hub).alias("hub"), F.lit(src_stm_id).cast("bigint").alias("src_stm_id"), F.lit(column).alias("column"),
                     bk.alias("bk"), gk.cast("string").alias("gk"))
 
 
@@ -109,24 +110,30 @@ def load_spec(mapping: DataFrame, rules: DataFrame, columns_catalog: DataFrame,
                  .unionByName(own, allowMissingColumns=True))
 
 
-def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
-                  keyed_table: str | None = None) -> HubLoadPlan:
-    """Resolve the loads of one source and build the DataFrame of new hub rows.
+def _own_columns(table: DataFrame, name: str) -> DataFrame:
+    """The columns of a table as the column catalog lists them."""
+    schema, _, table_name = name.partition(".")
+    return table.sparkSession.createDataFrame([(schema, table_name, c) for c in table.columns],
+                                              "table_schema string, table_name string, column_name string")
+
+
+def _resolve_targets(catalog: Catalog, src_stm_id: int, as_of, keyed_table: str | None) -> tuple[HubLoadPlan, DataFrame | None, list[Column]]:
+    """A source's hub targets, its keyed table and, per target, the key that a row of the table gives.
 
     The keyed table is found from the source's current mappings; when they
     name several staging tables the load fails unless ``keyed_table`` says
     which of them to read. Every referenced source name must resolve to
-    exactly one registry id before any row is read. The
-    deduplicated candidates are checkpointed, so the batch is read once however
-    many hubs it feeds.
+    exactly one registry id before any row is read. A table named by the caller
+    need not be in the column catalog.
     """
-    spark = catalog.spark
+    columns = catalog.table("information_schema.columns")
     mapping = catalog.table("prm_s2t_rdv").where(F.col("src_stm_id") == F.lit(src_stm_id))
     if keyed_table is not None:
         # Mappings of the source's other staged tables are not about this one.
         schema, _, name = keyed_table.partition(".")
         mapping = mapping.where((F.col("schema_stg") == "stg_" + schema.removeprefix("sdv_")) & (F.col("table_name_stg") == name))
-    spec = load_spec(mapping, catalog.table("prm_s2t_rdv_rule"), catalog.table("information_schema.columns"),
+        columns = columns.unionByName(_own_columns(catalog.table(keyed_table), keyed_table), allowMissingColumns=True)
+    spec = load_spec(mapping, catalog.table("prm_s2t_rdv_rule"), columns,
                      catalog.table("prm_src_stm"), as_of).collect()
     by_kind: dict[str, list] = {}
     for row in spec:
@@ -141,7 +148,7 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
     plan = HubLoadPlan(src_stm_id, None if keyed is None else keyed["sdv_table"])
     if keyed is None or not keyed["qualifies"]:
         log.warning("source %s has no current reference or own key; nothing to load", src_stm_id)
-        return plan
+        return plan, None, []
 
     unresolved = sorted(f"{r['name']} ({r['status'] or 'unknown'})"
                         for r in by_kind.get("direct", []) + by_kind.get("routed", []) if r["status"] != "ok")
@@ -156,7 +163,7 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
             raise ValueError(f"reference {col} -> {d['name']} names no hub")
         _require_columns(src, [col, f"gk_{col}"])
         plan.targets.append(HubTarget(d["hub"], int(d["target_src"]), "direct", col))
-        items.append(_candidate(d["hub"], int(d["target_src"]), business_key(col, src), F.col(f"gk_{col}")))
+        items.append(_candidate(d["hub"], int(d["target_src"]), col, business_key(col, src), F.col(f"gk_{col}")))
     for r in sorted(by_kind.get("routed", []), key=lambda r: (r["column"], r["route_no"])):
         col = r["column"]
         _require_columns(src, [col, f"gk_{col}", r["fld_nm"]])
@@ -164,7 +171,7 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
             raise ValueError(f"route {r['route_no']} of {col} names no hub")
         plan.targets.append(HubTarget(r["hub"], int(r["target_src"]), "routed", col))
         items.append(F.when(F.col(r["fld_nm"]).isin(list(r["vals"] or [])),
-                            _candidate(r["hub"], int(r["target_src"]), business_key(col, src), F.col(f"gk_{col}"))))
+                            _candidate(r["hub"], int(r["target_src"]), col, business_key(col, src), F.col(f"gk_{col}"))))
     for t in sorted(by_kind.get("own", []), key=lambda r: r["table_name_rdv"]):
         cols = list(t["key_columns"] or [])
         _require_columns(src, cols + ["gk_pk"])
@@ -173,14 +180,30 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
         where_json = t["rules"][0]["where_json"] if t["rules"] else None
         cond = rule_condition(terms_from_json(where_json), src.columns)
         plan.targets.append(HubTarget(t["hub"], src_stm_id, "own"))
-        cand = _candidate(t["hub"], src_stm_id, composite_key(cols, src), F.col("gk_pk"))
+        cand = _candidate(t["hub"], src_stm_id, "gk_pk", composite_key(cols, src), F.col("gk_pk"))
         items.append(cand if cond is None else F.when(cond, cand))
 
     if not items:
         log.warning("source %s has no hub targets; nothing to load", src_stm_id)
+    return plan, src, items
+
+
+def _keys(rows: DataFrame, items: list[Column]) -> DataFrame:
+    return rows.select(F.explode(F.array_compact(F.array(*items))).alias("c")).select("c.*")
+
+
+def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=None,
+                  keyed_table: str | None = None) -> HubLoadPlan:
+    """Resolve the loads of one source and build the DataFrame of new hub rows.
+
+    See :func:`_resolve_targets` for what is checked first. The deduplicated
+    candidates are checkpointed, so the batch is read once however many hubs it
+    feeds.
+    """
+    plan, src, items = _resolve_targets(catalog, src_stm_id, as_of, keyed_table)
+    if not items:
         return plan
-    rows = choose_sessions(src, sessions)
-    candidates = rows.select(F.explode(F.array_compact(F.array(*items))).alias("c")).select("c.*")
+    candidates = _keys(choose_sessions(src, sessions), items)
 
     # Deduplicate once, then match each hub table on its own: a union of the
     # hubs would hide a hub's bucketing from the join.
@@ -197,6 +220,31 @@ def plan_hub_load(catalog: Catalog, src_stm_id: int, as_of, load_ts, sessions=No
     return plan
 
 
+def plan_hub_loads(catalog: Catalog, keyed_tables: dict[str, int], as_of, load_ts) -> HubLoadPlan:
+    """One load of the latest sessions of several keyed tables, given with their source ids.
+
+    A key that several tables bring is loaded once.
+    """
+    plans = [plan_hub_load(catalog, source, as_of, load_ts, keyed_table=table) for table, source in keyed_tables.items()]
+    rows = [p.rows for p in plans if p.rows is not None]
+    return HubLoadPlan(min(keyed_tables.values()), ", ".join(keyed_tables), [t for p in plans for t in p.targets],
+                       reduce(DataFrame.unionByName, rows).distinct() if rows else None)
+
+
+def colliding_keys(catalog: Catalog, src_stm_id: int, as_of, load_ts, keyed_table: str | None = None) -> DataFrame:
+    """Keys of all sessions of a source that share only ``bk`` or only ``gk`` with a stored hub row."""
+    plan, src, items = _resolve_targets(catalog, src_stm_id, as_of, keyed_table)
+    columns = ["bk", "gk", F.lit(src_stm_id).cast("bigint").alias("src_stm_id"), load_time(load_ts).alias("upd_dttm"), "new_bk", "new_gk",
+               F.col("column").alias("s2t_col_nm"), F.col("hub").alias("hub_nm"), F.col("hub_src").alias("hub_src_stm_id")]
+    if not items:
+        return catalog.spark.createDataFrame([], "bk string, gk string, new_bk string, new_gk string, column string, hub string, hub_src bigint").select(*columns)
+    incoming = _keys(src, items).withColumnRenamed("src_stm_id", "hub_src")
+    stored = reduce(DataFrame.unionByName, [
+        catalog.table(hub).select(F.lit(hub).alias("hub"), F.col("src_stm_id").cast("bigint").alias("hub_src"), "bk", "gk")
+        for hub in sorted({t.hub for t in plan.targets})])
+    return half_matches(incoming, stored, ("hub", "hub_src")).select(*columns)
+
+
 def _require_columns(df: DataFrame, names) -> None:
     missing = [n for n in names if n is None or n not in df.columns]
     if missing:

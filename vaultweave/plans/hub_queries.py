@@ -20,10 +20,11 @@ from vaultweave.operators.routes import route_rows, routes_from_rows
 from vaultweave.operators.rules import rule_condition, terms_from_json
 from vaultweave.operators.sessions import latest_session, select_sessions
 from vaultweave.functions.dates import valid_at
-from vaultweave.plans.hub_load import load_report, load_rows, plan_hub_load
+from vaultweave.plans.hub_load import colliding_keys, load_report, load_rows, plan_hub_load
 from vaultweave.plans.parameters import (
     AS_OF, CUSTOMER_SOURCE_ID, LOAD_TS, ORDERS_SOURCE_ID, REPLAY_SESSIONS,
 )
+from vaultweave.session import work_dir
 from vaultweave.sources.tables import HUB_TABLES, Catalog, read_table
 
 ORDER_TARGET = ("rdv", "s_order")
@@ -202,6 +203,14 @@ def hub_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_collisions(_all_hubs(spark, base_dir), by=("hub",))
 
 
+def record_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored collision history after the orders' keys are checked against the hubs."""
+    path = work_dir(spark, "collisions")
+    found = colliding_keys(Catalog(spark, base_dir), ORDERS_SOURCE_ID, AS_OF, LOAD_TS, keyed_table=ORDERS_KEYED_TABLE)
+    found.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their export names).
 # Each states what its query returns, independently of the DataFrame plan.
 
@@ -298,3 +307,11 @@ HUB_KEY_COLLISIONS_SQL = (
     "HAVING count(DISTINCT gk) + max(CASE WHEN gk IS NULL THEN 1 ELSE 0 END) >= 2")
 HUB_AFTER_CUSTOMER_APPEND_SQL = (f"SELECT bk, gk, src_stm_id, upd_dttm FROM hub_customer "
                                  f"UNION ALL {NEW_CUSTOMER_KEYS_LATEST_SQL}")
+_INCOMING_KEYS = (
+    f"(SELECT 'rdv.h_cu' AS hub, 1101 AS hub_src, 'customer_id' AS col, {_CUSTOMER_KEYS} AS bk, gk_customer_id AS gk FROM sdv_orders "
+    f"UNION SELECT r.ref_to_hub, r.src, 'payer_id', coalesce(CAST(payer_id AS VARCHAR), '-1'), gk_payer_id FROM sdv_orders o "
+    f"JOIN {_PAYER_ROUTES} ON o.payer_kind = r.v UNION SELECT 'rdv.h_or', 1001, 'gk_pk', {_ORDER_KEY}, gk_pk FROM sdv_orders WHERE {_ORDER_RULE})")
+COLLIDING_KEYS_SQL = (
+    "SELECT DISTINCT h.bk, h.gk, CAST(1001 AS BIGINT) AS src_stm_id, TIMESTAMP '2026-10-01 00:00:00' AS upd_dttm, k.bk AS new_bk, k.gk AS new_gk, "
+    f"k.col AS s2t_col_nm, h.hub AS hub_nm, CAST(h.src_stm_id AS BIGINT) AS hub_src_stm_id FROM {_INCOMING_KEYS} k JOIN {_ALL_HUBS} h "
+    "ON h.hub = k.hub AND h.src_stm_id = k.hub_src AND (h.bk = k.bk) <> (h.gk = k.gk)")

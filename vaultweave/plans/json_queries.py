@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultweave.operators import kv_json as K
+from vaultweave.operators.xml_text import explode_xml, invalid_xml
 from vaultweave.sources.tables import read_table
 
 REQUEST_COLUMNS = ["request_history_gid", "object_ref_id", "properties"]
@@ -34,6 +35,20 @@ def search_answer_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.search_kv(explode_request_properties(spark, base_dir))
 
 
+def _answers(spark, base_dir) -> DataFrame:
+    return search_answer_values(spark, base_dir).select("request_history_gid", "object_ref_id", "jkey", "jvalue")
+
+
+def explode_answer_xml(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per XML element of the request answers."""
+    return explode_xml(_answers(spark, base_dir), "jvalue").drop("jvalue")
+
+
+def invalid_answer_xml(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of the request answers that are not well-formed XML."""
+    return invalid_xml(_answers(spark, base_dir), "jvalue")
+
+
 def invalid_request_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that are not key/value lists, with the reason."""
     return K.invalid_documents(_requests(spark, base_dir), "properties",

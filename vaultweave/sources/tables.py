@@ -45,6 +45,11 @@ SCHEMAS: dict[str, str] = {
         "gk_payer_id STRING, order_status STRING, order_priority STRING, "
         "total_amount DECIMAL(18,2), created_at TIMESTAMP_NTZ, note STRING, "
         "gk_pk STRING"),
+    "sdv_order_lines": (
+        "ssn INT, order_no BIGINT, line_no BIGINT, order_key STRING, "
+        "gk_order_key STRING, recipient_id BIGINT, gk_recipient_id STRING, "
+        "seller_kind STRING, seller_id BIGINT, gk_seller_id STRING, qty INT, "
+        "unit_price DECIMAL(18,2), item STRING, gk_pk STRING"),
     "hub_customer": _HUB_DDL,
     "hub_party": _HUB_DDL,
     "hub_order": _HUB_DDL,
@@ -73,6 +78,7 @@ SCHEMAS: dict[str, str] = {
 # tables, as the loaders refer to them.
 WAREHOUSE_NAMES: dict[str, str] = {
     "sdv_shop.orders": "sdv_orders",
+    "sdv_shop.order_line": "sdv_order_lines",
     "rdv.h_cu": "hub_customer",
     "rdv.h_pa": "hub_party",
     "rdv.h_or": "hub_order",
