@@ -45,9 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's place in sequences of 2,048 tokens."""
+    """Each document's token ids, and their place in sequences of 2,048."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, path, keep_ids=False)
+    return packing.pack_documents(docs, path)
 
 
 STAGES = [

@@ -40,9 +40,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
+    """All documents packed into sequences of 2,048 tokens; of the ids, their checksums."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(read(spark, folder, "documents"), path, keep_ids=False)
+    return packing.pack_documents(read(spark, folder, "documents"), path).drop("ids")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave.session import work_dir
+
 #: Word characters are all but the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -13,6 +15,13 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new shared work folder and read again; takes less room than a checkpoint where texts or ids are long."""
+    path = work_dir(df.sparkSession, "table")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small(df: DataFrame, most: int = 200_000) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows, else as it is."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
