@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.components import connected_components
-from vaultweave.llm.tables import small
+from vaultweave.llm.tables import numbered, small
 from vaultweave.llm.text_arrays import chunks, gram_sets, mix
 from vaultweave.session import cut_lineage
 
@@ -191,7 +191,11 @@ def _with_stragglers(links: DataFrame, sliced: DataFrame, texts: DataFrame, perc
 
 
 def drop_similar(docs: DataFrame, percent: int = 75, key: str = "doc_id", column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group that ``link_similar`` finds, the one with the smallest key."""
-    groups = link_similar(docs, percent, key, column)
-    extra = cut_lineage(groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key")))
-    return docs.join(small(extra), F.col(key) == F.col("_key"), "left_anti")
+    """``docs`` with one document of each group that ``link_similar`` finds, the one with the smallest key.
+
+    Keys may be null or repeated: each row counts as a document of its own.
+    """
+    rows = numbered(docs, key)
+    groups = link_similar(rows, percent, "_row", column)
+    extra = cut_lineage(groups.where(F.col("_row") != F.col("component_id")).select("_row"))
+    return rows.join(small(extra), "_row", "left_anti").select(docs.columns)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.tables import small
+from vaultweave.llm.tables import numbered, small
 from vaultweave.llm.text_arrays import GRAM_WORDS, Texts, _power_arrays, chunks, mix, window_hashes
 from vaultweave.session import cut_lineage
 
@@ -85,23 +85,23 @@ def text_measures(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def measure(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str = "source") -> DataFrame:
-    """Per row of ``docs``: ``key``, ``host``, the counts of ``COUNTS`` and the arrays of its lines."""
+    """Per row of ``docs``, which has a unique ``_row``: ``_row``, ``key``, ``host``, the counts of ``COUNTS`` and the arrays of its lines."""
     lists = {"lines": pa.int64(), "line_signatures": pa.int64(), "line_words": pa.int32(), "line_numbers": pa.int32()}
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column(2)):
+            for texts in chunks(batch.column(3)):
                 found = text_measures(texts)
                 offsets = np.concatenate([[0], np.cumsum(found["n_lines"])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[texts.rows], batch.column(1)[texts.rows], *(pa.array(found[c], pa.int64()) for c in COUNTS),
+                    [*(batch.column(n)[texts.rows] for n in range(3)), *(pa.array(found[c], pa.int64()) for c in COUNTS),
                      *(pa.ListArray.from_arrays(offsets, pa.array(found[c], t)) for c, t in lists.items())],
-                    ["key", "host", *COUNTS, *lists])
+                    ["_row", "key", "host", *COUNTS, *lists])
 
     counts = ", ".join(f"{c} long" for c in COUNTS)
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(host).cast("string").alias("host"), column).mapInArrow(
-        of_batch, f"key {kind}, host string, {counts}, lines array<long>, line_signatures array<long>, line_words array<int>, line_numbers array<int>")
+    return docs.select("_row", F.col(key).alias("key"), F.col(host).cast("string").alias("host"), column).mapInArrow(
+        of_batch, f"_row long, key {kind}, host string, {counts}, lines array<long>, line_signatures array<long>, line_words array<int>, line_numbers array<int>")
 
 
 def boilerplate_lines(measured: DataFrame, most_documents: int, unrelated: float = 0.5) -> DataFrame:
@@ -131,24 +131,31 @@ def judge(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str
     boilerplate lines (``removed_lines``, numbers from 0 of the lines between line
     breaks), a document must have the share ``least_left`` of its words left. A null text has no words; null is a host as well.
     """
+    return _judged(numbered(docs, key), key, column, host, most_documents, least_words, most_repeated, least_left).drop("_row")
+
+
+def _judged(docs: DataFrame, key: str, column: str, host: str = "source", most_documents: int = 10,
+            least_words: int = 10, most_repeated: int = 20, least_left: float = 0.2) -> DataFrame:
+    """``judge`` for ``docs`` with a unique ``_row``, which the result has too."""
     measured = cut_lineage(measure(docs, key, column, host))
     common = cut_lineage(boilerplate_lines(measured, most_documents)).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    lines = measured.select("key", "host", F.explode(F.array_distinct("lines")).alias("line"))
+    lines = measured.select("_row", "host", F.explode(F.array_distinct("lines")).alias("line"))
     removed = (lines.join(small(common), F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
-               .groupBy("key").agg(F.collect_set("line").alias("_common")))
+               .groupBy("_row").agg(F.collect_set("line").alias("_common")))
     each = F.arrays_zip("lines", "line_words", "line_numbers")
     gone = F.filter(each, lambda x: F.array_contains(F.col("_common"), x["lines"]))
-    result = measured.join(removed, "key", "left").withColumn("_gone", F.coalesce(gone, F.slice(each, 1, 0)))
+    result = measured.join(removed, "_row", "left").withColumn("_gone", F.coalesce(gone, F.slice(each, 1, 0)))
     left = F.col("n_words") - F.aggregate("_gone", F.lit(0).cast("long"), lambda acc, x: acc + x["line_words"])
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    return (result.select(F.col("key").alias(key), *COUNTS, failed.alias("base_failed"), left.alias("words_left"),
+    return (result.select("_row", F.col("key").alias(key), *COUNTS, failed.alias("base_failed"), left.alias("words_left"),
                           F.col("_gone.line_numbers").alias("removed_lines"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words"))))
 
 
 def clean(docs: DataFrame, key: str = "doc_id", column: str = "text", **limits) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, without their boilerplate lines. ``key`` must be unique."""
-    verdict = judge(docs, key, column, **limits).where("kept").select(F.col(key).alias("_key"), "removed_lines")
-    lines = F.filter(F.split(column, "\n", -1), lambda line, n: ~F.array_contains(F.col("removed_lines"), n))
-    cut = F.when(F.size("removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col(column))
-    return docs.join(verdict, F.col(key) == F.col("_key")).withColumn(column, cut).select(docs.columns)
+    """The rows of ``docs`` that ``judge`` keeps, without their boilerplate lines. ``key`` may be null or repeated."""
+    rows = numbered(docs, key)
+    verdict = _judged(rows, key, column, **limits).where("kept").select("_row", F.col("removed_lines").alias("_removed"))
+    lines = F.filter(F.split(column, "\n", -1), lambda line, n: ~F.array_contains(F.col("_removed"), n))
+    cut = F.when(F.size("_removed") > 0, F.array_join(lines, "\n")).otherwise(F.col(column))
+    return rows.join(verdict, "_row").withColumn(column, cut).select(docs.columns)

@@ -22,6 +22,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with ``_row``, a whole number that no two rows share and that rises with ``key``, nulls last.
+
+    A ``key`` of unique whole numbers is taken as it is; otherwise the rows are numbered in a written table.
+    """
+    whole = docs.schema[key].dataType.typeName() in ("byte", "short", "integer", "long")
+    if whole and docs.groupBy(F.col(key).alias("k")).count().where("count > 1 OR k IS NULL").isEmpty():
+        return docs.withColumn("_row", F.col(key).cast("long"))
+    # The first numbers spread rows of one key over the sort's ranges.
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col(key).asc_nulls_last(), "_row")
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def small(df: DataFrame, most: int = 200_000) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``most`` rows, else as it is."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
