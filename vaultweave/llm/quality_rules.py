@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave.llm.ngram_join import link_similar
 from vaultweave.llm.tables import numbered, small
 from vaultweave.llm.text_arrays import GRAM_WORDS, Texts, _power_arrays, chunks, mix, window_hashes
 from vaultweave.session import cut_lineage
@@ -35,7 +36,7 @@ def _distinct(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def text_measures(texts: Texts) -> dict[str, np.ndarray]:
-    """Counts of each text, and of its lines that have words: hash, number, words, and a signature of the text's other lines."""
+    """Counts of each text, and of its lines that have words: hash, number and words."""
     data, bounds = texts.data, texts.bounds
     starts, ends, first = texts.words()
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -64,21 +65,10 @@ def text_measures(texts: Texts) -> dict[str, np.ndarray]:
     plain = texts.span_hashes(starts, ends, "case+digits")
     power, inverse = _power_arrays(len(plain) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(plain * power[:len(plain)], dtype=np.uint64)])
-    signatures = np.zeros(0, np.uint64)
-    if len(a):
-        # Lines with words hold all words, one after another. Three words in a row are seldom common to unrelated texts.
-        triples = np.full(len(plain), 2**64 - 1, np.uint64)
-        within = np.flatnonzero(np.arange(len(plain)) + 3 <= np.repeat(b, b - a))
-        triples[within] = window_hashes(plain, 3)[within]
-        of_line, places = np.minimum.reduceat(triples, a), np.flatnonzero(np.diff(line_owner, prepend=-1))
-        lines_each = np.diff(np.append(places, len(a)))
-        least = np.repeat(np.minimum.reduceat(of_line, places), lines_each)
-        others = np.where(of_line == least, np.uint64(2**64 - 1), of_line)
-        signatures = np.where(of_line == least, np.repeat(np.minimum.reduceat(others, places), lines_each), least)
     return {
         "n_words": np.diff(first), "word_chars": _per_text(characters[ends] - characters[starts], first),
         "n_symbols": _per_text(_SYMBOL[data], bounds), "n_dup_lines": n_lines - np.bincount(line_owner[kept], minlength=len(texts)),
-        "n_repeat_words": _per_text(np.cumsum(covered)[:-1] > 0, first), "line_signatures": signatures.view(np.int64),
+        "n_repeat_words": _per_text(np.cumsum(covered)[:-1] > 0, first),
         "lines": mix((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64)).view(np.int64), "line_words": b - a,
         "line_numbers": passed[line_starts] - passed[bounds[line_owner]], "n_lines": n_lines,
     }
@@ -86,7 +76,7 @@ def text_measures(texts: Texts) -> dict[str, np.ndarray]:
 
 def measure(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str = "source") -> DataFrame:
     """Per row of ``docs``, which has a unique ``_row``: ``_row``, ``key``, ``host``, the counts of ``COUNTS`` and the arrays of its lines."""
-    lists = {"lines": pa.int64(), "line_signatures": pa.int64(), "line_words": pa.int32(), "line_numbers": pa.int32()}
+    lists = {"lines": pa.int64(), "line_words": pa.int32(), "line_numbers": pa.int32()}
 
     def of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,25 +91,28 @@ def measure(docs: DataFrame, key: str = "doc_id", column: str = "text", host: st
     counts = ", ".join(f"{c} long" for c in COUNTS)
     kind = docs.schema[key].dataType.simpleString()
     return docs.select("_row", F.col(key).alias("key"), F.col(host).cast("string").alias("host"), column).mapInArrow(
-        of_batch, f"_row long, key {kind}, host string, {counts}, lines array<long>, line_signatures array<long>, line_words array<int>, line_numbers array<int>")
+        of_batch, f"_row long, key {kind}, host string, {counts}, lines array<long>, line_words array<int>, line_numbers array<int>")
 
 
-def boilerplate_lines(measured: DataFrame, most_documents: int, unrelated: float = 0.5) -> DataFrame:
-    """``host`` and ``line`` of each line that over ``most_documents`` documents of a host hold.
+def boilerplate_lines(measured: DataFrame, docs: DataFrame, column: str, most_documents: int) -> DataFrame:
+    """``_row`` and ``_common``, the lines of a document that over ``most_documents`` documents of its host hold.
 
-    Copies of one text hold the same lines without these being boilerplate. So
-    documents are told apart by the smallest hash of three words in a row in their
-    other lines, and of a line's documents the share ``unrelated`` must differ.
+    Near copies of one text hold the same lines without these being boilerplate,
+    so each group that ``link_similar`` finds counts as one document, however
+    many copies it has.
     """
-    each = F.explode(F.array_distinct(F.arrays_zip("lines", "line_signatures"))).alias("each")
-    entries = measured.select("host", each).select("host", F.col("each.lines").alias("line"), F.col("each.line_signatures").alias("signature"))
-    frequent = cut_lineage(entries.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > most_documents))
-    same_host = F.col("host").eqNullSafe(F.col("_host"))
-    of_frequent = entries.join(small(frequent.select(F.col("host").alias("_host"), F.col("line").alias("_line"))),
-                               same_host & (F.col("line") == F.col("_line")))
-    families = of_frequent.groupBy("host", "line", "signature").count().groupBy("host", "line").agg(
-        F.count("*").alias("families"), F.sum("count").alias("documents"))
-    return families.where((F.col("families") > most_documents) & (F.col("families") >= unrelated * F.col("documents"))).select("host", "line")
+    lines = measured.select("_row", "host", F.explode(F.array_distinct("lines")).alias("line"))
+    same_line = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
+
+    def often(entries: DataFrame) -> DataFrame:
+        found = entries.groupBy("host", "line").count().where(F.col("count") > most_documents)
+        return small(cut_lineage(found.select(F.col("host").alias("_host"), F.col("line").alias("_line"))))
+
+    held = cut_lineage(lines.join(often(lines), same_line).select("_row", "host", "line"))
+    holders = docs.join(small(held.select("_row").distinct(), 1_000_000), "_row", "left_semi")
+    groups = link_similar(holders, key="_row", column=column).select("_row", "component_id")
+    distinct = held.join(groups, "_row").select("host", "line", "component_id").distinct()
+    return held.join(often(distinct), same_line).groupBy("_row").agg(F.collect_set("line").alias("_common"))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str = "source", most_documents: int = 10,
@@ -138,10 +131,7 @@ def _judged(docs: DataFrame, key: str, column: str, host: str = "source", most_d
             least_words: int = 10, most_repeated: int = 20, least_left: float = 0.2) -> DataFrame:
     """``judge`` for ``docs`` with a unique ``_row``, which the result has too."""
     measured = cut_lineage(measure(docs, key, column, host))
-    common = cut_lineage(boilerplate_lines(measured, most_documents)).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    lines = measured.select("_row", "host", F.explode(F.array_distinct("lines")).alias("line"))
-    removed = (lines.join(small(common), F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
-               .groupBy("_row").agg(F.collect_set("line").alias("_common")))
+    removed = boilerplate_lines(measured, docs, column, most_documents)
     each = F.arrays_zip("lines", "line_words", "line_numbers")
     gone = F.filter(each, lambda x: F.array_contains(F.col("_common"), x["lines"]))
     result = measured.join(removed, "_row", "left").withColumn("_gone", F.coalesce(gone, F.slice(each, 1, 0)))
