@@ -122,7 +122,8 @@ def judge(docs: DataFrame, key: str = "doc_id", column: str = "text", host: str
     ``base_failed`` marks fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in 5-word runs that repeat. Without its
     boilerplate lines (``removed_lines``, numbers from 0 of the lines between line
-    breaks), a document must have the share ``least_left`` of its words left. A null text has no words; null is a host as well.
+    breaks), a document must have ``least_words`` words and the share ``least_left``
+    of its words left. A null text has no words; null is a host as well.
     """
     return _judged(numbered(docs, key), key, column, host, most_documents, least_words, most_repeated, least_left).drop("_row")
 
@@ -139,7 +140,8 @@ def _judged(docs: DataFrame, key: str, column: str, host: str = "source", most_d
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return (result.select("_row", F.col("key").alias(key), *COUNTS, failed.alias("base_failed"), left.alias("words_left"),
                           F.col("_gone.line_numbers").alias("removed_lines"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_left * F.col("n_words"))))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= least_words)
+                        & (F.col("words_left") >= least_left * F.col("n_words"))))
 
 
 def clean(docs: DataFrame, key: str = "doc_id", column: str = "text", **limits) -> DataFrame:
