@@ -1,5 +1,5 @@
 """Personal data in texts: patterns propose spans, checksums and limits confirm
-them, and words just before a span raise its score.
+them, and words near a span raise its score.
 
 Only built-in column functions are used. A pattern's places come from the
 lengths of its matches and of the text between them. Patterns are written so
@@ -43,7 +43,7 @@ class Kind:
     pattern: str
     hint: str                 # some text that every match needs; looked for first
     score: float
-    context: str              # words which, shortly before a span, add 0.3
+    context: str              # words which, shortly before or after a span, add 0.3
     valid: object = None      # match text -> Column
 
 
@@ -60,7 +60,7 @@ KINDS = (
          r"[A-Z]{2}[0-9]{2}", 0.7, r"(?i)iban|account|bank", _mod_97),
     # Nothing in these digits can be checked, so they count only next to a word that names them.
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]", 0.3,
-         r"(?i)\bssn\b|social security|tax id"),
+         r"(?i)\bssns?\b|social security|tax id"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -74,9 +74,8 @@ def personal_spans(text: Column, threshold: float = 0.5) -> Column:
     """
     parts = []
     for kind in KINDS:
-        def score(gap: Column, kind: Kind = kind) -> Column:
-            near = F.substring(gap, -40, 40).rlike(kind.context)
-            return F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0)
+        def score(near: Column, kind: Kind = kind) -> Column:
+            return F.lit(kind.score) + F.when(near.rlike(kind.context), 0.3).otherwise(0.0)
 
         spans = F.filter(found_spans(text, kind.name, kind.pattern, score, kind.valid), lambda s: s.score >= threshold)
         parts.append(F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(f"array<{SPAN}>")))

@@ -10,15 +10,46 @@ from pyspark.sql import functions as F
 SPAN = "struct<kind:string,start:int,end:int,score:double,value:string>"
 
 
+#: Characters on each side of a match that are its context.
+NEAR = 40
+
+
+def _contexts(gaps: Column, forward: bool) -> Column:
+    """For each text between matches, it and those before it without the matches, as far as ``NEAR`` characters go.
+
+    What only separates the items of a list takes no room, so a label holds for
+    all of them. Backward, ``gaps`` are in reverse order, and words that lead up
+    to a further match, as in ``, ssn 1``, are left to that one.
+    """
+    def step(acc: Column, gap: Column) -> Column:
+        if forward:
+            own, joined = gap, F.substring(F.concat(acc.near, F.lit(" "), F.substring(gap, -NEAR, NEAR)), -NEAR, NEAR)
+        else:
+            leads = (F.size(acc.found) > 0) & (F.length(gap) <= 2 * NEAR)
+            own = F.when(leads, F.regexp_replace(gap, r"[^,;.)\n]++$", "")).otherwise(gap)
+            joined = F.substring(F.concat(F.substring(own, 1, NEAR), F.lit(" "), acc.near), 1, NEAR)
+        separates = (F.length(own) <= NEAR) & own.rlike(r"^[^\p{L}\p{N}]*+(?:(?:and|or)[^\p{L}\p{N}]++)?+$")
+        near = F.when(separates, acc.near).otherwise(joined)
+        return F.struct(near.alias("near"), F.concat(acc.found, F.array(near)).alias("found"))
+
+    empty = F.struct(F.lit("").alias("near"), F.array().cast("array<string>").alias("found"))
+    return F.aggregate(gaps, empty, step, lambda acc: acc.found)
+
+
 def found_spans(text: Column, kind: str, pattern: str, score: Callable[[Column], Column] | None = None,
                 valid: Callable[[Column], Column] | None = None) -> Column:
     """The leftmost, non-overlapping matches of ``pattern`` for which ``valid`` holds, in order.
 
-    ``score`` gets the text between a match and the one before it. Starts and
+    ``score`` gets the text near a match, before and after it, without other matches. Starts and
     ends count characters; the end is exclusive.
     """
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.filter(F.zip_with(between, matches, lambda gap, m: F.struct(gap.alias("gap"), m.alias("m"))),
+    near = F.array().cast("array<string>")
+    if score:
+        after = F.reverse(_contexts(F.reverse(between), False))
+        near = F.zip_with(_contexts(between, True), F.slice(after, 2, F.size(matches)), lambda a, b: F.concat(a, F.lit("\n"), b))
+    pairs = F.zip_with(between, matches, lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
+    pairs = F.filter(F.zip_with(pairs, near, lambda p, n: F.struct(p.gap.alias("gap"), p.m.alias("m"), n.alias("near"))),
                      lambda p: p.m.isNotNull())
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
@@ -26,7 +57,7 @@ def found_spans(text: Column, kind: str, pattern: str, score: Callable[[Column],
         start = acc.at + F.length(p.gap)
         end = start + F.length(p.m)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
-                        (score(p.gap) if score else F.lit(1.0)).alias("score"), p.m.alias("value"))
+                        (score(p.near) if score else F.lit(1.0)).alias("score"), p.m.alias("value"))
         spans = F.concat(acc.spans, F.array(span).cast(f"array<{SPAN}>"))
         return F.struct(end.alias("at"), (F.when(valid(p.m), spans).otherwise(acc.spans) if valid else spans).alias("spans"))
 
