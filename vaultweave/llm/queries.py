@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.llm import (
-    chat_format, language_id, mixing, ngram_join, packing, personal_data, quality_rules, secret_scan, vector_search, warc,
+    chat_format, conversation_repair, importance_resampling, language_id, mixing, ngram_join, packing, personal_data, quality_classifier,
+    quality_rules, secret_scan, vector_search, warc,
 )
 from vaultweave.llm.spans import count_of, span_list
 from vaultweave.llm.tables import read
@@ -99,3 +100,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(~F.col("held_out")))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labelled ones."""
+    docs, held_out = read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality_classifier.learn_quality(docs, read(spark, folder, "labels").where(~held_out))
+    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts in their words."""
+    return importance_resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repair_digests(turns: DataFrame, every: DataFrame) -> DataFrame:
+    """The faults and cheapest repair of each conversation; of the repaired turns, a digest."""
+    lines = F.array_join(F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text)), "\n")
+    return conversation_repair.repair_conversations(turns, every).withColumn("repaired_sha256", _sha256(lines)).drop("repaired")

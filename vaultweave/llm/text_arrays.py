@@ -71,10 +71,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and where each text's words begin."""
+    def words(self, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and where each text's words begin; ``apart`` says which bytes lie between words."""
         inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = ~_SPACE[self.data]
+        inside[1:-1] = ~apart[self.data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         # A word that runs over the border of two texts is two words.
