@@ -38,18 +38,21 @@ def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def role_closure(e: DataFrame) -> DataFrame:
     """``(start, node, hops)``: least hops between roles (nodes that are edge targets)."""
     roles = e.select(F.col("_dst").alias("_src")).distinct()
-    known = cut_lineage(e.join(roles, on="_src", how="left_semi")
-                        .select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
-    changed = known
+    known = changed = cut_lineage(e.join(roles, on="_src", how="left_semi")
+                                  .select(F.col("_src").alias("start"), F.col("_dst").alias("node"), F.lit(1).alias("hops")))
     while not changed.isEmpty():
         # Only pairs that the last round found or shortened can lead to something new.
-        longer = _longer(changed, known).unionByName(_longer(known, changed))
-        improved = cut_lineage(known.unionByName(longer).groupBy("start", "node").agg(F.min("hops").alias("hops")))
-        changed = cut_lineage(improved.join(known, on=["start", "node", "hops"], how="left_anti"))
-        known = improved
+        known, changed = shortened(known, _longer(changed, known).unionByName(_longer(known, changed)))
     return known
 
 
+def shortened(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``known`` pairs (``start``, ``node``, ``hops``) with the better ones of ``offers``, and those of them that are new or shorter."""
+    both = known.select("start", "node", "hops", F.col("hops").alias("_before")).unionByName(offers, allowMissingColumns=True)
+    best = cut_lineage(both.groupBy("start", "node").agg(F.min("hops").alias("hops"), F.max("_before").alias("_before")))
+    return best.drop("_before"), best.where("_before IS NULL OR hops < _before").drop("_before")
+
+
 def _longer(a: DataFrame, b: DataFrame) -> DataFrame:
     """Paths of ``a`` continued by paths of ``b``, the shortest for each pair."""
     a, b = a.alias("a"), b.alias("b")
@@ -66,6 +69,36 @@ def _attach(e: DataFrame, closure: DataFrame) -> DataFrame:
     return direct.unionByName(via).groupBy("start", "node").agg(F.min("hops").cast("int").alias("hops"))
 
 
+def refreshed_closure(closure: DataFrame, edges: DataFrame, removed: DataFrame, added: DataFrame, src: str = "member",
+                      dst: str = "roleid") -> tuple[DataFrame, DataFrame]:
+    """What a batch of changed edges does to a ``transitive_closure`` of ``edges``.
+
+    Returns the starts whose paths it may touch (``start``) and all their rows
+    in the new closure; the rows of every other start stay as they are.
+    Removing an absent edge or adding a present one changes nothing.
+
+    A start is touched only if it led to the source of a changed edge before.
+    Untouched nodes keep their distances, so new paths are followed only until
+    they leave the touched part of the graph.
+    """
+    closure = closure.select("start", "node", "hops")
+    before, removed, added = (_edges(df, src, dst) for df in (edges, removed, added))
+    after = cut_lineage(before.join(removed, ["_src", "_dst"], "left_anti").union(added).distinct())
+    changed = before.exceptAll(after).union(after.exceptAll(before)).select(F.col("_src").alias("node")).distinct()
+    touched = cut_lineage(closure.join(changed, "node", "left_semi").select("start").union(changed).distinct())
+
+    first = cut_lineage(after.join(touched.withColumnRenamed("start", "_src"), "_src", "left_semi"))
+    ends = first.select(F.col("_dst").alias("start")).distinct()
+    settled = closure.join(ends, "start", "left_semi").join(touched, "start", "left_anti")
+    # Touched nodes that further touched ones lead to; most starts are led to by nothing.
+    inner = cut_lineage(first.join(touched.join(ends, "start", "left_semi").withColumnRenamed("start", "_src"), "_src", "left_semi"))
+    known = longer = cut_lineage(_attach(inner, settled))
+    while not longer.isEmpty():
+        known, longer = shortened(known, inner.join(longer, F.col("_dst") == F.col("start")).groupBy(F.col("_src").alias("start"), "node")
+                                  .agg((F.min("hops") + 1).alias("hops")))
+    return touched, _attach(first, settled.unionByName(known))
+
+
 def transitive_closure(edges: DataFrame, src: str = "member", dst: str = "roleid") -> DataFrame:
     """``(start, node, hops)`` for every start node and every node it reaches.
 

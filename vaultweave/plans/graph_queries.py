@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave.operators.cycles import cycle_groups
 from vaultweave.operators.graph import owned_objects, reachable, transitive_closure
 from vaultweave.sources.tables import read_table
 
@@ -31,6 +32,12 @@ def effective_roles_all_members(spark: SparkSession, base_dir: str) -> DataFrame
     return closure.select(F.col("start").alias("member"), F.col("node").alias("role_id"), F.col("hops").cast("int"))
 
 
+def role_cycle_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roles that inherit one another in a cycle, by group."""
+    found = cycle_groups(read_table(spark, base_dir, "role_members"))
+    return found.select(F.col("node").alias("role_id"), "group_id", F.col("n_nodes").alias("n_roles"))
+
+
 def _bounded_walk(seed_sql: str) -> str:
     return (
         "WITH RECURSIVE e AS (SELECT DISTINCT member, roleid FROM role_members), "
@@ -50,3 +57,7 @@ ROLE_CLOSURE_SQL = (
     "w(member, node, hops) AS (SELECT member, roleid, 1 FROM e UNION "
     "SELECT w.member, e.roleid, w.hops + 1 FROM w JOIN e ON e.member = w.node WHERE w.hops < (SELECT n FROM lim)) "
     "SELECT member, node AS role_id, CAST(min(hops) AS INTEGER) AS hops FROM w GROUP BY member, node")
+ROLE_CYCLES_SQL = (
+    f"WITH c AS ({ROLE_CLOSURE_SQL}), g AS (SELECT a.member AS role_id, min(b.role_id) AS group_id FROM c a JOIN c b ON b.member = a.member "
+    "JOIN c r ON r.member = b.role_id AND r.role_id = a.member WHERE a.role_id = a.member GROUP BY a.member) "
+    "SELECT role_id, group_id, count(*) OVER (PARTITION BY group_id) AS n_roles FROM g")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultweave.functions.dates import valid_at
 from vaultweave.functions.keys import hash_diff
 from vaultweave.operators import history as H
+from vaultweave.operators.periods import join_valid, overlap_periods
 from vaultweave.plans.mapping_sync import read_results, run_mapping_sync
 from vaultweave.plans.parameters import AS_OF
 from vaultweave.session import work_dir
@@ -152,6 +153,19 @@ def mapping_column_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.column_changes(classified, history, AS_OF)
 
 
+def mapping_overlap_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a mapping key has two or more valid versions."""
+    return overlap_periods(_history(spark, base_dir))
+
+
+def order_mapping_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order row with the column mappings valid on the day it was created."""
+    orders = read_table(spark, base_dir, "sdv_orders").select("ssn", "gk_pk", "order_no", "shop_code", "created_at")
+    versions = _history(spark, base_dir).where("schema_stg = 'stg_shop' AND table_name_stg = 'orders'").select(
+        "column_name_stg", "schema_rdv", "table_name_rdv", "column_name_rdv", "ref_to_stg", "eff_dt", "end_dt")
+    return join_valid(orders, versions, F.to_date("created_at"))
+
+
 def publish_shop_mappings(spark: SparkSession, base_dir: str) -> str:
     """Run the shop's mapping sync in a new store and return the store's folder."""
     root = work_dir(spark, "mapping")
@@ -319,3 +333,15 @@ COLUMN_CHANGES_SQL = f"WITH {_classes_ctes()} " + " UNION ALL ".join(
     f"c.change = 'changed' AS seen_by_hash FROM cls c JOIN s2t_mapping m ON {_same_key('c', 'm')} AND {_cur('2026-10-01', 'm')} "
     f"JOIN st s ON {_same_key('c', 's')} AND s.apply_f = 0 "
     f"WHERE c.change IN ('changed', 'unchanged') AND m.{column} IS DISTINCT FROM s.{column}" for column in MAPPING_TRACKED)
+# Counts the valid versions at every day on which their number may change.
+OVERLAP_PERIODS_SQL = (
+    f"WITH v AS (SELECT {_K}, eff_dt - DATE '1970-01-01' AS a, end_dt - DATE '1970-01-01' + 1 AS b FROM s2t_mapping WHERE eff_dt <= end_dt), "
+    f"p AS (SELECT {_K}, a AS d FROM v UNION SELECT {_K}, b FROM v), "
+    f"c AS (SELECT {', '.join(f'p.{k}' for k in _KEY_NAMES)}, p.d, count(v.a) AS n FROM p LEFT JOIN v ON {_same_key('p', 'v')} AND v.a <= p.d AND p.d < v.b GROUP BY ALL), "
+    f"s AS (SELECT *, lead(d) OVER k AS until, count(*) FILTER (n < 2) OVER (PARTITION BY {_K} ORDER BY d) AS run FROM c WINDOW k AS (PARTITION BY {_K} ORDER BY d)) "
+    f"SELECT {_K}, DATE '1970-01-01' + CAST(min(d) AS INTEGER) AS from_dt, DATE '1970-01-01' + CAST(max(until) - 1 AS INTEGER) AS to_dt, "
+    f"max(n) AS max_versions FROM s WHERE n >= 2 GROUP BY {_K}, run")
+ORDER_VERSIONS_SQL = (
+    "SELECT o.ssn, o.gk_pk, o.order_no, o.shop_code, o.created_at, m.column_name_stg, m.schema_rdv, m.table_name_rdv, m.column_name_rdv, m.ref_to_stg, "
+    "m.eff_dt, m.end_dt FROM sdv_orders o JOIN s2t_mapping m ON CAST(o.created_at AS DATE) BETWEEN m.eff_dt AND m.end_dt "
+    "WHERE m.schema_stg = 'stg_shop' AND m.table_name_stg = 'orders'")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.functions.keys import business_key, composite_key
+from vaultweave.operators.clusters import master_keys
 from vaultweave.operators.hubs import (
     identity_violations, key_collisions, load_own_hub, load_reference_hub, load_routed_hubs, new_hub_keys,
 )
@@ -203,6 +204,11 @@ def hub_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_collisions(_all_hubs(spark, base_dir), by=("hub",))
 
 
+def hub_master_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master row of each group of hub rows that mean one thing."""
+    return master_keys(_all_hubs(spark, base_dir), ("hub", "src_stm_id"))
+
+
 def record_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored collision history after the orders' keys are checked against the hubs."""
     path = work_dir(spark, "collisions")
@@ -315,3 +321,14 @@ COLLIDING_KEYS_SQL = (
     "SELECT DISTINCT h.bk, h.gk, CAST(1001 AS BIGINT) AS src_stm_id, TIMESTAMP '2026-10-01 00:00:00' AS upd_dttm, k.bk AS new_bk, k.gk AS new_gk, "
     f"k.col AS s2t_col_nm, h.hub AS hub_nm, CAST(h.src_stm_id AS BIGINT) AS hub_src_stm_id FROM {_INCOMING_KEYS} k JOIN {_ALL_HUBS} h "
     "ON h.hub = k.hub AND h.src_stm_id = k.hub_src AND (h.bk = k.bk) <> (h.gk = k.gk)")
+# Groups by repeated joins: each row of a shared key leads to all rows that keys of its rows lead to.
+MASTER_KEYS_SQL = (
+    "WITH RECURSIVE h AS (SELECT hub, src_stm_id, bk, gk, min(upd_dttm) AS t FROM (SELECT 'rdv.h_cu' AS hub, * FROM hub_customer "
+    "UNION ALL SELECT 'rdv.h_pa', * FROM hub_party UNION ALL SELECT 'rdv.h_or', * FROM hub_order) GROUP BY ALL), "
+    "n AS (SELECT *, row_number() OVER (ORDER BY t, bk, gk NULLS LAST) AS n FROM h), "
+    "e AS (SELECT a.n AS a, b.n AS b FROM n a JOIN n b ON a.hub = b.hub AND a.src_stm_id = b.src_stm_id AND a.bk = b.bk WHERE a.bk <> '-1' AND a.n <> b.n "
+    "UNION SELECT a.n, b.n FROM n a JOIN n b ON a.hub = b.hub AND a.src_stm_id = b.src_stm_id AND a.gk = b.gk "
+    "WHERE a.gk <> '00000000-0000-0000-0000-000000000000' AND a.n <> b.n), "
+    "r(a, b) AS (SELECT n, n FROM n UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b), "
+    "m AS (SELECT a, min(b) AS master, count(*) AS n_keys FROM r GROUP BY a) "
+    "SELECT n.hub, n.src_stm_id, n.bk, n.gk, x.bk AS master_bk, x.gk AS master_gk, m.n_keys FROM n JOIN m ON m.a = n.n JOIN n x ON x.n = m.master")

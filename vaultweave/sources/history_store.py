@@ -9,7 +9,8 @@ readable, and of two writers that start from the same version one fails.
 
 The history is stored in parts, one for each staged source. A marker lists the
 parts of its version, so a merge writes the parts of the sources it changes and
-the others stay where an earlier version wrote them.
+the others stay where an earlier version wrote them. Other tables that change
+in small parts are stored in the same way.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from vaultweave.sources import storage
 
 MARKER = "_v"
 #: Tables stored in parts, and the column whose values tell the parts apart.
-SPLIT = {"history": "schema_stg"}
+SPLIT = {"history": "schema_stg", "closure": "member_part"}
 PART = "stored_part"
 
 
