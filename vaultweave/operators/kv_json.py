@@ -21,58 +21,81 @@ REASON_NO_LIST = "no_value_list"
 REASON_NOT_ARRAY = "value_list_not_array"
 
 
-#: Above this many bytes, text that does not parse may be valid but too large for a VARIANT.
-LARGEST_DOCUMENT = 64 << 20
+#: Above this many bytes or levels, text that does not parse may be valid but too large for a VARIANT.
+LARGEST_DOCUMENT, DEEPEST_DOCUMENT = 64 << 20, 1_000
 
+_OPTIONS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+            "maxNestingDepth": str(DEEPEST_DOCUMENT + 1)}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"(?<![0-9A-Za-z.+-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+-])"
+#: Numbers that no VARIANT holds exactly: over 38 digits, or exponents of three.
+_LONG_NUMBER = r"[0-9](?:[0-9.]{38}|[eE][+-]?[0-9]{3})"
+#: Such a number is read as a string that begins with this sign (of private use, so that texts don't have it).
+NUMBER_SIGN = "\ue0ff"
+#: Apart from white space, valid JSON has no control characters, so these can mark places in it.
+_MARK = "\x02"
 
-def _parsed(column: str) -> Column:
-    """The text as ``VARIANT``, or null if it is not one JSON value.
 
-    Strings may have any length. Of repeated field names the last counts. The
-    text is parsed as the first of two elements, so anything after its value
-    shows. A document too large to hold raises an error instead of passing for
-    invalid.
-    """
-    text = F.col(column)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", {"maxStringLen": str(2**31 - 1)})
-    items = F.try_variant_get(pair, "$", "array<variant>")
-    value = F.when(F.size(items) == 2, F.try_variant_get(pair, "$[0]", "variant"))
-    too_large = F.raise_error(F.concat(F.lit("JSON document too large to parse: "), F.octet_length(text).cast("string"), F.lit(" bytes")))
-    return F.coalesce(value, F.when(F.octet_length(text) > LARGEST_DOCUMENT, too_large))
+def _with_exact_numbers(text: Column) -> Column:
+    """``text`` with its numbers as strings, so that they keep all digits; only where one is too long."""
+    marked = F.regexp_replace(text, f"({_STRING})|({_NUMBER})", f"$1{_MARK}$2{_MARK}")
+    quoted = F.regexp_replace(F.replace(marked, F.lit(2 * _MARK), F.lit("")), f"{_MARK}([^{_MARK}]++){_MARK}", f'"{NUMBER_SIGN}$1"')
+    return F.when(text.rlike(_LONG_NUMBER) & ~text.contains(_MARK), quoted).otherwise(text)
 
 
-def _allow_repeated_fields(df: DataFrame) -> None:
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _depth(text: Column) -> Column:
+    """How many arrays and objects lie within one another at most."""
+    brackets = F.regexp_replace(text, _STRING[:-1] + r'(?:"|\z)' + r"|[^\[\]{}]++", "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
 
+    def step(acc: Column, sign: Column) -> Column:
+        now = acc.now + F.when(sign.isin("[", "{"), 1).when(sign.isin("]", "}"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(acc.most, now).alias("most"))
 
-def _field(variant: Column, name: str) -> Column:
-    return F.try_variant_get(variant, f"$.{name}", "variant")
+    deep = F.aggregate(F.split(brackets, ""), start, step, lambda acc: acc.most)
+    return F.when(F.length(brackets) > DEEPEST_DOCUMENT, deep).otherwise(0)
 
 
-def _as_array(variant: Column) -> Column:
-    return F.try_variant_get(variant, "$", "array<variant>")
+def with_parsed(df: DataFrame, column: str, into: str = "_doc") -> DataFrame:
+    """``df`` with ``into``: an array whose first element is the text's value, or null if it is not one JSON value.
 
+    Strings may have any length, and of repeated field names the last counts.
+    The text is parsed as the first of two elements, so anything after its value
+    shows. A document too large or too deep to hold raises an error instead of
+    passing for invalid.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(column)
+    # What a generator returns is not worked out again by the filters and columns that use it, so no document is parsed twice.
+    pair = df.select("*", F.explode(F.array(F.from_json(F.concat(F.lit("["), _with_exact_numbers(text), F.lit(",0]")), "variant", _OPTIONS))).alias(into))
+    last, more = (F.try_variant_get(into, f"$[{n}]", "variant") for n in (1, 2))
+    too_large = F.raise_error(F.concat(F.lit("JSON document too large to parse: "), F.octet_length(text).cast("string"), F.lit(" bytes")))
+    return pair.withColumn(into, F.when(last.isNotNull() & more.isNull(), F.col(into)).when(
+        (F.octet_length(text) > LARGEST_DOCUMENT) | (_depth(text) > DEEPEST_DOCUMENT), too_large))
 
-def _as_text(variant: Column, path: str) -> Column:
-    """A field as text: strings unescaped, other JSON values as JSON text, null as null."""
-    return F.try_variant_get(variant, path, "string")
+
+def _as_array(variant: str, path: str = "$[0]") -> Column:
+    return F.try_variant_get(variant, path, "array<variant>")
 
 
-def document_reason(column: str, path: str = LIST_FIELD) -> Column:
-    """Why a document cannot be flattened, or null when it can."""
-    doc = _parsed(column)
-    lst = _field(doc, path)
-    return (F.when(F.col(column).isNull(), F.lit(REASON_NULL))
-             .when(doc.isNull(), F.lit(REASON_NOT_JSON))
-             .when(lst.isNull() | F.is_variant_null(lst), F.lit(REASON_NO_LIST))
-             .when(_as_array(lst).isNull(), F.lit(REASON_NOT_ARRAY)))
+def exact_text(text: Column) -> Column:
+    """``text`` taken from a parsed document, with long numbers as they were written."""
+    return F.when(text.contains(NUMBER_SIGN), F.regexp_replace(text, f'"?{NUMBER_SIGN}([0-9.eE+-]++)"?', "$1")).otherwise(text)
+
+
+def _as_text(variant: str, path: str) -> Column:
+    """A field as text: strings unescaped, other JSON values as JSON text, null as null."""
+    return exact_text(F.try_variant_get(variant, path, "string"))
 
 
 def invalid_documents(df: DataFrame, column: str, keep=(), path: str = LIST_FIELD) -> DataFrame:
     """Rows whose document is not a key/value list, with the reason."""
-    _allow_repeated_fields(df)
-    return (df.select(*keep, document_reason(column, path).alias("reason"))
-              .where(F.col("reason").isNotNull()))
+    found = F.try_variant_get("_doc", f"$[0].{path}", "variant")
+    reason = (F.when(F.col(column).isNull(), F.lit(REASON_NULL))
+               .when(F.col("_doc").isNull(), F.lit(REASON_NOT_JSON))
+               .when(found.isNull() | F.is_variant_null(found), F.lit(REASON_NO_LIST))
+               .when(_as_array("_doc", f"$[0].{path}").isNull(), F.lit(REASON_NOT_ARRAY)))
+    return with_parsed(df, column).select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def explode_kv(df: DataFrame, column: str, path: str = LIST_FIELD,
@@ -83,11 +106,8 @@ def explode_kv(df: DataFrame, column: str, path: str = LIST_FIELD,
     gives null key and value. Null, invalid or list-less documents and empty
     lists give no rows (see :func:`invalid_documents`).
     """
-    _allow_repeated_fields(df)
-    items = _as_array(_field(_parsed(column), path))
-    exploded = df.select("*", F.posexplode(items).alias("_pos", "_el"))
-    return (exploded.select(*df.columns, _as_text(F.col("_el"), "$.key").alias(key_col),
-                            _as_text(F.col("_el"), "$.value").alias(value_col)))
+    exploded = with_parsed(df, column).select(*df.columns, F.explode(_as_array("_doc", f"$[0].{path}")).alias("_el"))
+    return exploded.select(*df.columns, _as_text("_el", "$.key").alias(key_col), _as_text("_el", "$.value").alias(value_col))
 
 
 def explode_nested_kv(flat: DataFrame, key: str = "message", key_col: str = "jkey",
@@ -99,23 +119,18 @@ def explode_nested_kv(flat: DataFrame, key: str = "message", key_col: str = "jke
     text); each element gives a row. Values of other keys are never parsed.
     """
     chosen = flat.where(F.col(key_col) == F.lit(key))
-    _allow_repeated_fields(flat)
-    items = _as_array(_parsed(value_col))
-    exploded = chosen.select("*", F.posexplode(items).alias("_pos", "_el"))
-    return exploded.select(*flat.columns, _as_text(F.col("_el"), "$.key").alias(out_key),
-                           _as_text(F.col("_el"), "$.value").alias(out_value))
+    exploded = with_parsed(chosen, value_col).select(*flat.columns, F.explode(_as_array("_doc")).alias("_el"))
+    return exploded.select(*flat.columns, _as_text("_el", "$.key").alias(out_key), _as_text("_el", "$.value").alias(out_value))
 
 
 def invalid_nested(flat: DataFrame, key: str = "message", keep=("request_history_gid",),
                    key_col: str = "jkey", value_col: str = "jvalue") -> DataFrame:
     """``key`` entries whose value is null, not JSON or not an array."""
     chosen = flat.where(F.col(key_col) == F.lit(key))
-    _allow_repeated_fields(flat)
-    parsed = _parsed(value_col)
     reason = (F.when(F.col(value_col).isNull(), F.lit(REASON_NULL))
-               .when(parsed.isNull(), F.lit(REASON_NOT_JSON))
-               .when(_as_array(parsed).isNull(), F.lit("not_array")))
-    return chosen.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+               .when(F.col("_doc").isNull(), F.lit(REASON_NOT_JSON))
+               .when(_as_array("_doc").isNull(), F.lit("not_array")))
+    return with_parsed(chosen, value_col).select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def search_kv(flat: DataFrame, pattern: str = "%ANSWER%", key_col: str = "jkey",

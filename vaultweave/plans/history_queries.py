@@ -345,3 +345,7 @@ ORDER_VERSIONS_SQL = (
     "SELECT o.ssn, o.gk_pk, o.order_no, o.shop_code, o.created_at, m.column_name_stg, m.schema_rdv, m.table_name_rdv, m.column_name_rdv, m.ref_to_stg, "
     "m.eff_dt, m.end_dt FROM sdv_orders o JOIN s2t_mapping m ON CAST(o.created_at AS DATE) BETWEEN m.eff_dt AND m.end_dt "
     "WHERE m.schema_stg = 'stg_shop' AND m.table_name_stg = 'orders'")
+_COMPLETE = f"SELECT DISTINCT * FROM s2t_mapping WHERE {_NO_NULL_KEY} AND eff_dt <= end_dt"
+SETTLED_HISTORY_SQL = (
+    f"WITH u AS (SELECT * FROM ({_COMPLETE}) QUALIFY count(*) OVER (PARTITION BY {_K}, eff_dt) = 1) SELECT * REPLACE (CAST(least(end_dt, "
+    f"coalesce(lead(eff_dt) OVER (PARTITION BY {_K} ORDER BY eff_dt) - 1, DATE '9999-12-31')) AS DATE) AS end_dt) FROM u")

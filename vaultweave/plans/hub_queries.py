@@ -20,6 +20,8 @@ from vaultweave.operators.mappings import (
 from vaultweave.operators.routes import route_rows, routes_from_rows
 from vaultweave.operators.rules import rule_condition, terms_from_json
 from vaultweave.operators.sessions import latest_session, select_sessions
+from vaultweave.operators.summaries import distinct_over_time, key_summaries
+from vaultweave.operators.unique_keys import key_report
 from vaultweave.functions.dates import valid_at
 from vaultweave.plans.hub_load import colliding_keys, load_report, load_rows, plan_hub_load
 from vaultweave.plans.parameters import (
@@ -204,6 +206,19 @@ def hub_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_collisions(_all_hubs(spark, base_dir), by=("hub",))
 
 
+def order_line_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All minimal keys of the order lines, and whether their declared key is one."""
+    return key_report(read_table(spark, base_dir, "sdv_order_lines"), ("order_no", "line_no"))
+
+
+def customer_counts_across_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customer keys of the last seven sessions and of all so far, answered from stored summaries."""
+    orders, path = read_table(spark, base_dir, "sdv_orders"), work_dir(spark, "key-summaries")
+    key_summaries(orders.select("ssn", business_key("customer_id").alias("bk"), F.col("gk_customer_id").alias("gk"))).write.parquet(path)
+    counts = distinct_over_time(spark.read.parquet(path))
+    return counts.select("ssn", F.col("n_keys_recent").alias("n_keys_week"), "n_keys_to_date")
+
+
 def hub_master_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """The master row of each group of hub rows that mean one thing."""
     return master_keys(_all_hubs(spark, base_dir), ("hub", "src_stm_id"))
@@ -332,3 +347,8 @@ MASTER_KEYS_SQL = (
     "r(a, b) AS (SELECT n, n FROM n UNION SELECT r.a, e.b FROM r JOIN e ON e.a = r.b), "
     "m AS (SELECT a, min(b) AS master, count(*) AS n_keys FROM r GROUP BY a) "
     "SELECT n.hub, n.src_stm_id, n.bk, n.gk, x.bk AS master_bk, x.gk AS master_gk, m.n_keys FROM n JOIN m ON m.a = n.n JOIN n x ON x.n = m.master")
+#: The exact numbers that the summaries estimate.
+SESSION_KEY_COUNTS_SQL = (
+    "WITH k AS (SELECT DISTINCT ssn, coalesce(CAST(customer_id AS VARCHAR), '-1') AS bk, gk_customer_id AS gk FROM sdv_orders), s AS (SELECT DISTINCT ssn FROM k) "
+    "SELECT s.ssn, (SELECT count(*) FROM (SELECT DISTINCT bk, gk FROM k WHERE k.ssn BETWEEN s.ssn - 6 AND s.ssn)) AS n_keys_week, "
+    "(SELECT count(*) FROM (SELECT DISTINCT bk, gk FROM k WHERE k.ssn <= s.ssn)) AS n_keys_to_date FROM s")

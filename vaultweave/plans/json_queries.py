@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultweave.operators import kv_json as K
+from vaultweave.operators.json_structure import document_structure
 from vaultweave.operators.xml_text import explode_xml, invalid_xml
 from vaultweave.sources.tables import read_table
 
@@ -49,6 +50,11 @@ def invalid_answer_xml(spark: SparkSession, base_dir: str) -> DataFrame:
     return invalid_xml(_answers(spark, base_dir), "jvalue")
 
 
+def request_document_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths and value types of the request documents, with their counts."""
+    return document_structure(_requests(spark, base_dir), "properties")
+
+
 def invalid_request_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that are not key/value lists, with the reason."""
     return K.invalid_documents(_requests(spark, base_dir), "properties",
