@@ -45,7 +45,7 @@ def _with_exact_numbers(text: Column) -> Column:
 
 def _depth(text: Column) -> Column:
     """How many arrays and objects lie within one another at most."""
-    brackets = F.regexp_replace(text, _STRING[:-1] + r'(?:"|\z)' + r"|[^\[\]{}]++", "")
+    brackets = F.regexp_replace(text, _STRING[:-1] + r'(?:"|\z)' + r"|[^\[\]{}\"]++", "")
     start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
 
     def step(acc: Column, sign: Column) -> Column:
