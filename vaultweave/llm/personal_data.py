@@ -14,11 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.llm.spans import SPAN, found_spans
+from vaultweave.llm.spans import BLOCK, SPAN, bound, found_spans, scanned
 
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]?)"
 
 
+#: Characters of an account number, by country (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+#: The country fixes the length, so a number ends where it ends, whatever capitals or digits follow.
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"[^0-9]", "")
 
@@ -52,12 +62,11 @@ KINDS = (
          r"(?i)mail|contact|write"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, r"(?i)\bip\b|address|host|server",
          lambda m: m.rlike(rf"^{_PART}\.{_PART}\.{_PART}\.{_PART}$")),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", r"[0-9][ -]?[0-9][ -]?[0-9]", 0.7, r"(?i)card|visa|payment|credit",
+    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", r"[0-9](?:[ -]?[0-9]){12}", 0.7, r"(?i)card|visa|payment|credit",
          lambda m: F.length(_digits(m)).between(13, 19) & F.call_function("luhn_check", _digits(m))),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.6, r"(?i)phone|call|tel|mobile|fax",
          lambda m: F.length(_digits(m)).between(9, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         r"[A-Z]{2}[0-9]{2}", 0.7, r"(?i)iban|account|bank", _mod_97),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}", 0.7, r"(?i)iban|account|bank", _mod_97),
     # Nothing in these digits can be checked, so they count only next to a word that names them.
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]-[0-9]{2}-[0-9]", 0.3,
          r"(?i)\bssns?\b|social security|tax id"),
@@ -96,16 +105,24 @@ def redact(docs: DataFrame, column: str = "text") -> DataFrame:
     Of overlapping spans the first, and of those the longest, names the place.
     A null text stays null.
     """
-    text = F.col(column)
     ordered = F.array_sort(F.col("_spans"), lambda a, b: F.coalesce(
         F.nullif(a.start - b.start, F.lit(0)), b.end - a.end))
-    built = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda acc, s: F.when(s.start >= acc.at, F.struct(
-            s.end.alias("at"),
-            F.concat(acc.parts, F.array(F.substring(text, acc.at + 1, s.start - acc.at),
-                                        F.concat(F.lit("<"), F.upper(s.kind), F.lit(">")))).alias("parts")))
-        .otherwise(F.struct(F.greatest(acc.at, s.end).alias("at"), acc.parts.alias("parts"))),
-        lambda acc: F.concat(F.array_join(acc.parts, ""), F.substring(text, acc.at + 1, F.length(text))))
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        # What a span leaves of the text before it, and its own end; one within an earlier span leaves nothing.
+        mark = F.when(span.start >= at, F.concat(F.lit("<"), F.upper(span.kind), F.lit(">")))
+        return F.greatest(at, span.end), F.struct(at.alias("at"), span.start.alias("start"), F.greatest(at, span.end).alias("end"), mark.alias("mark"))
+
+    def rewritten(cuts: Column) -> Column:
+        # Places in a long text are slow to find, so a part of it is taken out for each block of spans.
+        begin = F.get(cuts, F.lit(0)).at
+        part = F.substring(F.col(column), begin + 1, F.element_at(cuts, -1).end - begin)
+        return bound(part, lambda own: F.array_join(F.transform(cuts, lambda c: F.when(c.mark.isNotNull(), F.concat(
+            F.substring(own, c.at - begin + 1, c.start - c.at), c.mark)).otherwise("")), ""))
+
+    built = bound(scanned(ordered, F.lit(0), step, "struct<at:int,start:int,end:int,mark:string>"), lambda cuts: F.concat(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(cuts) - 1) / BLOCK).cast("int")),
+                                 lambda n: rewritten(F.slice(cuts, n * BLOCK + 1, F.lit(BLOCK)))), ""),
+        F.substring(F.col(column), F.element_at(cuts, -1).end + 1, F.length(column))))
     marked = find_personal_data(docs, column, "_spans")
-    return marked.withColumn(column, F.when(F.size("_spans") > 0, built).otherwise(text)).drop("_spans")
+    return marked.withColumn(column, F.when(F.size("_spans") > 0, built).otherwise(F.col(column))).drop("_spans")

@@ -24,7 +24,8 @@ KNOWN_KINDS = ("assign", "access", "hex")
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]++"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+#: Slashes belong to a string unless it follows a dot or another slash, as within addresses and paths; there, each part is taken alone.
+RUN = r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+][A-Za-z0-9+/]{19,}+(?![_-])|(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}+"
 
 _DIGITS = "0123456789"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -125,7 +126,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", column: str = "text", sha
         F.when(text.contains("AKIA"), found_spans(text, "access", ACCESS, valid=lambda m: F.length(m) >= 16)).otherwise(none),
         F.when(text.rlike(HEX), found_spans(text, "hex", HEX)).otherwise(none))
     runs = F.when(text.rlike(RUN), found_spans(
-        text, "random", RUN, valid=lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"))).otherwise(none)
+        text, "random", RUN, valid=lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]") & ~m.rlike("^[0-9a-f]{32,}$"))).otherwise(none)
     tested = F.filter(F.transform(F.col("_raw"), lambda s: s.withField("score", randomness(s.value))),
                       lambda s: s.score.isNotNull())
     found = cut_lineage(docs.select(F.col(key), known.alias("_known"), runs.alias("_raw"))
