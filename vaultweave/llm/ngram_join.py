@@ -8,7 +8,10 @@ are below what the threshold asks for are dropped.
 
 Texts with equal n-gram sets enter once. Large blocks are cut into slices that
 all meet one common slice, so a family of thousands of copies costs time in
-proportion to its size; only what stays unlinked after that meets everything.
+proportion to its size. What stays unlinked after that, such as pages that have
+only their template in common, is put into finer blocks: two documents can be
+similar only if they share one of their rarest n-grams, as many as follows from
+both sizes. A template's n-grams are not among these.
 """
 
 from __future__ import annotations
@@ -30,6 +33,10 @@ BANDS, BAND_ROWS = 48, 5
 #: Documents of one slice of a block.
 SLICE = 200
 COLUMNS = 4_096
+#: Counters that tell frequent n-grams from rare ones; n-grams share them by hash.
+COUNTERS = 1 << 16
+#: The smallest size of each size class; sizes of one class differ by a tenth at most.
+SIZES = np.unique((1.1 ** np.arange(400)).astype(np.int64))
 
 _FACTORS = np.random.default_rng(975).integers(1, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(579).integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
@@ -115,6 +122,71 @@ def _summaries(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(summarise, "key long, size long, h1 long, h2 long, bands array<long>")
 
 
+def size_class(size: int) -> int:
+    return int(np.searchsorted(SIZES, size, "right"))
+
+
+def rare_keys(grams: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's rarest n-grams, and the size class that each key looks for; two similar sets share a key.
+
+    Sets of n and m members are similar only if they share at least
+    ``percent`` * (n + m) / (100 + ``percent``) of them. So in one order of all
+    n-grams, they share one of the first n + 1 less that number. How many count
+    depends on the other set's size, hence there are keys for each size class it may have.
+    """
+    n = len(grams)
+    ordered = grams[np.lexsort((grams, often[grams >> np.uint64(48)]))]
+    own, least = size_class(n), -(-percent * n // 100)
+    keys, others = [], range(size_class(least), size_class(100 * n // percent) + 1)
+    for other in others:
+        shared = -(-percent * (n + max(least, int(SIZES[other - 1]))) // (100 + percent))
+        classes = np.uint64(1_000 * min(own, other) + max(own, other))
+        keys.append(mix(ordered[:max(0, n + 1 - shared)] + mix(np.array([classes]))))
+    return np.concatenate(keys).view(np.int64), np.repeat(np.array(others), [len(k) for k in keys])
+
+
+def _grams_of(table: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    sets = (s for texts in chunks(table.column("text")) for s in gram_sets(texts))
+    return zip(table.column("key").to_pylist(), sets, strict=True)
+
+
+def _finer_blocks(links: DataFrame, sliced: DataFrame, texts: DataFrame, percent: int) -> DataFrame | None:
+    """Blocks (``key``, ``block``) of those members of large blocks that ``links`` leaves apart though they may be similar."""
+    placed, outside = _outside(links, sliced)
+    if outside.isEmpty():
+        return None
+    members = cut_lineage(placed.join(small(outside.select("block").distinct()), "block", "left_semi").select("key", "component"))
+    members_texts = texts.join(small(members, 1_000_000), "key").select("key", "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, grams in _grams_of(batch):
+                total += np.bincount((grams >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["counter", "n"])
+
+    often = np.zeros(COUNTERS, np.int64)
+    for row in members_texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).collect():
+        often[row["counter"]] = row["n"]
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, grams in _grams_of(batch):
+                rare, other = rare_keys(grams, often, percent)
+                same = [pa.array(np.full(len(rare), v)) for v in (key, size_class(len(grams)))]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(other), pa.array(rare)], ["key", "own", "other", "rare"])
+
+    entries = members_texts.mapInArrow(keys, "key long, own long, other long, rare long")
+    entries = cut_lineage(entries.join(small(members, 1_000_000), "key"))
+    # A key is for documents of two size classes. Where one has none, or all are linked already, there is nothing to find.
+    apart = (entries.groupBy("rare").agg(
+        F.min("key").alias("b"), (F.min("component") < F.max("component")).alias("apart"),
+        ((F.min("own") == F.min(F.least("own", "other"))) & (F.max("own") == F.max(F.greatest("own", "other")))).alias("both"))
+        .where("apart AND both").select("rare", "b"))
+    near = entries.join(apart, "rare").select(F.col("key").alias("a"), "b").distinct()
+    return connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("block"))
+
+
 def _compared(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links among the documents (``key``) of each (``block``, ``cell``) of ``members``; cells are compared whole."""
     # Small blocks share a task's call: a call for each would cost more than the comparison.
@@ -151,13 +223,8 @@ def link_similar(docs: DataFrame, percent: int = 75, key: str = "doc_id", column
     near = near.select(F.array_min("heads").alias("b"), F.explode(F.array_union("heads", F.array("key"))).alias("a")).where("a != b")
     blocks = cut_lineage(connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("block")))
 
-    placed = cut_lineage(_slices(blocks))
-    whole = placed.where("slices is null").select("key", "block", F.lit(0).alias("cell"))
-    sliced = placed.where("slices > 1")
-    common = sliced.where("slice = 1").withColumn("slice", F.explode(F.sequence(F.lit(1), F.col("slices"))))
-    cells = whole.union(sliced.where("slice > 1").union(common).select("key", "block", F.col("slice").alias("cell")))
-    links = cut_lineage(_compared(cut_lineage(cells), texts, percent))
-    links = _with_stragglers(links, cut_lineage(sliced), texts, percent)
+    links, sliced = _block_links(blocks, texts, percent)
+    links = _with_stragglers(links, sliced, texts, percent)
 
     joined = cut_lineage(connected_components(links)).withColumnRenamed("node", "first")
     copies = cut_lineage(sets.where("n > 1").select("h1", "h2", "first"))
@@ -166,19 +233,40 @@ def link_similar(docs: DataFrame, percent: int = 75, key: str = "doc_id", column
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
+def _block_links(blocks: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links within ``blocks`` (``key``, ``block``), and the members of large ones, of which only a common slice has met all others."""
+    placed = cut_lineage(_slices(blocks))
+    whole = placed.where("slices is null").select("key", "block", F.lit(0).alias("cell"))
+    sliced = placed.where("slices > 1")
+    common = sliced.where("slice = 1").withColumn("slice", F.explode(F.sequence(F.lit(1), F.col("slices"))))
+    cells = whole.union(sliced.where("slice > 1").union(common).select("key", "block", F.col("slice").alias("cell")))
+    return cut_lineage(_compared(cut_lineage(cells), texts, percent)), sliced
+
+
+def _outside(links: DataFrame, sliced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of large blocks with the ``component`` that ``links`` give them, and those outside their block's largest one."""
+    found = connected_components(links).withColumnRenamed("node", "key")
+    placed = cut_lineage(sliced.join(found, "key", "left").withColumn("component", F.coalesce("component", "key")))
+    largest = (placed.groupBy("block", "component").count().groupBy("block")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    return placed, cut_lineage(placed.join(small(largest), "block").where("component != main").select("key", "block", "slices"))
+
+
 def _with_stragglers(links: DataFrame, sliced: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``links`` and those that the common slices of large blocks cannot show.
 
-    In each such block, whatever is outside the largest component found so far
-    is compared with all of the block.
+    Members that are still apart are compared within finer blocks. In those
+    that are large again, whatever is outside the largest component is
+    compared with all of the block.
     """
+    finer = None if sliced.isEmpty() else _finer_blocks(links, sliced, texts, percent)
+    if finer is None:
+        return links
+    more, sliced = _block_links(cut_lineage(finer), texts, percent)
+    links = cut_lineage(links.union(more))
     if sliced.isEmpty():
         return links
-    found = connected_components(links).withColumnRenamed("node", "key")
-    placed = cut_lineage(sliced.join(found, "key", "left").withColumn("component", F.coalesce("component", "key")))
-    largest = (placed.groupBy("block", "component").count().groupBy("block")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    outside = cut_lineage(placed.join(small(largest), "block").where("component != main").select("key", "block", "slices"))
+    _, outside = _outside(links, sliced)
     if outside.isEmpty():
         return links
     parts = outside.groupBy("block").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("parts"))
