@@ -8,9 +8,9 @@ and metadata. Reading joins such records into one row per capture.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
-import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.llm.tables import small
+from vaultweave.operators.clusters import least_connected
+from vaultweave.session import cut_lineage
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-RECORD = ("record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, date string, "
+RECORD = ("record_type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string, date string, "
           "declared_digest string, payload_bytes long, payload_digest string, payload binary, fields string")
 
+RECORD_COLUMNS = [c.split()[0] for c in RECORD.split(", ")]
+
 
 def sha1_base32(payload: Column) -> Column:
     """SHA-1 in upper-case base 32, as archives give it: 5 hexadecimal digits make 4 of these."""
@@ -78,30 +82,26 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
      .option("lineSep", "\r\n\r\n").option("compression", compression).option("maxRecordsPerFile", rows_per_file).text(folder))
 
 
-def _inflated(content: bytes) -> bytes:
-    """The content of an archive, be it plain, compressed as a whole or record by record."""
-    if content[:2] != b"\x1f\x8b":
-        return content
-    parts, rest = [], content
-    while rest[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        parts.append(member.decompress(rest))
-        rest = member.unused_data
-    return b"".join(parts)
-
-
 def parse_records(content: bytes) -> Iterator[dict]:
-    """The records of one archive file, by the lengths they declare."""
-    stream = io.BytesIO(_inflated(content))
+    """The records of one archive file, by the lengths they declare.
+
+    The file may be plain, compressed as a whole or record by record; only the
+    record at hand is held uncompressed.
+    """
+    stream = io.BytesIO(content)
+    if content[:2] == b"\x1f\x8b":
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             if line.strip():
                 raise ValueError("an archive record does not begin with its version")
             continue
-        headers = {}
+        headers, concurrent = {}, []
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             headers[name.strip().lower()] = value.strip()
+            if name.strip().lower() == "warc-concurrent-to":
+                concurrent.append(value.strip().strip("<>"))
         size = int(headers["content-length"])
         block = stream.read(size)
         if len(block) < size:
@@ -109,7 +109,7 @@ def parse_records(content: bytes) -> Iterator[dict]:
         http = headers.get("content-type", "").startswith("application/http")
         payload = block.partition(b"\r\n\r\n")[2] if http else block
         bare = lambda name: headers[name].strip("<>") if name in headers else None
-        yield {"record_type": headers.get("warc-type"), "record_id": bare("warc-record-id"), "concurrent_to": bare("warc-concurrent-to"),
+        yield {"record_type": headers.get("warc-type"), "record_id": bare("warc-record-id"), "concurrent_to": concurrent,
                "refers_to": bare("warc-refers-to"), "target_uri": headers.get("warc-target-uri"), "date": headers.get("warc-date"),
                "declared_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None, "payload_bytes": len(payload),
                "payload_digest": b32encode(hashlib.sha1(payload).digest()).decode(), "payload": payload,
@@ -122,7 +122,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     A file is read whole by one task, so it may have 2 GB at most, as archives
     usually do.
     """
-    fields = [("payload_bytes", pa.int64()), ("payload", pa.binary())]
+    fields = [("payload_bytes", pa.int64()), ("payload", pa.binary()), ("concurrent_to", pa.list_(pa.string()))]
     schema = pa.schema([(c.split()[0], dict(fields).get(c.split()[0], pa.string())) for c in RECORD.split(", ")])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +144,26 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id`` and its ``request``, ``answer`` and ``metadata`` records, nested.
 
-    Requests and metadata name their answer in ``concurrent_to``. A part that
-    is missing is null; of several, the greatest is kept, so repeated records
-    count once.
+    Records of one capture name one another in ``concurrent_to``, in either
+    direction and also through further records. ``capture_id`` is the answer's
+    id, or that of another record if there is none. A part that is missing is
+    null; of several, the greatest is kept, so repeated records count once.
+    Records about the archive itself (``warcinfo``) belong to no capture.
     """
+    records = records.where("record_type IS DISTINCT FROM 'warcinfo'").withColumn("link", F.get("concurrent_to", F.lit(0)))
+    links = cut_lineage(records.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b")).where("a != b"))
+    # Mostly, requests and metadata name their answer and nothing leads further.
+    several = links.groupBy("a").count().where("count > 1").select("a").union(links.join(links.select(F.col("b").alias("a")), "a", "left_semi").select("a"))
+    if several.isEmpty():
+        grouped = records.withColumn("capture", F.coalesce("link", "record_id"))
+    else:
+        heads = least_connected(links).select(F.col("node").alias("record_id"), "head")
+        grouped = records.join(heads, "record_id", "left").withColumn("capture", F.coalesce("head", "record_id"))
+
     def part(*kinds: str) -> Column:
-        return F.max(F.when(F.col("record_type").isin(*kinds), F.struct(*(c for c in records.columns if c != "concurrent_to"))))
+        kept = [c for c in RECORD_COLUMNS if c != "concurrent_to"]
+        return F.max(F.when(F.col("record_type").isin(*kinds), F.struct(*kept)))
 
-    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+    captures = grouped.groupBy("capture").agg(
         part("request").alias("request"), part("response", "revisit", "resource").alias("answer"), part("metadata").alias("metadata"))
+    return captures.select(F.coalesce("answer.record_id", "capture").alias("capture_id"), "request", "answer", "metadata")
