@@ -33,6 +33,8 @@ BANDS, BAND_ROWS = 48, 5
 #: Documents of one slice of a block.
 SLICE = 200
 COLUMNS = 4_096
+#: Copies of each text in large blocks up to which comparing all of a block is cheaper than an index of rare n-grams.
+MOST_COPIES = 4
 #: Counters that tell frequent n-grams from rare ones; n-grams share them by hash.
 COUNTERS = 1 << 16
 #: The smallest size of each size class; sizes of one class differ by a tenth at most.
@@ -150,11 +152,11 @@ def _grams_of(table: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     return zip(table.column("key").to_pylist(), sets, strict=True)
 
 
-def _finer_blocks(links: DataFrame, sliced: DataFrame, texts: DataFrame, percent: int) -> DataFrame | None:
-    """Blocks (``key``, ``block``) of those members of large blocks that ``links`` leaves apart though they may be similar."""
-    placed, outside = _outside(links, sliced)
-    if outside.isEmpty():
-        return None
+def _finer_blocks(placed: DataFrame, outside: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Blocks (``key``, ``block``) of those members of large blocks that are still of different components though they may be similar.
+
+    ``placed`` and ``outside`` are as ``_outside`` returns them.
+    """
     members = cut_lineage(placed.join(small(outside.select("block").distinct()), "block", "left_semi").select("key", "component"))
     members_texts = texts.join(small(members, 1_000_000), "key").select("key", "text")
 
@@ -255,20 +257,26 @@ def _outside(links: DataFrame, sliced: DataFrame) -> tuple[DataFrame, DataFrame]
 def _with_stragglers(links: DataFrame, sliced: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``links`` and those that the common slices of large blocks cannot show.
 
-    Members that are still apart are compared within finer blocks. In those
-    that are large again, whatever is outside the largest component is
-    compared with all of the block.
+    Whatever is outside a block's largest component is compared with all of the
+    block. Where that would copy texts more than a few times, members that
+    are still apart are first put into finer blocks and compared there.
     """
-    finer = None if sliced.isEmpty() else _finer_blocks(links, sliced, texts, percent)
-    if finer is None:
-        return links
-    more, sliced = _block_links(cut_lineage(finer), texts, percent)
-    links = cut_lineage(links.union(more))
     if sliced.isEmpty():
         return links
-    _, outside = _outside(links, sliced)
-    if outside.isEmpty():
+    placed, outside = _outside(links, sliced)
+    sizes = placed.groupBy("block").agg(F.count("*").alias("n"))
+    copies = outside.groupBy("block").agg(F.count("*").alias("out"), F.first("slices").alias("slices")).join(sizes, "block").agg(
+        F.sum(F.ceil(F.col("out") / SLICE) * F.col("n") + F.col("out") * F.col("slices"))).first()[0]
+    if copies is None:
         return links
+    if copies > MOST_COPIES * placed.count():
+        more, sliced = _block_links(cut_lineage(_finer_blocks(placed, outside, texts, percent)), texts, percent)
+        links = cut_lineage(links.union(more))
+        if sliced.isEmpty():
+            return links
+        _, outside = _outside(links, sliced)
+        if outside.isEmpty():
+            return links
     parts = outside.groupBy("block").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("parts"))
     outside = outside.join(small(parts), "block").withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.col("parts")).cast("int"))
     everyone = sliced.join(small(parts), "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
