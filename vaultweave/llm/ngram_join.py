@@ -34,7 +34,7 @@ BANDS, BAND_ROWS = 48, 5
 SLICE = 200
 COLUMNS = 4_096
 #: Copies of each text in large blocks up to which comparing all of a block is cheaper than an index of rare n-grams.
-MOST_COPIES = 4
+MOST_COPIES = 50
 #: Counters that tell frequent n-grams from rare ones; n-grams share them by hash.
 COUNTERS = 1 << 16
 #: The smallest size of each size class; sizes of one class differ by a tenth at most.
