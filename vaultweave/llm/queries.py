@@ -16,7 +16,7 @@ from vaultweave.llm import (
     quality_rules, secret_scan, vector_search, warc,
 )
 from vaultweave.llm.spans import count_of, span_list
-from vaultweave.llm.tables import read
+from vaultweave.llm.tables import read, stored
 from vaultweave.session import work_dir
 
 
@@ -82,14 +82,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as web archives and read back, equal payloads stored once."""
     archive = work_dir(spark, "archive")
     warc.write_pages(read(spark, folder, "pages"), archive)
-    captures = warc.assemble_captures(warc.read_records(spark, archive, payloads=False))
+    # Linking reads the records twice; the archives need to be read once only.
+    captures = warc.assemble_captures(stored(warc.read_records(spark, archive, payloads=False)))
     # A revisit has no payload of its own; a response's is measured as it was read.
-    answer, stored = F.col("answer"), F.col("answer.record_type") != "revisit"
+    answer, whole = F.col("answer"), F.col("answer.record_type") != "revisit"
     noted = F.regexp_extract("metadata.fields", r"payload-length: ([0-9]+)", 1).cast("long")
     page = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?[0-9]+)$", 1).cast("long")
     return captures.select(
-        page(F.col("capture_id")).alias("page_id"), F.when(stored, answer.payload_bytes).otherwise(noted).alias("payload_bytes"),
-        F.when(stored, answer.payload_digest).otherwise(answer.declared_digest).alias("payload_digest"), answer.record_type.alias("record_type"), page(answer.refers_to).alias("refers_to"))
+        page(F.col("capture_id")).alias("page_id"), F.when(whole, answer.payload_bytes).otherwise(noted).alias("payload_bytes"),
+        F.when(whole, answer.payload_digest).otherwise(answer.declared_digest).alias("payload_digest"), answer.record_type.alias("record_type"), page(answer.refers_to).alias("refers_to"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,8 @@ RECORD = ("record_type string, record_id string, concurrent_to array<string>, re
 RECORD_COLUMNS = [c.split()[0] for c in RECORD.split(", ")]
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 in upper-case base 32, as archives give it: 5 hexadecimal digits make 4 of these."""
-    digest = F.sha1(payload)
+def base32(digest: str) -> Column:
+    """A column of SHA-1 digests in upper-case base 32, as archives give them: 5 hexadecimal digits make 4 of these."""
     parts = [F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8)]
     return F.concat(*(F.substring(F.lit(_BASE32), F.shiftright(part, 15 - 5 * k).bitwiseAND(31) + 1, F.lit(1))
                       for part in parts for k in range(4)))
@@ -53,13 +52,13 @@ def write_pages(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
     White space and control characters in a url are percent-encoded.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    keyed = pages.select("page_id", "url", html.alias("html"), sha1_base32(html).alias("_digest"), F.octet_length(html).alias("_bytes"))
-    first = (keyed.where(F.col("_bytes") >= least_bytes).groupBy("_digest")
-             .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
-    keyed = keyed.join(small(first), "_digest", "left")
-    page = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
     url = F.regexp_replace(F.regexp_replace("url", r"[\x00-\x1F\x7F]", "%0A"), " ", "%20")
-    digest, stamp = F.concat(F.lit("sha1:"), "_digest"), F.lit(date)
+    keyed = pages.select("page_id", url.alias("url"), html.alias("html"), F.sha1(html).alias("_sha1"), F.octet_length(html).alias("_bytes"))
+    first = cut_lineage(keyed.where(F.col("_bytes") >= least_bytes).groupBy("_sha1")
+                        .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n"))
+    keyed = keyed.join(small(first), "_sha1", "left").withColumn("_digest", base32("_sha1"))
+    page = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
+    url, digest, stamp = F.col("url"), F.concat(F.lit("sha1:"), "_digest"), F.lit(date)
     capture = F.concat(F.lit("<"), page("page_id"), F.lit(">"))
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     response = _record("response", page("page_id"), {
