@@ -131,7 +131,8 @@ def load_party_hubs_routed(spark: SparkSession, base_dir: str) -> DataFrame:
                             PAYER_COLUMN, routes, LOAD_TS)
 
 
-def _order_rule(spark, base_dir, columns):
+def order_rule(spark, base_dir, columns):
+    """Condition of the current rule of target s_order; None if it has no rule."""
     rules = read_table(spark, base_dir, "s2t_rules").where(
         valid_at(AS_OF) & (F.col("src_stm_id") == ORDERS_SOURCE_ID)
         & (F.col("schema_rdv") == ORDER_TARGET[0]) & (F.col("table_name_rdv") == ORDER_TARGET[1])).collect()
@@ -144,7 +145,7 @@ def rule_filtered_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-session order rows kept by the current rule of target s_order."""
     df = _orders(spark, base_dir)
     rows = latest_session(df)
-    cond = _order_rule(spark, base_dir, df.columns)
+    cond = order_rule(spark, base_dir, df.columns)
     return rows if cond is None else rows.where(cond)
 
 
@@ -158,7 +159,7 @@ def load_order_own_hub(spark: SparkSession, base_dir: str) -> DataFrame:
     if len(keys) != 1:
         raise ValueError("order target has no primary-key columns")
     return load_own_hub(df, read_table(spark, base_dir, "hub_order"), keys[0]["key_columns"],
-                        ORDERS_SOURCE_ID, LOAD_TS, rule=_order_rule(spark, base_dir, df.columns),
+                        ORDERS_SOURCE_ID, LOAD_TS, rule=order_rule(spark, base_dir, df.columns),
                         hub_name=ORDER_HUB)
 
 

@@ -28,7 +28,8 @@ from vaultweave.sources import storage
 
 MARKER = "_v"
 #: Tables stored in parts, and the column whose values tell the parts apart.
-SPLIT = {"history": "schema_stg", "closure": "member_part", "arrived": "key_part", "timeline": "key_part", "set_aside": "key_part"}
+SPLIT = {"history": "schema_stg", "closure": "member_part", "arrived": "key_part", "timeline": "key_part", "set_aside": "key_part",
+         "states": "session_part"}
 PART = "stored_part"
 
 
