@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.components import connected_components
-from vaultweave.llm.tables import numbered, small
+from vaultweave.llm.tables import matched, numbered, small
 from vaultweave.llm.text_arrays import chunks, gram_sets, mix
 from vaultweave.session import cut_lineage
 
@@ -147,9 +147,9 @@ def rare_keys(grams: np.ndarray, often: np.ndarray, percent: int) -> tuple[np.nd
     return np.concatenate(keys).view(np.int64), np.repeat(np.array(others), [len(k) for k in keys])
 
 
-def _grams_of(table: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+def _grams_of(table: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
     sets = (s for texts in chunks(table.column("text")) for s in gram_sets(texts))
-    return zip(table.column("key").to_pylist(), sets, strict=True)
+    return zip(table.column("key").to_pylist(), table.column("component").to_pylist(), sets, strict=True)
 
 
 def _finer_blocks(placed: DataFrame, outside: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -158,12 +158,12 @@ def _finer_blocks(placed: DataFrame, outside: DataFrame, texts: DataFrame, perce
     ``placed`` and ``outside`` are as ``_outside`` returns them.
     """
     members = cut_lineage(placed.join(small(outside.select("block").distinct()), "block", "left_semi").select("key", "component"))
-    members_texts = texts.join(small(members, 1_000_000), "key").select("key", "text")
+    members_texts = matched(texts, members, "key").select("key", "component", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, grams in _grams_of(batch):
+            for _, _, grams in _grams_of(batch):
                 total += np.bincount((grams >> np.uint64(48)).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["counter", "n"])
 
@@ -173,13 +173,12 @@ def _finer_blocks(placed: DataFrame, outside: DataFrame, texts: DataFrame, perce
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, grams in _grams_of(batch):
+            for key, component, grams in _grams_of(batch):
                 rare, other = rare_keys(grams, often, percent)
-                same = [pa.array(np.full(len(rare), v)) for v in (key, size_class(len(grams)))]
-                yield pa.RecordBatch.from_arrays([*same, pa.array(other), pa.array(rare)], ["key", "own", "other", "rare"])
+                same = [pa.array(np.full(len(rare), v)) for v in (key, component, size_class(len(grams)))]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(other), pa.array(rare)], ["key", "component", "own", "other", "rare"])
 
-    entries = members_texts.mapInArrow(keys, "key long, own long, other long, rare long")
-    entries = cut_lineage(entries.join(small(members, 1_000_000), "key"))
+    entries = cut_lineage(members_texts.mapInArrow(keys, "key long, component long, own long, other long, rare long"))
     # A key is for documents of two size classes. Where one has none, or all are linked already, there is nothing to find.
     apart = (entries.groupBy("rare").agg(
         F.min("key").alias("b"), (F.min("component") < F.max("component")).alias("apart"),
@@ -194,7 +193,7 @@ def _compared(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     # Small blocks share a task's call: a call for each would cost more than the comparison.
     groups = max(1, members.count() // (2 * SLICE))
     group = F.when(F.col("cell") == 0, F.pmod(F.xxhash64("block"), F.lit(groups))).otherwise(F.xxhash64("block", "cell"))
-    return (texts.join(small(members, 1_000_000), "key").select("key", "block", "text", group.alias("group"), "cell")
+    return (matched(texts, members, "key").select("key", "block", "text", group.alias("group"), "cell")
             .groupBy("group", "cell").applyInArrow(_links(percent), "a long, b long"))
 
 
