@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.ngram_join import link_similar
-from vaultweave.llm.tables import numbered, small
+from vaultweave.llm.tables import matched, numbered, small
 from vaultweave.llm.text_arrays import GRAM_WORDS, Texts, _power_arrays, chunks, mix, window_hashes
 from vaultweave.session import cut_lineage
 
@@ -109,7 +109,7 @@ def boilerplate_lines(measured: DataFrame, docs: DataFrame, column: str, most_do
         return small(cut_lineage(found.select(F.col("host").alias("_host"), F.col("line").alias("_line"))))
 
     held = cut_lineage(lines.join(often(lines), same_line).select("_row", "host", "line"))
-    holders = docs.join(small(held.select("_row").distinct(), 1_000_000), "_row", "left_semi")
+    holders = matched(docs, held.select("_row").distinct(), "_row", "left_semi")
     groups = link_similar(holders, key="_row", column=column).select("_row", "component_id")
     distinct = held.join(groups, "_row").select("host", "line", "component_id").distinct()
     return held.join(often(distinct), same_line).groupBy("_row").agg(F.collect_set("line").alias("_common"))
