@@ -3,18 +3,21 @@
 How documents are packed depends only on how many pieces there are of each
 length, a table as long as a sequence, whatever the number of documents.
 Bin completion works on that table. A best-fit packing is the first to beat.
-Then, around the longest piece left, sequences are filled so that they waste
-least: longer pieces come first, a branch ends where the sums that the
-remaining pieces can reach show that it must waste more, and fillings in which
-one longer piece could stand for shorter ones never come up. The whole
-search stops once it has wasted more than the best packing can spare. Each
-filling found is used as often as there are pieces for it. Pieces then take
-their places by their rank among those of equal length.
+Then, around the longest piece left, sequences are filled in every way that may
+lead to a better packing, the least waste first. Fillings in which one longer
+piece could stand for others are left out. A filling is used as often as there
+are pieces for it, then less often. A branch ends once it has wasted more than
+the best packing can spare, or reaches pieces that were left before with as
+much to spare; the search then goes back and tries the next filling. It ends with
+a packing that fills as few sequences as the tokens need, when all is tried, or
+after a number of fillings in proportion to the capacity, as the problem is
+NP-hard. Pieces then take their places by their rank among those of equal length.
 """
 
 from __future__ import annotations
 
 import bisect
+import hashlib
 import zlib
 from collections.abc import Iterator
 from operator import itemgetter
@@ -32,6 +35,8 @@ PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 KEPT_WORDS = 1_000_000
 #: Pieces that are given their places together; their ids take 8 KB each at a capacity of 2,048.
 PLACED_ROWS = 1_000
+#: Fillings that the search for a packing tries at most, for each token of the capacity. A first packing takes two at most.
+TRIES = 3
 
 _ASCII_LETTER = np.array([chr(n).isalpha() and n < 128 for n in range(256)])
 _ASCII_SIGN = np.array([32 < n < 127 and not chr(n).isalpha() for n in range(256)])
@@ -214,6 +219,41 @@ def completion(counts: np.ndarray, room: int) -> list[int]:
 Filling = list[tuple[int, int]]
 
 
+def _dominated(counts: np.ndarray, filling: Filling, room: int) -> bool:
+    """Whether one of the pieces left over could take the place of shorter ones of ``filling``, or of several as long as it together."""
+    waste, one, more, left = room - sum(length * pieces for length, pieces in filling), 0, 0, counts[:room + 1] > 0
+    for length, pieces in filling:
+        left[length] = counts[length] > pieces
+        for _ in range(pieces):
+            more |= (one | more) << length
+            one |= 1 << length
+    # The lengths that have room in place of some pieces, as bits: up to ``waste`` more than these have.
+    replacing = more
+    for more_room in range(1, waste + 1):
+        replacing |= (one | more) << more_room
+    return any(replacing >> length & 1 for length in np.flatnonzero(left).tolist())
+
+
+def completions(counts: np.ndarray, room: int, most_waste: int, tries: Iterator[int]) -> Iterator[Filling]:
+    """The fillings of ``room`` that waste at most ``most_waste`` and are not dominated, the least waste first, while ``tries`` last."""
+    lengths = np.flatnonzero(counts[:room + 1])[::-1].tolist()
+    sums = _reachable(counts, lengths, room)
+
+    def exact(start: int, free: int) -> Iterator[Filling]:
+        if not free:
+            yield []
+        for at in range(start, len(lengths)):
+            if not free or not sums[at] >> free & 1:
+                return
+            for used in range(min(int(counts[lengths[at]]), free // lengths[at]), 0, -1):
+                if sums[at + 1] >> free - used * lengths[at] & 1:
+                    yield from ([(lengths[at], used), *rest] for rest in exact(at + 1, free - used * lengths[at]))
+
+    for filled in range(room, max(-1, room - most_waste - 1), -1):
+        if sums[0] >> filled & 1:
+            yield from (filling for filling, _ in zip(exact(0, filled), tries, strict=False) if not _dominated(counts, filling, room))
+
+
 def best_fit(counts: np.ndarray) -> list[tuple[int, Filling]]:
     """Longest pieces first, each into the fullest sequence that has room: (sequences, [(length, pieces), ...])."""
     open_: dict[tuple, int] = {}
@@ -242,23 +282,62 @@ def best_fit(counts: np.ndarray) -> list[tuple[int, Filling]]:
     return [(times, list(filling)) for filling, times in open_.items()]
 
 
+def _branches(counts: np.ndarray, spare: int, tries: Iterator[int]) -> Iterator[tuple[int, Filling, int]]:
+    """Ways to go on with the longest of the pieces left: (sequences, filling, waste)."""
+    capacity, first, others = len(counts) - 1, int(np.flatnonzero(counts)[-1]), counts.copy()
+    others[first] -= 1
+    for rest in completions(others, capacity - first, spare, tries):
+        pieces = dict(rest)
+        filling = [(first, 1 + pieces.pop(first, 0)), *pieces.items()]
+        waste = capacity - sum(length * n for length, n in filling)
+        for times in range(min(int(counts[length]) // n for length, n in filling), 0, -1):
+            if times * waste <= spare:
+                yield times, filling, times * waste
+
+
 def best_fillings(counts: np.ndarray) -> list[tuple[int, Filling]]:
     """How to pack ``counts[n]`` pieces of each length n in few sequences: (sequences, [(length, pieces), ...])."""
     best, capacity = best_fit(counts), len(counts) - 1
     total = int((counts * np.arange(len(counts))).sum())
     # What may be wasted if one sequence is to be saved.
     spare = (sum(times for times, _ in best) - 1) * capacity - total
-    counts, result = counts.copy(), []
-    while spare >= 0 and len(longest := np.flatnonzero(counts)):
-        first = int(longest[-1])
-        counts[first] -= 1
-        lengths, pieces = np.unique([first, *completion(counts, capacity - first)], return_counts=True)
-        counts[first] += 1
-        times = int((counts[lengths] // pieces).min())
-        counts[lengths] -= times * pieces
-        spare -= times * (capacity - int((lengths * pieces).sum()))
-        result.append((times, list(zip(lengths.tolist()[::-1], pieces.tolist()[::-1], strict=True))))
-    return best if counts.any() or spare < 0 else result
+    if spare < 0:
+        return best
+    tries, left, chosen = iter(range(TRIES * len(counts))), counts.copy(), []
+    branches, seen = [_branches(left, spare, tries)], {}
+    while branches and next(tries, None) is not None:
+        step = next(branches[-1], None)
+        if step is None:
+            branches.pop()
+            if chosen:
+                _take(left, chosen[-1], -1)
+                spare += chosen.pop()[2]
+            continue
+        if step[2] > spare:
+            continue
+        _take(left, step, 1)
+        chosen.append(step)
+        spare -= step[2]
+        if not left.any():
+            best = [(times, filling) for times, filling, _ in chosen]
+            # The next packing has to save one more than this one, which has wasted all it could.
+            spare = -capacity
+            if sum(waste for *_, waste in chosen) < capacity:
+                return best
+        state = hashlib.blake2b(left.tobytes(), digest_size=16).digest()
+        if left.any() and spare > seen.get(state, -1):
+            seen[state] = spare
+            branches.append(_branches(left, spare, tries))
+        else:
+            _take(left, step, -1)
+            spare += chosen.pop()[2]
+    return best
+
+
+def _take(counts: np.ndarray, step: tuple[int, Filling, int], sign: int) -> None:
+    """Take the pieces of a ``step`` from ``counts``, or with ``sign`` -1 give them back."""
+    for length, pieces in step[1]:
+        counts[length] -= sign * step[0] * pieces
 
 
 def _places(counts: np.ndarray, packing: list) -> np.ndarray:
