@@ -14,6 +14,7 @@ import duckdb
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of_sql
+from vaultweave.operators import unique_keys
 from vaultweave.operators.history import HISTORY_COLUMNS
 from vaultweave.operators.json_structure import document_structure
 from vaultweave.operators.kv_json import explode_kv, invalid_documents
@@ -155,6 +156,14 @@ def test_minimal_keys(spark):
     assert minimal_keys(table.limit(1)) == minimal_keys(table.limit(0)) == [[c] for c in sorted(table.columns)]
 
 
+def test_keys_are_checked_by_hashes_of_one_size(spark):
+    rows = spark.createDataFrame([("x" * 5_000, None, "a"), ("x" * 5_000, "a", None), ("y", "a", None)], "`0` string, `1` string, `2` string")
+    sets = [frozenset({1, 2}), frozenset({0}), frozenset({0, 1})]
+    hashed = unique_keys._hashed(rows, sets)
+    assert hashed.dtypes == [("set", "int"), ("hash", "bigint")] and hashed.distinct().count() == 2 + 2 + 3
+    assert unique_keys._clashes(rows, sets) == {sets[0]: {frozenset({0})}, sets[1]: {frozenset({1, 2})}}
+
+
 def test_declared_key(spark):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (2, 1, "b"), (2, 1, "c"), (2, 1, "c")], "o int, l int, v string")
     assert {tuple(r) for r in key_report(rows, ["o", "l"]).collect()} == {("l,v", True, False, 0), ("l,o", False, True, 1)}
