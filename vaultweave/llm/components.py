@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.session import cut_lineage
+from vaultweave.session import cut_estimate, cut_lineage
 
 EDGES_PER_TASK = 200_000
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "component")
         lowest = cut_lineage(labels.union(heard).groupBy("node").agg(F.min("component").alias("component")).coalesce(parts))
         theirs = lowest.select(F.col("node").alias("component"), F.col("component").alias("_further"))
-        labels = cut_lineage(lowest.join(theirs, "component").select("node", F.col("_further").alias("component")).coalesce(parts))
+        labels = cut_estimate(lowest.join(theirs, "component").select("node", F.col("_further").alias("component")).coalesce(parts))
         # Labels never rise, so an equal sum means that none has changed.
         before, total = total, _total(labels)
         if total == before:
