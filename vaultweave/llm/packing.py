@@ -19,7 +19,8 @@ from __future__ import annotations
 import bisect
 import hashlib
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 
 import numpy as np
@@ -181,17 +182,31 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int, key: str = "do
     return docs.select(key, column).mapInArrow(cut, f"`{key}` {key_field.dataType.simpleString()}, {PIECES}")
 
 
-def _reachable(counts: np.ndarray, lengths: list[int], room: int) -> list[int]:
-    """For each place in ``lengths``, the sums up to ``room`` that pieces from there on can have, as bits of a number."""
-    sums, within = [1], (1 << room + 1) - 1
-    for length in reversed(lengths):
-        own, left, step = sums[-1], min(int(counts[length]), room // length), 1
+def _reachable(counts: np.ndarray, lengths: Sequence[int], room: int) -> array:
+    """For each sum up to ``room``, the last place in ``lengths`` from which on pieces can have it, or -1.
+
+    Pieces from an earlier place on can have it too. The search holds one such
+    table for each filling on its way, thousands at a time, so they are kept short.
+    """
+    last, sums, within = array("i", [-1]) * (room + 1), 1, (1 << room + 1) - 1
+    last[0] = len(lengths)
+    for at, length in zip(range(len(lengths) - 1, -1, -1), reversed(lengths), strict=True):
+        own, left, step = sums, min(int(counts[length]), room // length), 1
         while left:
             taken = min(step, left)
             own |= own << taken * length & within
             left, step = left - taken, 2 * step
-        sums.append(own)
-    return sums[::-1]
+        new, sums = own ^ sums, own
+        while new:
+            place = new.bit_length() - 1
+            last[place] = at
+            new ^= 1 << place
+    return last
+
+
+def _lengths(counts: np.ndarray, room: int) -> array:
+    """The lengths up to ``room`` of which there are pieces, the longest first."""
+    return array("i", np.flatnonzero(counts[:room + 1])[::-1].tolist())
 
 
 def completion(counts: np.ndarray, room: int) -> list[int]:
@@ -202,12 +217,12 @@ def completion(counts: np.ndarray, room: int) -> list[int]:
     pieces could give way to one as long or longer is dominated: it
     wastes more, or the longer piece has been tried before.
     """
-    lengths = np.flatnonzero(counts[:room + 1])[::-1].tolist()
-    sums = _reachable(counts, lengths, room)
-    free, chosen = sums[0].bit_length() - 1, []
+    lengths = _lengths(counts, room)
+    last = _reachable(counts, lengths, room)
+    free, chosen = max(n for n, at in enumerate(last) if at >= 0), []
     for at, length in enumerate(lengths):
         for used in range(min(int(counts[length]), free // length), 0, -1):
-            if sums[at + 1] >> free - used * length & 1:
+            if last[free - used * length] > at:
                 chosen += [length] * used
                 free -= used * length
                 break
@@ -236,21 +251,21 @@ def _dominated(counts: np.ndarray, filling: Filling, room: int) -> bool:
 
 def completions(counts: np.ndarray, room: int, most_waste: int, tries: Iterator[int]) -> Iterator[Filling]:
     """The fillings of ``room`` that waste at most ``most_waste`` and are not dominated, the least waste first, while ``tries`` last."""
-    lengths = np.flatnonzero(counts[:room + 1])[::-1].tolist()
-    sums = _reachable(counts, lengths, room)
+    lengths = _lengths(counts, room)
+    last = _reachable(counts, lengths, room)
 
     def exact(start: int, free: int) -> Iterator[Filling]:
         if not free:
             yield []
         for at in range(start, len(lengths)):
-            if not free or not sums[at] >> free & 1:
+            if not free or last[free] < at:
                 return
             for used in range(min(int(counts[lengths[at]]), free // lengths[at]), 0, -1):
-                if sums[at + 1] >> free - used * lengths[at] & 1:
+                if last[free - used * lengths[at]] > at:
                     yield from ([(lengths[at], used), *rest] for rest in exact(at + 1, free - used * lengths[at]))
 
     for filled in range(room, max(-1, room - most_waste - 1), -1):
-        if sums[0] >> filled & 1:
+        if last[filled] >= 0:
             yield from (filling for filling, _ in zip(exact(0, filled), tries, strict=False) if not _dominated(counts, filling, room))
 
 
@@ -284,8 +299,9 @@ def best_fit(counts: np.ndarray) -> list[tuple[int, Filling]]:
 
 def _branches(counts: np.ndarray, spare: int, tries: Iterator[int]) -> Iterator[tuple[int, Filling, int]]:
     """Ways to go on with the longest of the pieces left: (sequences, filling, waste)."""
-    capacity, first, others = len(counts) - 1, int(np.flatnonzero(counts)[-1]), counts.copy()
-    others[first] -= 1
+    capacity, first = len(counts) - 1, int(np.flatnonzero(counts)[-1])
+    others = counts[:capacity - first + 1].copy()
+    others[first:first + 1] -= 1
     for rest in completions(others, capacity - first, spare, tries):
         pieces = dict(rest)
         filling = [(first, 1 + pieces.pop(first, 0)), *pieces.items()]
