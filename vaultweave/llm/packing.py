@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import re
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
@@ -34,27 +35,32 @@ from vaultweave.llm.text_arrays import Texts, chunks
 PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 #: Words whose tokens a worker keeps at most, beside those of the texts at hand; about 40 bytes each.
 KEPT_WORDS = 1_000_000
+#: Bits of a word's hash by which it is found again: the first ones or, where another word has these, the next.
+HASH_BITS = 22
 #: Pieces that are given their places together; their ids take 8 KB each at a capacity of 2,048.
 PLACED_ROWS = 1_000
 #: Fillings that the search for a packing tries at most, for each token of the capacity. A first packing takes two at most.
 TRIES = 3
 
-_ASCII_LETTER = np.array([chr(n).isalpha() and n < 128 for n in range(256)])
-_ASCII_SIGN = np.array([32 < n < 127 and not chr(n).isalpha() for n in range(256)])
+#: What a byte is: part of a word, a Latin letter, a sign or digit.
+_INSIDE, _LETTER, _SIGN = 1, 2, 4
+_KINDS = np.array([(n not in (9, 10, 11, 12, 13, 32)) * _INSIDE | (n < 128 and chr(n).isalpha()) * _LETTER
+                   | (32 < n < 127 and not chr(n).isalpha()) * _SIGN for n in range(256)], np.uint8)
+#: Words that tokenizers take in one piece.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def word_parts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """As ``texts.words()``, with words also cut where a sign or digit follows a Latin letter: ``word`` and ``,``."""
-    starts, ends, _ = texts.words()
-    data = texts.data
-    letter = _ASCII_LETTER[data]
+    data, kinds = texts.data, _KINDS[texts.data]
     # In UTF-8, À to ÿ are the byte C3 and one more; two of these are signs.
-    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-    cuts = np.flatnonzero(letter[:-1] & _ASCII_SIGN[data[1:]]) + 1
-    border = np.zeros(len(data) + 1, bool)
-    border[texts.bounds] = True
-    cuts = cuts[~border[cuts]]
-    starts, ends = (np.sort(np.concatenate([places, cuts])) for places in (starts, ends))
+    kinds[1:] |= ((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)).view(np.uint8) * np.uint8(_LETTER)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = kinds & _INSIDE
+    begins = inside[1:] & ~inside[:-1]
+    begins[1:-1] |= (kinds[:-1] << 1 & kinds[1:] & _SIGN) != 0
+    begins[texts.bounds] = inside[1:][texts.bounds]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(inside[:-1] & (begins | ~inside[1:]))
     return starts, ends, np.searchsorted(starts, texts.bounds)
 
 
@@ -76,6 +82,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         #: Strings such as <|endoftext|>, which have ids of their own only as they are written.
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Whether each token ends a word, if tokens show that.
+        self.ends_word = None
+        if suffix:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
         self.by_word = True
         trials = next(chunks(pa.array(self.TRIALS)))
@@ -90,27 +103,54 @@ class WordTokenizer:
         return cls.latest[1]
 
     def _forget(self) -> None:
-        #: Known words by rising hash, and which part of ``tokens`` each one is.
-        self.known, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.tokens = np.zeros(0, "<u4")
-
-    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each hash is or belongs among the known words, and whether it is there."""
-        slots = np.searchsorted(self.known, hashes)
-        there = slots < len(self.known)
-        there[there] = self.known[slots[there]] == hashes[there]
-        return slots, there
-
-    def _learn(self, hashes: np.ndarray, slots: np.ndarray, words: list[str]) -> None:
-        """Add the tokens of new ``words``, whose rising ``hashes`` belong at ``slots``."""
+        #: The number of the word that has these bits in its hash; word 0 is none.
+        self.numbers = np.zeros(1 << HASH_BITS, np.int32)
+        #: The hash of each word, and where its tokens begin and end in ``tokens``.
+        self.known, self.bounds, self.tokens = np.zeros(1, np.uint64), np.zeros(2, np.int64), np.zeros(0, "<u4")
+
+    @staticmethod
+    def _slots(hashes: np.ndarray, choice: int) -> np.ndarray:
+        """Where in ``numbers`` words may be, by their first (0) or next bits (1)."""
+        return hashes << np.uint64(choice * HASH_BITS) >> np.uint64(64 - HASH_BITS)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each known word, and the places of ``hashes`` that are not known."""
+        words = self.numbers[self._slots(hashes, 0)]
+        new = np.flatnonzero(self.known[words] != hashes)
+        words[new] = self.numbers[self._slots(hashes[new], 1)]
+        return words, new[self.known[words[new]] != hashes[new]]
+
+    def _encoded(self, words: list[str], whole: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of ``words`` and how many each has; ``whole`` words have one that ends a word, their last."""
+        if whole and self.ends_word is not None:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=0)
         encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         places = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64, len(encoded))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        bounds = np.searchsorted(places, np.concatenate([[0], np.cumsum(lengths + 1)]))
-        self.known = np.insert(self.known, slots, hashes)
-        self.starts = np.insert(self.starts, slots, len(self.tokens) + bounds[:-1])
-        self.sizes = np.insert(self.sizes, slots, np.diff(bounds))
-        self.tokens = np.concatenate([self.tokens, np.array(encoded.ids, "<u4")])
+        return np.array(encoded.ids, "<u4"), np.diff(np.searchsorted(places, np.concatenate([[0], np.cumsum(lengths + 1)])))
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        """Add the tokens of new ``words``; their numbers."""
+        whole = np.fromiter((_LETTERS.fullmatch(w) is not None for w in words), bool, len(words))
+        numbers, tokens, sizes = np.zeros(len(words), np.int32), [self.tokens], []
+        for kind in (True, False):
+            own = np.flatnonzero(whole == kind)
+            if len(own):
+                numbers[own] = np.arange(len(own)) + len(self.known)
+                self.known = np.concatenate([self.known, hashes[own]])
+                ids, each = self._encoded([words[n] for n in own.tolist()], kind)
+                tokens.append(ids)
+                sizes.append(each)
+        self.tokens = np.concatenate(tokens)
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
+        slots = self._slots(hashes, 0)
+        taken = self.numbers[slots] != 0
+        self.numbers[slots[~taken]] = numbers[~taken]
+        self.numbers[self._slots(hashes[taken], 1)] = numbers[taken]
+        return numbers
 
     def ids(self, texts: Texts) -> list[np.ndarray]:
         """The ids of each text."""
@@ -122,19 +162,20 @@ class WordTokenizer:
         starts, ends, first = texts.words() if exact else word_parts(texts)
         if not len(starts):
             return [np.zeros(0, "<u4")] * len(texts)
-        hashes, at, number = np.unique(texts.span_hashes(starts, ends, "" if exact else "case"), return_index=True, return_inverse=True)
-        slots, there = self._slots(hashes)
-        if len(self.known) + np.count_nonzero(~there) > KEPT_WORDS:
+        hashes = texts.span_hashes(starts, ends, "" if exact else "case")
+        number, new = self._find(hashes)
+        if len(self.known) + len(new) > KEPT_WORDS:
             self._forget()
-            slots, there = self._slots(hashes)
-        if not there.all():
-            places = at[~there]
+            number, new = self._find(hashes)
+        if len(new):
+            own, at, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            places = new[at]
             words = [data[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
-            self._learn(hashes[~there], slots[~there], words)
-            slots, _ = self._slots(hashes)
-        own = self.sizes[slots][number]
+            number[new] = self._learn(own, words)[which]
+        begin = self.bounds[number]
+        own = self.bounds[number + 1] - begin
         passed = np.concatenate([[0], np.cumsum(own)])
-        tokens = self.tokens[np.repeat(self.starts[slots][number] - passed[:-1], own) + np.arange(passed[-1])]
+        tokens = self.tokens[np.repeat(begin - passed[:-1], own) + np.arange(passed[-1])]
         return np.split(tokens, passed[first[1:-1]])
 
 
